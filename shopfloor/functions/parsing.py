@@ -60,7 +60,7 @@ def parse_utc_timestamp(s: str | Column) -> Column:
 
 def strip_cr(line: str | Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def split_csv(line: str | Column) -> Column:

@@ -70,16 +70,35 @@ def cluster_pipeline(k: int = 3, seed: int = 42, max_iter: int = 20, tol: float
     )
 
 
-def fit_clusters(features: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 20, tol: float = 1e-4) -> PipelineModel:
-    """Fit the scaler and k-means on the machine features.
-
-    The points (one per machine) are cached for the iterations of the fit.
+def fit_clusters(
+    features: DataFrame,
+    k: int = 3,
+    seed: int = 42,
+    max_iter: int = 20,
+    tol: float = 1e-4,
+    restarts: int = 10,
+) -> PipelineModel:
+    """Fit the scaler once, then k-means ``restarts`` times with seeds ``seed``,
+    ``seed + 1``, ... and keep the fit with the lowest within-cluster cost.
+
+    A single k-means run can stop in a poor local optimum; restarts make the
+    result stable. The standardised points (one per machine) are cached for all
+    fits and released afterwards.
     """
-    points = clustering_points(features).persist()
+    assemble, scale, kmeans = cluster_pipeline(k, seed, max_iter, tol).getStages()
+    points = clustering_points(features)
+    prep = PipelineModel(stages=[assemble, scale.fit(assemble.transform(points))])
+    scaled = prep.transform(points).select("machine_id", "scaled_features").persist()
     try:
-        return cluster_pipeline(k, seed, max_iter, tol).fit(points)
+        best = None
+        for i in range(max(1, restarts)):
+            fit = kmeans.copy().setSeed(seed + i).fit(scaled)
+            cost = fit.summary.trainingCost
+            if best is None or cost < best[0]:
+                best = (cost, fit)
+        return PipelineModel(stages=[*prep.stages, best[1]])
     finally:
-        points.unpersist()
+        scaled.unpersist()
 
 
 def scale_features(model: PipelineModel, features: DataFrame) -> DataFrame:

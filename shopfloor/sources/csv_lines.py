@@ -46,7 +46,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
     # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", "\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     return files.select(
         "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")

@@ -12,18 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.schema import READING_COLUMNS, READING_SCHEMA
 
-# CSV options that make a write / read-back round trip exact.
+# CSV options that make a write / read-back round trip exact: microsecond
+# timestamps with their zone, no trimming, null as an empty field and the empty
+# string as a quoted "".
 CSV_OPTIONS = {
     "header": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "escapeQuotes": "true",
     "quoteAll": "false",
 }
 
+# On read, an unquoted empty field is the null marker while a quoted "" stays
+# an empty string; a marker that cannot occur in text keeps the two apart.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
 
 def export_parquet(frame: DataFrame, path: str) -> None:
     """Overwrite ``path`` with an unpartitioned Parquet copy of ``frame``."""
@@ -44,7 +49,7 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read back a CSV written by ``export_csv`` under the reading schema."""
     return (
         spark.read.schema(READING_SCHEMA)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
