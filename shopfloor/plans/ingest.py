@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shopfloor.operators import alerts
 from shopfloor.plans.reporting import readings
 from shopfloor.schema import READING_COLUMNS, READING_SCHEMA
-from shopfloor.session import fresh_dir, load_table
+from shopfloor.session import fresh_dir, load_table, spread
 from shopfloor.sources import csv_lines, exports, json_lines
 
 
 def csv_line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_table(spark, tables_dir, "metric_csv_lines").select(*csv_lines.LINE_COLUMNS)
+    return spread(load_table(spark, tables_dir, "metric_csv_lines").select(*csv_lines.LINE_COLUMNS))
 
 
 def csv_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,14 +53,14 @@ def csv_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_stream_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor JSON lines parsed into typed readings."""
-    lines = load_table(spark, tables_dir, "sensor_json_lines")
+    lines = spread(load_table(spark, tables_dir, "sensor_json_lines"))
     keep = ["file_name", "line_no", "arrived_at"]
     return json_lines.parse_sensor_json(lines, keep=keep).select(*json_lines.JSON_STREAM_PARSE_COLUMNS)
 
 
 def corrupt_stream_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor file, the lines that cannot be used as readings."""
-    lines = load_table(spark, tables_dir, "sensor_json_lines")
+    lines = spread(load_table(spark, tables_dir, "sensor_json_lines"))
     parsed = json_lines.parse_sensor_json(lines, keep=["file_name", "arrived_at", "line_no"])
     return json_lines.corrupt_records(parsed)
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.session import load_table
+from shopfloor.session import load_table, spread
 from shopfloor.sources.json_lines import parse_sensor_json
 from shopfloor.streaming import arrival
 
 
 def parsed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = load_table(spark, tables_dir, "sensor_json_lines")
+    lines = spread(load_table(spark, tables_dir, "sensor_json_lines"))
     return parse_sensor_json(lines, keep=["file_name", "line_no", "arrived_at"])
 
 

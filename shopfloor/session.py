@@ -52,3 +52,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a frame that arrives in fewer partitions than there are cores.
+
+    A small table stored as one Parquet row group is read as a single task; a
+    CPU-heavy parse after it would then run on one core. Such input is
+    redistributed round-robin (a cheap shuffle, since it is small). Large input
+    already arrives in many splits and is returned unchanged, without a shuffle.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame

@@ -152,6 +152,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise("loaded")
     )
     staged = typed.select("file_name", "line_no", "line", "accepted", status.alias("status"), *READING_COLUMNS)
+    # Callers filter on ``status``. Pushed below the projections, such a filter
+    # would inline every split and parse into its condition and parse each line
+    # twice; rows that come out of a generator keep the filter above the parse.
+    staged = staged.select(F.inline(F.array(F.struct(*staged.columns))))
     keep = F.col("status") == "loaded"
     return staged.select(
         "file_name",
