@@ -14,6 +14,8 @@ clustered and gets a null prediction.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -27,6 +29,12 @@ from shopfloor.functions import mean9, round9, stddev9
 # Feature order used by the assembler, the scaler and the cluster centres.
 FEATURE_COLUMNS = ["avg_temperature", "avg_pressure", "avg_vibration", "avg_defect_rate", "temp_variance"]
 
+# Threads that submit k-means restarts concurrently.
+FIT_THREADS = 4
+
+# Machines per partition of the cached clustering points.
+POINTS_PER_PARTITION = 100_000
+
 
 def machine_features(readings: DataFrame) -> DataFrame:
     """Per non-null machine: mean temperature, pressure, vibration and defect
@@ -79,24 +87,35 @@ def fit_clusters(
     restarts: int = 10,
 ) -> PipelineModel:
     """Fit the scaler once, then k-means ``restarts`` times with seeds ``seed``,
-    ``seed + 1``, ... and keep the fit with the lowest within-cluster cost.
+    ``seed + 1``, ... and keep the fit with the lowest within-cluster cost (ties
+    to the lower seed).
 
     A single k-means run can stop in a poor local optimum; restarts make the
     result stable. The standardised points (one per machine) are cached for all
-    fits and released afterwards.
+    fits and released afterwards. The restarts are independent Spark jobs on
+    the same cached data and are submitted from a few threads at once, so the
+    cluster is not idle between the small per-iteration jobs.
     """
     assemble, scale, kmeans = cluster_pipeline(k, seed, max_iter, tol).getStages()
     points = clustering_points(features)
     prep = PipelineModel(stages=[assemble, scale.fit(assemble.transform(points))])
-    scaled = prep.transform(points).select("machine_id", "scaled_features").persist()
+    scaled = prep.transform(points).select("machine_id", "scaled_features")
+    # Each k-means iteration is one small job over the points; size their
+    # partitions by the number of machines rather than by the shuffle width.
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    parts = min(cores, max(1, -(-points.count() // POINTS_PER_PARTITION)))
+    scaled = scaled.repartition(parts).persist()
     try:
-        best = None
-        for i in range(max(1, restarts)):
-            fit = kmeans.copy().setSeed(seed + i).fit(scaled)
-            cost = fit.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, fit)
-        return PipelineModel(stages=[*prep.stages, best[1]])
+        seeds = [seed + i for i in range(max(1, restarts))]
+
+        def run(s: int):
+            fit = kmeans.copy().setSeed(s).fit(scaled)
+            return fit.summary.trainingCost, s, fit
+
+        with ThreadPoolExecutor(max_workers=min(len(seeds), FIT_THREADS)) as pool:
+            fits = list(pool.map(run, seeds))
+        best = min(fits, key=lambda f: (f[0], f[1]))
+        return PipelineModel(stages=[*prep.stages, best[2]])
     finally:
         scaled.unpersist()
 

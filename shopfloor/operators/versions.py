@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.functions import multiset
 from shopfloor.session import path_exists
 
 COMMIT_SCHEMA = T.StructType(
@@ -257,7 +258,7 @@ class VersionedTable:
         image of updates; swap the arguments to see deletes."""
         left, right = self.read(b), self.read(a)
         shared = [c for c in left.columns if c in set(right.columns)]
-        return left.select(*shared).exceptAll(right.select(*shared))
+        return multiset.difference(left, right, shared)
 
     # -- writes ---------------------------------------------------------------------
 

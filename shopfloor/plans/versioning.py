@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.functions import multiset
 from shopfloor.operators import alerts, reports
 from shopfloor.operators.versions import VersionedTable
 from shopfloor.plans.ingest import csv_line_table, ingest_csv
@@ -257,16 +258,15 @@ def alert_diff_between_versions(spark: SparkSession, tables_dir: str, a: int = 0
 
 def alert_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Multiset difference both ways in one shuffle: each distinct row is counted
-    on both sides, and the surplus is emitted as ``added`` or ``removed`` copies."""
-    signed = before.select(*READING_COLUMNS, F.lit(-1).alias("_n")).unionByName(
-        after.select(*READING_COLUMNS, F.lit(1).alias("_n"))
-    )
-    net = signed.groupBy(*READING_COLUMNS).agg(F.sum("_n").alias("_net")).where(F.col("_net") != 0)
-    return net.select(
+    on both sides, and the surplus is emitted as ``added`` or ``removed`` copies
+    (hot rows are expanded in bounded chunks across tasks)."""
+    net = multiset.net_counts(after, before, READING_COLUMNS)
+    labelled = net.select(
         F.when(F.col("_net") > 0, "added").otherwise("removed").alias("change"),
         *READING_COLUMNS,
-        F.explode(F.array_repeat(F.lit(1), F.abs(F.col("_net")).cast("int"))).alias("_copy"),
-    ).drop("_copy")
+        F.abs("_net").alias("_copies"),
+    )
+    return multiset.replicate(labelled, "_copies")
 
 
 def retention_purge(

@@ -124,3 +124,20 @@ def test_feed_jobs_run(spark, sf001):
     assert late.columns == ["file_name", "line_no", "arrived_at", "machine_id", "timestamp", "watermark"]
     withdrawn = sensor_feed.withdrawn_stream_alerts(spark, sf001)
     assert withdrawn.where(F.col("final_avg_defect_rate") > 1.8).count() == 0
+
+
+def test_multiset_difference_with_hot_rows(spark):
+    from collections import Counter
+
+    from shopfloor.functions import multiset
+
+    left = [("a", 1)] * 25 + [("b", None)] * 3 + [(None, 2)] * 2 + [("c", 3)]
+    right = [("a", 1)] * 4 + [("b", None)] * 5 + [(None, 2)]
+    lf = spark.createDataFrame(left, "k string, v int")
+    rf = spark.createDataFrame(right, "k string, v int")
+    got = Counter(tuple(r) for r in multiset.difference(lf, rf, ["k", "v"]).collect())
+    assert got == Counter(left) - Counter(right)
+    # A chunk size far below the repeat count still gives every copy once.
+    counts = spark.createDataFrame([("x", 23), ("y", 0), ("z", 5)], "k string, n long")
+    rep = Counter(r[0] for r in multiset.replicate(counts, "n", chunk=4).collect())
+    assert rep == Counter({"x": 23, "z": 5})
