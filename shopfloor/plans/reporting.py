@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import alerts, graph, reports, windows
+from shopfloor.operators import alerts, graph, quality, reports, windows
 from shopfloor.session import load_table
 
 
@@ -63,8 +63,8 @@ def reading_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
 
 def adhoc_sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register ``factory_telemetry`` and ``manufacturing_kpis`` for ad-hoc SQL
-    and answer a sample question through them: the dashboard rows of shifts
-    whose machines averaged above the quality threshold."""
+    and answer a sample question through them: each dashboard row next to the
+    number of raw readings behind it."""
     reports.register_views(readings(spark, tables_dir))
     return spark.sql(
         """
@@ -141,3 +141,13 @@ def high_risk_per_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Machines and high-risk machines per shift."""
     frame = readings(spark, tables_dir)
     return graph.high_risk_per_shift(graph.graph_vertices(frame), graph.graph_edges(frame))
+
+
+def sensor_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine, readings with physically impossible or NaN measures."""
+    return quality.sensor_range_violations(readings(spark, tables_dir))
+
+
+def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings delivered more than once, with their copy counts."""
+    return quality.duplicate_readings(readings(spark, tables_dir))

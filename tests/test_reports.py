@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shopfloor.operators import alerts, graph, reports, windows
+from shopfloor.operators import alerts, graph, quality, reports, windows
 from shopfloor.plans import reporting
 from shopfloor.schema import READING_SCHEMA
 from tests.frames import assert_same_rows, duck, rows
@@ -34,6 +34,8 @@ SQL_CASES = [
     ("graph_edges", reporting.graph_edges, graph.GRAPH_EDGES_SQL),
     ("shift_machine_adjacency", reporting.shift_machine_adjacency, graph.SHIFT_MACHINE_ADJACENCY_SQL),
     ("high_risk_per_shift", reporting.high_risk_per_shift, graph.HIGH_RISK_PER_SHIFT_SQL),
+    ("sensor_range_violations", reporting.sensor_range_violations, quality.SENSOR_RANGE_VIOLATIONS_SQL),
+    ("duplicate_readings", reporting.duplicate_readings, quality.DUPLICATE_READINGS_SQL),
 ]
 
 
