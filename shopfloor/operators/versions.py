@@ -95,9 +95,12 @@ def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
 class VersionedTable:
     """A versioned table stored under ``path`` (any Hadoop-supported file system)."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+        """``schema`` declares the columns of a table that has no version yet, so
+        that an update or delete can be applied to its (empty) content."""
         self.spark = spark
         self.path = path.rstrip("/")
+        self.declared_schema = schema
         self._log: list | None = None
 
     # -- layout ---------------------------------------------------------------
@@ -280,7 +283,7 @@ class VersionedTable:
         change_id: int | None = None,
     ) -> int:
         """Make ``frame`` the whole content (version 0 on a new table)."""
-        schema = self.schema() or frame.schema
+        schema = self.schema() or self.declared_schema or frame.schema
         data = conform(frame, schema)
         version = self._next_version()
         self._write_copies(data, version)
@@ -295,6 +298,7 @@ class VersionedTable:
         """Add ``frame``'s rows, repeats included."""
         schema = self.schema()
         if schema is None:
+            # Appending to a table without versions starts it.
             return self.overwrite(frame, committed_at, change_id)
         data = conform(frame, schema)
         version = self._next_version()
@@ -315,6 +319,8 @@ class VersionedTable:
         """
         schema = self._require_schema()
         latest = self.latest_version()
+        if latest is None:
+            return self._empty_change("UPDATE", committed_at, change_id, schema)
         version = latest + 1
         matched = self._snapshot_with_keys(latest).where(F.coalesce(condition, F.lit(False)))
         self._write_removals(matched, version)
@@ -328,11 +334,20 @@ class VersionedTable:
         """Remove the rows where ``condition`` is true; older versions keep them."""
         schema = self._require_schema()
         latest = self.latest_version()
+        if latest is None:
+            return self._empty_change("DELETE", committed_at, change_id, schema)
         version = latest + 1
         matched = self._snapshot_with_keys(latest).where(F.coalesce(condition, F.lit(False)))
         self._write_removals(matched, version)
         return self._commit("DELETE", committed_at, change_id, self._base(latest), False, True, schema)
 
+    def _empty_change(
+        self, operation: str, committed_at: _dt.datetime | None, change_id: int | None, schema: T.StructType
+    ) -> int:
+        """An update or delete on a table without versions: its content stays
+        empty, and the change is still logged as version 0."""
+        return self._commit(operation, committed_at, change_id, 0, False, False, schema)
+
     def restore(
         self, version: int, committed_at: _dt.datetime | None = None, change_id: int | None = None
     ) -> int:
@@ -347,7 +362,7 @@ class VersionedTable:
         return self._commit("WRITE", committed_at, change_id, new_version, True, False, schema)
 
     def _require_schema(self) -> T.StructType:
-        schema = self.schema()
+        schema = self.schema() or self.declared_schema
         if schema is None:
             raise VersionNotFound(f"no table at {self.path}")
         return schema

@@ -31,7 +31,7 @@ from shopfloor.functions import multiset
 from shopfloor.operators import alerts, reports
 from shopfloor.operators.versions import VersionedTable
 from shopfloor.plans.ingest import csv_line_table, ingest_csv
-from shopfloor.schema import READING_COLUMNS
+from shopfloor.schema import READING_COLUMNS, READING_SCHEMA
 from shopfloor.session import fresh_dir, load_table, path_exists
 from shopfloor.sources.csv_lines import file_headers
 
@@ -148,7 +148,7 @@ def build_table(
     run_dir = table_path.rstrip("/") + "-sources" if table_path else fresh_dir(spark, "versioned")
     table_path = table_path or f"{run_dir}/table"
     rows, accepted = stage_sources(spark, tables_dir, run_dir)
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, READING_SCHEMA)
     apply_changes(table, load_table(spark, tables_dir, "table_changes"), rows, accepted, max_requests)
     return table
 

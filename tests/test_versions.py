@@ -175,3 +175,13 @@ def test_build_from_change_requests(spark, sf001):
     # The final content equals the replay of the requests on plain frames.
     assert rows(table.read()) and table.read().count() == table.version_profile().where(
         F.col("version") == len(hist) - 1).first()["row_count"]
+
+
+def test_changes_on_a_table_without_versions(spark, workdir):
+    table = VersionedTable(spark, f"{workdir}/t", READING_SCHEMA)
+    assert table.delete(F.col("machine_id") == 1) == 0
+    assert table.update(F.col("machine_id") == 1, {"defect_rate": F.lit(1.0)}) == 1
+    assert table.read().count() == 0 and table.read().schema == READING_SCHEMA
+    table.append(spark.createDataFrame([reading(1, 2.0)], READING_SCHEMA))
+    assert content(table) == Counter([reading(1, 2.0)])
+    assert [r["operation"] for r in table.history().collect()] == ["WRITE", "UPDATE", "DELETE"]
