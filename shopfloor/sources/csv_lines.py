@@ -209,3 +209,16 @@ def ingest_summary(lines: DataFrame, classified: DataFrame) -> DataFrame:
         F.coalesce("field_count_errors", zero).alias("field_count_errors"),
         F.coalesce("bad_value_errors", zero).alias("bad_value_errors"),
     )
+
+
+def read_readings_csv(spark: SparkSession, path: str, validated: bool = True) -> DataFrame:
+    """Typed readings from the CSV files under ``path``.
+
+    ``validated=True`` binds fields by header name and keeps only valid lines of
+    accepted files; ``validated=False`` binds by position and keeps every
+    non-empty data line, with unparseable cells as null.
+    """
+    lines = read_csv_lines(spark, path)
+    if validated:
+        return validated_rows(classify_lines(lines)).select(*READING_COLUMNS)
+    return typed_scan(lines).select(*READING_COLUMNS)

@@ -291,3 +291,18 @@ def test_csv_export_keeps_microseconds_and_empty_strings(spark, workdir):
     exports.export_csv(frame, f"{workdir}/x")
     back = exports.read_exported_csv(spark, f"{workdir}/x")
     assert_same_rows(rows(back), rows(frame))
+
+
+def test_read_readings_from_csv_files(spark, workdir):
+    os.makedirs(workdir, exist_ok=True)
+    # Made-up files: one with a reordered header, one with a wrong header.
+    with open(f"{workdir}/a.csv", "w") as fh:
+        fh.write("shift,machine_id,temperature,pressure,vibration,power_consumption,production_rate,defect_rate,timestamp\r\n")
+        fh.write("Morning,7,70.0,14.0,0.3,45.0,98.0,2.5,2025-03-03 08:00:00\r\n")
+        fh.write("Morning,x,70.0,14.0,0.3,45.0,98.0,2.5,2025-03-03 08:00:00\r\n")
+    with open(f"{workdir}/b.csv", "w") as fh:
+        fh.write("wrong_id,a,b,c,d,e,f,g,h\n8,70.0,14.0,0.3,45.0,98.0,2.5,2025-03-03 08:00:00,Evening\n")
+    valid = csv_lines.read_readings_csv(spark, workdir).collect()
+    assert [(r["machine_id"], r["shift"], r["defect_rate"]) for r in valid] == [(7, "Morning", 2.5)]
+    positional = csv_lines.read_readings_csv(spark, workdir, validated=False)
+    assert positional.count() == 3 and positional.where("machine_id = 8").count() == 1
