@@ -179,7 +179,7 @@ def register_views(readings: DataFrame, kpis: DataFrame | None = None) -> list[s
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what each report returns.
+# Result SQL (DuckDB dialect) stating what each report returns.
 # The readings table is visible as the view ``readings``.
 # ---------------------------------------------------------------------------
 

@@ -1,4 +1,4 @@
-"""Reports, alerts, windows and graph against reference SQL and hand-worked samples."""
+"""Reports, alerts, windows and graph against result SQL and hand-worked samples."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql(spark, sf001, name, job, sql):
+def test_matches_result_sql(spark, sf001, name, job, sql):
     got = job(spark, sf001)
     want = duck(sf001, sql)
     assert got.columns == list(want.columns)
