@@ -8,10 +8,12 @@ table is three ordinary Parquet datasets under one folder:
     the row copies written by version ``w`` with a ``_row_id`` unique within it;
 ``removals/_removed_in=<r>/``
     ``(_version, _row_id)`` of the copies that version ``r`` removed;
-``_commits/version=<v>/``
-    one row per committed version: commit time, operation, request id, the
-    version whose write replaced the whole content (``base_version``) and the
-    table schema.
+``_commits/<v>.json``
+    one small JSON file per committed version: commit time, operation, request
+    id, the version whose write replaced the whole content (``base_version``)
+    and the table schema. It is written last, by the driver, through the file
+    system API (write to a hidden file, then rename), so a version exists once
+    its commit file does.
 
 Version ``v`` is the copies written by versions ``base(v)..v`` minus those
 removed by versions ``base(v)+1..v``: a partition-pruned scan and an anti join,
@@ -35,24 +37,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions import multiset
-from shopfloor.session import path_exists
+from shopfloor.session import read_texts, write_text_atomically
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("timestamp", T.TimestampType(), False),
-        T.StructField("operation", T.StringType(), False),
-        T.StructField("change_id", T.LongType(), True),
-        T.StructField("base_version", T.LongType(), False),
-        T.StructField("wrote_rows", T.BooleanType(), False),
-        T.StructField("removed_rows", T.BooleanType(), False),
-        T.StructField("schema_json", T.StringType(), False),
-        T.StructField("version", T.LongType(), False),
-    ]
-)
-
-PURGE_SCHEMA = T.StructType(
-    [T.StructField("unreadable_version", T.LongType(), False), T.StructField("purge", T.LongType(), False)]
-)
+_EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+_MICRO = _dt.timedelta(microseconds=1)
 
 KEY_SCHEMA = T.StructType([T.StructField("_version", T.LongType(), False), T.StructField("_row_id", T.LongType(), False)])
 
@@ -123,14 +111,18 @@ class VersionedTable:
 
     # -- commit log -------------------------------------------------------------
 
-    def commits(self) -> list:
-        """Committed versions, oldest first (driver-side metadata)."""
+    def commits(self) -> list[dict]:
+        """Committed versions, oldest first (driver-side metadata).
+
+        Each entry has ``version``, ``timestamp`` (naive local time, as PySpark
+        returns timestamps), ``operation``, ``change_id``, ``base_version``,
+        ``wrote_rows``, ``removed_rows`` and ``schema_json``.
+        """
         if self._log is None:
-            if path_exists(self.spark, self.commits_dir):
-                frame = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_dir)
-                self._log = frame.orderBy("version").collect()
-            else:
-                self._log = []
+            entries = [json.loads(t) for t in read_texts(self.spark, self.commits_dir, ".json")]
+            for e in entries:
+                e["timestamp"] = from_micros(e.pop("commit_micros"))
+            self._log = sorted(entries, key=lambda e: e["version"])
         return self._log
 
     def latest_version(self) -> int | None:
@@ -155,13 +147,23 @@ class VersionedTable:
         schema: T.StructType,
     ) -> int:
         version = self._next_version()
-        ts = committed_at or _dt.datetime.now(_dt.timezone.utc)
-        row = (ts, operation, change_id, base_version, wrote_rows, removed_rows, schema.json(), version)
-        # The commit row is written last: a version exists once this lands.
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).drop("version").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{self.commits_dir}/version={version}")
-        self._log = None
+        micros = to_micros(committed_at or _dt.datetime.now(_dt.timezone.utc))
+        entry = {
+            "version": version,
+            "commit_micros": micros,
+            "operation": operation,
+            "change_id": None if change_id is None else int(change_id),
+            "base_version": int(base_version),
+            "wrote_rows": wrote_rows,
+            "removed_rows": removed_rows,
+            "schema_json": schema.json(),
+        }
+        # The commit file is written last: a version exists once it lands.
+        write_text_atomically(self.spark, f"{self.commits_dir}/{version:020d}.json", json.dumps(entry))
+        entry = dict(entry, timestamp=from_micros(entry.pop("commit_micros")))
+        # As the only writer, extend the cached log instead of listing it again.
+        if self._log is not None:
+            self._log = [*self._log, entry]
         return version
 
     def _next_version(self) -> int:
@@ -438,10 +440,8 @@ class VersionedTable:
 
     def unreadable_versions(self) -> set[int]:
         """Versions erased by an earlier purge."""
-        if not path_exists(self.spark, self.purges_dir):
-            return set()
-        rows = self.spark.read.schema(PURGE_SCHEMA).parquet(self.purges_dir).select("unreadable_version").collect()
-        return {int(r[0]) for r in rows}
+        marks = [json.loads(t) for t in read_texts(self.spark, self.purges_dir, ".json")]
+        return {int(v) for m in marks for v in m["unreadable_versions"]}
 
     def _check_readable(self, version: int) -> None:
         if version in self.unreadable_versions():
@@ -479,12 +479,9 @@ class VersionedTable:
         affected = sorted({int(s["written"]) for s in spans})
         if affected:
             self._erase_expired(affected, horizon)
-            purge_id = int(_dt.datetime.now().timestamp() * 1000)
-            marks = [(v, purge_id) for v in sorted(unreadable)]
-            if marks:
-                self.spark.createDataFrame(marks, PURGE_SCHEMA).drop("purge").coalesce(1).write.mode(
-                    "overwrite"
-                ).parquet(f"{self.purges_dir}/purge={purge_id}")
+            purge_id = to_micros(_dt.datetime.now(_dt.timezone.utc))
+            record = {"purged_at_micros": purge_id, "unreadable_versions": sorted(unreadable)}
+            write_text_atomically(self.spark, f"{self.purges_dir}/{purge_id:020d}.json", json.dumps(record))
         rows = [(int(c["version"]), int(c["version"]) not in unreadable) for c in log]
         return self.spark.createDataFrame(rows, "version bigint, readable boolean")
 
@@ -508,6 +505,17 @@ class VersionedTable:
             )
 
 
+def to_micros(ts: _dt.datetime) -> int:
+    """Microseconds since the epoch; a naive time is taken as local time."""
+    aware = ts if ts.tzinfo is not None else ts.astimezone()
+    return (aware - _EPOCH) // _MICRO
+
+
+def from_micros(micros: int) -> _dt.datetime:
+    """Naive local time, the form PySpark uses for timestamps."""
+    return (_EPOCH + micros * _MICRO).astimezone().replace(tzinfo=None)
+
+
 def _as_local(ts: _dt.datetime) -> _dt.datetime:
     """PySpark returns timestamps as naive local times; bring an aware time to
     the same form so that commit times compare correctly."""

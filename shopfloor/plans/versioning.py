@@ -22,6 +22,7 @@ and each one runs as Spark jobs; the readings themselves never leave Spark.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +30,18 @@ from pyspark.sql import types as T
 
 from shopfloor.functions import multiset
 from shopfloor.operators import alerts, reports
-from shopfloor.operators.versions import VersionedTable
+from shopfloor.operators.versions import VersionedTable, from_micros, to_micros
 from shopfloor.plans.ingest import csv_line_table, ingest_csv
 from shopfloor.schema import READING_COLUMNS, READING_SCHEMA
-from shopfloor.session import fresh_dir, load_table, path_exists
+from shopfloor.session import fresh_dir, load_table, read_texts, write_text_atomically
 from shopfloor.sources.csv_lines import file_headers
 
 REJECTION_SCHEMA = T.StructType(
     [
+        T.StructField("change_id", T.LongType(), False),
         T.StructField("requested_at", T.TimestampType(), False),
         T.StructField("operation", T.StringType(), False),
         T.StructField("reason", T.StringType(), False),
-        T.StructField("change_id", T.LongType(), False),
     ]
 )
 
@@ -49,23 +50,28 @@ def rejections_dir(table: VersionedTable) -> str:
     return f"{table.path}/_rejections"
 
 
+def _rejections(table: VersionedTable) -> list[dict]:
+    return [json.loads(t) for t in read_texts(table.spark, rejections_dir(table), ".json")]
+
+
 def rejected_changes(table: VersionedTable) -> DataFrame:
     """Requests the table refused: ``change_id``, ``requested_at``, ``operation``, ``reason``."""
-    spark = table.spark
-    if not path_exists(spark, rejections_dir(table)):
-        return spark.createDataFrame([], REJECTION_SCHEMA).select("change_id", "requested_at", "operation", "reason")
-    return (
-        spark.read.schema(REJECTION_SCHEMA)
-        .parquet(rejections_dir(table))
-        .select("change_id", "requested_at", "operation", "reason")
-    )
+    rows = [
+        (r["change_id"], from_micros(r["requested_micros"]), r["operation"], r["reason"])
+        for r in _rejections(table)
+    ]
+    return table.spark.createDataFrame(rows, REJECTION_SCHEMA)
 
 
 def _reject(table: VersionedTable, request, reason: str) -> None:
-    row = (request["requested_at"], request["operation"], reason, int(request["change_id"]))
-    table.spark.createDataFrame([row], REJECTION_SCHEMA).drop("change_id").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{rejections_dir(table)}/change_id={int(request['change_id'])}")
+    record = {
+        "change_id": int(request["change_id"]),
+        "requested_micros": to_micros(request["requested_at"]),
+        "operation": request["operation"],
+        "reason": reason,
+    }
+    path = f"{rejections_dir(table)}/{int(request['change_id']):020d}.json"
+    write_text_atomically(table.spark, path, json.dumps(record))
 
 
 def _match(request):
@@ -94,7 +100,7 @@ def apply_changes(
     """
     spark = table.spark
     requests = changes.dropDuplicates(["change_id"]).orderBy("requested_at", "change_id").collect()
-    refused = {int(r["change_id"]) for r in rejected_changes(table).select("change_id").collect()}
+    refused = {int(r["change_id"]) for r in _rejections(table)}
     done = table.committed_change_ids() | refused
     pending = [r for r in requests if int(r["change_id"]) not in done]
     if max_requests is not None:
@@ -131,10 +137,18 @@ def apply_changes(
     return len(pending)
 
 
-def stage_sources(spark: SparkSession, tables_dir: str, run_dir: str) -> tuple[DataFrame, DataFrame]:
+def stage_sources(
+    spark: SparkSession, tables_dir: str, run_dir: str, files: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Validate the CSV source files once; returns (rows as a typed Parquet
-    table, accepted file names)."""
+    table, accepted file names).
+
+    ``files`` limits the work to the files that requests name; the list goes
+    into the scan as an ``IN`` filter, so other files are not even read.
+    """
     lines = csv_line_table(spark, tables_dir)
+    if files is not None:
+        lines = lines.where(F.col("file_name").isin(files))
     rows = ingest_csv(spark, lines, f"{run_dir}/csv_rows")
     accepted = file_headers(lines).where(F.col("accepted")).select("file_name")
     return rows, accepted
@@ -147,9 +161,11 @@ def build_table(
     folder under the shared root when not given)."""
     run_dir = table_path.rstrip("/") + "-sources" if table_path else fresh_dir(spark, "versioned")
     table_path = table_path or f"{run_dir}/table"
-    rows, accepted = stage_sources(spark, tables_dir, run_dir)
+    changes = load_table(spark, tables_dir, "table_changes")
+    named = [r[0] for r in changes.where(F.col("source_file").isNotNull()).select("source_file").distinct().collect()]
+    rows, accepted = stage_sources(spark, tables_dir, run_dir, named)
     table = VersionedTable(spark, table_path, READING_SCHEMA)
-    apply_changes(table, load_table(spark, tables_dir, "table_changes"), rows, accepted, max_requests)
+    apply_changes(table, changes, rows, accepted, max_requests)
     return table
 
 

@@ -66,3 +66,49 @@ def spread(frame: DataFrame) -> DataFrame:
     if frame.rdd.getNumPartitions() < cores:
         return frame.repartition(cores)
     return frame
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file so that readers see all of it or nothing.
+
+    The text goes to a hidden file next to the target first and is then renamed
+    into place; an existing target is replaced.
+    """
+    jpath, fs = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{jpath.getName()}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(jpath):
+        fs.delete(jpath, False)
+    if not fs.rename(tmp, jpath):
+        raise OSError(f"could not move {tmp} to {path}")
+
+
+def read_texts(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Contents of the files in ``folder`` whose names end with ``suffix``,
+    ordered by name; hidden files (in-progress writes) are skipped."""
+    jpath, fs = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
+        name = status.getPath().getName()
+        if name.startswith((".", "_")) or not name.endswith(suffix):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            out.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+    return out
