@@ -243,6 +243,7 @@ JSON_EDGE = [
     '{"machine_id": 5.0, "temperature": 75, "timestamp": "2025-03-03T18:05:52.123456", "firmware": "fw-1"}',
     '{"machine_id": 5, "temperature": 75.1, "shift"',
     '{"machine_id": 5, "timestamp": "2025-03-03 18:05:52+01:00"}',
+    '{"machine_id": 6, "shift": 3, "note": "said \\"shift\\": \\"Morning\\""}',
 ]
 
 
@@ -254,13 +255,14 @@ def test_json_edge_lines(spark):
     assert got[1]["timestamp"] == dt.datetime(2025, 3, 3, 18, 5, 52, 123456)
     assert got[2]["corrupt"] and got[2]["machine_id"] is None
     assert not got[3]["corrupt"] and got[3]["timestamp"] is None
+    assert got[4]["machine_id"] == 6 and got[4]["shift"] is None
     per_file = json_lines.corrupt_records(
         json_lines.parse_sensor_json(
             frame.withColumn("file_name", F.lit("f")).withColumn("arrived_at", F.current_timestamp()),
             keep=["file_name", "arrived_at", "line_no"],
         )
     ).first()
-    assert (per_file["lines"], per_file["corrupt_lines"], per_file["untimed_lines"]) == (4, 1, 1)
+    assert (per_file["lines"], per_file["corrupt_lines"], per_file["untimed_lines"]) == (5, 1, 2)
 
 
 def test_exports_round_trip(spark, sf0001, workdir):
