@@ -83,12 +83,20 @@ def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
 class VersionedTable:
     """A versioned table stored under ``path`` (any Hadoop-supported file system)."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | None = None,
+        cluster_by: list[str] | None = None,
+    ):
         """``schema`` declares the columns of a table that has no version yet, so
-        that an update or delete can be applied to its (empty) content."""
+        that an update or delete can be applied to its (empty) content.
+        ``cluster_by`` sorts the rows each version writes within their files."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.declared_schema = schema
+        self.cluster_by = list(cluster_by or [])
         self._log: list | None = None
 
     # -- layout ---------------------------------------------------------------
@@ -269,9 +277,12 @@ class VersionedTable:
 
     def _write_copies(self, frame: DataFrame, version: int) -> None:
         # Overwrite clears files left by an earlier, uncommitted attempt.
-        frame.withColumn("_row_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(
-            f"{self.rows_dir}/_version={version}"
-        )
+        out = frame.withColumn("_row_id", F.monotonically_increasing_id())
+        if self.cluster_by:
+            # Clustered row groups let later updates and deletes by these
+            # columns skip most of the files through Parquet statistics.
+            out = out.sortWithinPartitions(*self.cluster_by)
+        out.write.mode("overwrite").parquet(f"{self.rows_dir}/_version={version}")
 
     def _write_removals(self, keys: DataFrame, version: int) -> None:
         keys.select("_version", "_row_id").write.mode("overwrite").parquet(
@@ -325,9 +336,21 @@ class VersionedTable:
             return self._empty_change("UPDATE", committed_at, change_id, schema)
         version = latest + 1
         matched = self._snapshot_with_keys(latest).where(F.coalesce(condition, F.lit(False)))
-        self._write_removals(matched, version)
         images = matched.withColumns({k: v.cast(schema[k].dataType) for k, v in assignments.items()})
-        self._write_copies(images.select(*[f.name for f in schema.fields]), version)
+        # One scan of the current content: the new images carry the keys of the
+        # copies they replace, and the removals are read back from them.
+        self._write_copies(
+            images.select(
+                *[f.name for f in schema.fields],
+                F.col("_version").alias("_src_version"),
+                F.col("_row_id").alias("_src_row_id"),
+            ),
+            version,
+        )
+        replaced = self.spark.read.parquet(f"{self.rows_dir}/_version={version}").select(
+            F.col("_src_version").alias("_version"), F.col("_src_row_id").alias("_row_id")
+        )
+        self._write_removals(replaced, version)
         return self._commit("UPDATE", committed_at, change_id, self._base(latest), True, True, schema)
 
     def delete(

@@ -164,7 +164,7 @@ def build_table(
     changes = load_table(spark, tables_dir, "table_changes")
     named = [r[0] for r in changes.where(F.col("source_file").isNotNull()).select("source_file").distinct().collect()]
     rows, accepted = stage_sources(spark, tables_dir, run_dir, named)
-    table = VersionedTable(spark, table_path, READING_SCHEMA)
+    table = VersionedTable(spark, table_path, READING_SCHEMA, cluster_by=["machine_id", "shift"])
     apply_changes(table, changes, rows, accepted, max_requests)
     return table
 
