@@ -430,8 +430,8 @@ class VersionedTable:
         )
 
     def version_profile(self) -> DataFrame:
-        """Per version: rows in its content and distinct machines (null counts as
-        one). One pass over all copies: copies are grouped by (machine, written,
+        """Per readable version: rows in its content and distinct machines (null
+        counts as one). One pass over all copies: copies are grouped by (machine, written,
         removed) first, and only those groups are spread over the versions that
         hold them."""
         latest = self.latest_version()
@@ -449,8 +449,9 @@ class VersionedTable:
                 + F.max(F.col("machine_id").isNull().cast("int"))
             ).cast("bigint").alias("machine_count"),
         )
+        purged = self.unreadable_versions()
         all_versions = self.spark.createDataFrame(
-            [(int(c["version"]),) for c in self.commits()], "version bigint"
+            [(int(c["version"]),) for c in self.commits() if int(c["version"]) not in purged], "version bigint"
         )
         zero = F.lit(0).cast("bigint")
         return all_versions.join(per_version, "version", "left").select(

@@ -185,3 +185,49 @@ def test_changes_on_a_table_without_versions(spark, workdir):
     table.append(spark.createDataFrame([reading(1, 2.0)], READING_SCHEMA))
     assert content(table) == Counter([reading(1, 2.0)])
     assert [r["operation"] for r in table.history().collect()] == ["WRITE", "UPDATE", "DELETE"]
+
+
+def test_defect_change_and_alert_diff_match_model(spark):
+    # Made-up contents of two versions, with repeats, nulls and NaN.
+    a = [reading(1, 2.5), reading(1, 2.5), reading(1, 1.0), reading(2, None), reading(None, 3.0),
+         reading(4, float("nan"))]
+    b = [reading(1, 2.5), reading(1, 2.1, minute=5), reading(3, 2.2), reading(None, 3.0), reading(None, 3.0)]
+    fa, fb = spark.createDataFrame(a, READING_SCHEMA), spark.createDataFrame(b, READING_SCHEMA)
+
+    def mean(rows_, m):
+        vals = [r[6] for r in rows_ if r[0] == m and r[6] is not None and r[6] == r[6]]
+        return round(sum(vals) / len(vals), 9) if vals else None
+
+    got = {r["machine_id"]: r for r in versioning.defect_change(fa, fb).collect()}
+    assert set(got) == {1, 2, 3, 4, None}
+    for m, r in got.items():
+        da, db = mean(a, m), mean(b, m)
+        assert (r["defect_a"], r["defect_b"]) == (da, db)
+        assert r["change"] == (None if da is None or db is None else round(db - da, 9))
+        assert (r["rows_a"], r["rows_b"]) == (sum(x[0] == m for x in a), sum(x[0] == m for x in b))
+
+    def alerts_of(rows_):
+        return Counter(r for r in rows_ if r[6] is not None and r[6] == r[6] and r[6] > 2.0)
+
+    diff = Counter((r[0], tuple(r[1:])) for r in versioning.alert_diff(
+        versioning.alerts.quality_alerts(fa), versioning.alerts.quality_alerts(fb)).collect())
+    want = Counter({("added", r): n for r, n in (alerts_of(b) - alerts_of(a)).items()})
+    want.update({("removed", r): n for r, n in (alerts_of(a) - alerts_of(b)).items()})
+    assert diff == want
+
+
+def test_purge_after_overwrite_and_restore(spark, workdir):
+    table = VersionedTable(spark, f"{workdir}/t")
+    day = dt.timedelta(days=1)
+    table.overwrite(spark.createDataFrame([reading(1, 1.0)], READING_SCHEMA), T0)
+    table.overwrite(spark.createDataFrame([reading(2, 1.0)], READING_SCHEMA), T0 + day)
+    table.restore(0, T0 + 2 * day)
+    table.append(spark.createDataFrame([reading(3, 1.0)], READING_SCHEMA), T0 + 20 * day)
+    readable = {r["version"]: r["readable"] for r in table.purge(168).collect()}
+    # Versions 0 and 1 were replaced by versions committed long before; the
+    # restore copied version 0's rows, so its own copies stay readable.
+    assert readable == {0: False, 1: False, 2: True, 3: True}
+    assert content(table, 2) == Counter([reading(1, 1.0)])
+    assert content(table) == Counter([reading(1, 1.0), reading(3, 1.0)])
+    profile = {r["version"]: r["row_count"] for r in table.version_profile().collect()}
+    assert profile == {2: 1, 3: 2}
