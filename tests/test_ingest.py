@@ -308,3 +308,14 @@ def test_read_readings_from_csv_files(spark, workdir):
     assert [(r["machine_id"], r["shift"], r["defect_rate"]) for r in valid] == [(7, "Morning", 2.5)]
     positional = csv_lines.read_readings_csv(spark, workdir, validated=False)
     assert positional.count() == 3 and positional.where("machine_id = 8").count() == 1
+
+
+def test_read_sensor_files(spark, workdir):
+    os.makedirs(workdir, exist_ok=True)
+    # Made-up sensor file with one good and one truncated line.
+    with open(f"{workdir}/a.json", "w") as fh:
+        fh.write('{"machine_id": 3, "defect_rate": 2.5, "timestamp": "2025-03-03 08:00:00", "shift": "Morning"}\n')
+        fh.write('{"machine_id": 4, "defect\n')
+    got = sorted(json_lines.read_sensor_files(spark, workdir).collect(), key=lambda r: r["corrupt"])
+    assert [(r["machine_id"], r["corrupt"]) for r in got] == [(3, False), (None, True)]
+    assert got[0]["file_name"].endswith("a.json") and got[0]["arrived_at"] is not None
