@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from shopfloor.plans import sensor_feed
 from shopfloor.session import load_table
 from tests.test_ingest import py_json
@@ -45,14 +47,18 @@ def test_late_rows_equal_replay(spark, data_root):
     assert got == want and want
 
 
-def test_withdrawn_alerts_equal_replay(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_withdrawn_alerts_equal_replay(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
     feed = _feed(spark, folder)
     files = sorted({(a, f) for f, _, a, *_ in feed})
+    by_file = {}
+    for line in feed:
+        by_file.setdefault(line[0], []).append(line)
     sums, first = {}, {}
     for a, f in files:
-        for g, n, _, m, d, ts, s in feed:
-            if g != f or ts is None:
+        for g, n, _, m, d, ts, s in by_file[f]:
+            if ts is None:
                 continue
             key = (_epoch(ts) // 30 * 30, m, s)
             total, count = sums.get(key, (0.0, 0))
@@ -68,3 +74,5 @@ def test_withdrawn_alerts_equal_replay(spark, data_root):
     got = {(_epoch(r["window_start"]), r["machine_id"], r["shift"]): r["first_alert_file"]
            for r in sensor_feed.withdrawn_stream_alerts(spark, folder).collect()}
     assert got == want
+    if scale == "sf0.1":
+        assert want, "the larger feed has alerts that late readings withdrew"
