@@ -48,15 +48,23 @@ def machine_vertices(
     ``threshold``, else ``Normal``.
 
     A single aggregate answers both "which machines" and "is any reading high",
-    so no join with the high-defect list is needed. A machine id that equals a
-    shift id fails the job, since the vertex ids would collide.
+    so no join with the high-defect list is needed.
     """
-    ids = sorted((shift_ids or SHIFT_IDS).values())
     per_machine = (
         readings.where(F.col("machine_id").isNotNull())
         .groupBy("machine_id")
         .agg(F.max(F.when(above("defect_rate", threshold), 1).otherwise(0)).alias("high"))
     )
+    return vertices_from_flags(per_machine, shift_ids)
+
+
+def vertices_from_flags(per_machine: DataFrame, shift_ids: dict[str, int] | None = None) -> DataFrame:
+    """Machine vertices from one row per machine with a 0/1 ``high`` flag.
+
+    A machine id that equals a shift id fails the job, since the vertex ids
+    would collide.
+    """
+    ids = sorted((shift_ids or SHIFT_IDS).values())
     vid = F.col("machine_id").cast("long")
     checked_id = F.when(
         vid.isin(*ids),

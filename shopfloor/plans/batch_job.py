@@ -2,9 +2,11 @@
 
 Ingest (validated CSV lines into a typed table), reports, maintenance and
 quality alerts, risk clustering, the machine-shift graph, the versioned table
-built from the change requests, and the exports. Every stage reads the stored
-readings (Parquet scans pruned to the stage's columns), so the stages are
-independent and each result is written once, as Parquet, under ``out_dir``.
+built from the change requests, and the exports. The machine and shift
+reports, the maintenance list and the graph all come from one
+machine-shift summary (a single scan of the readings, written as a table);
+windows, clustering features and the exports read the readings themselves.
+Each result is written once, as Parquet, under ``out_dir``.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shopfloor.operators import alerts, clustering, graph, reports, windows
+from shopfloor.operators import alerts, clustering, reports, summary, windows
 from shopfloor.plans import ingest, versioning
 from shopfloor.plans.reporting import readings
 from shopfloor.session import fresh_dir
@@ -40,12 +42,15 @@ def run_batch_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[st
     results["validated_readings"] = ingest.ingest_csv(
         spark, ingest.csv_line_table(spark, tables_dir), f"{out_dir}/validated_readings"
     )
-    keep("machine_performance", reports.machine_performance(frame, ordered=False))
-    keep("shift_performance", reports.shift_performance(frame, ordered=False))
-    kpis = reports.kpi_dashboard(frame, ordered=False)
-    keep("kpi_dashboard", kpis)
+    # One scan feeds every machine and shift report: the per-(shift, machine)
+    # summary is written once and the reports are small aggregates over it.
+    keep("machine_shift_summary", summary.machine_shift_summary(frame))
+    per_key = results["machine_shift_summary"]
+    keep("kpi_dashboard", summary.kpi_dashboard(per_key))
+    keep("machine_performance", summary.machine_performance(per_key))
+    keep("shift_performance", summary.shift_performance(per_key))
     keep("shift_rating", reports.shift_rating(results["kpi_dashboard"], ordered=False))
-    keep("maintenance_priority", alerts.maintenance_priority(alerts.maintenance_candidates(frame)))
+    keep("maintenance_priority", alerts.maintenance_priority(summary.maintenance_candidates(per_key)))
     keep("window_alerts", windows.window_alerts(windows.window_metrics(frame)))
 
     features = clustering.machine_features(frame).persist()
@@ -57,8 +62,8 @@ def run_batch_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[st
     finally:
         features.unpersist()
 
-    keep("graph_vertices", graph.graph_vertices(frame))
-    keep("graph_edges", graph.graph_edges(frame))
+    keep("graph_vertices", summary.graph_vertices(spark, per_key))
+    keep("graph_edges", summary.graph_edges(per_key))
 
     table = versioning.build_table(spark, tables_dir, f"{out_dir}/versioned/table")
     results["versioned_table"] = table.read()

@@ -13,6 +13,8 @@ def test_batch_job_outputs(spark, sf0001, workdir):
     assert_same_rows(rows(results["kpi_dashboard"]), rows(reporting.kpi_dashboard(spark, sf0001)))
     assert_same_rows(rows(results["shift_rating"]), rows(reporting.shift_rating(spark, sf0001)))
     assert_same_rows(rows(results["quality_alerts"]), rows(reporting.quality_alerts(spark, sf0001)))
+    for name in ("machine_performance", "shift_performance", "maintenance_priority", "graph_vertices", "graph_edges"):
+        assert_same_rows(rows(results[name]), rows(getattr(reporting, name)(spark, sf0001)))
     assert_same_rows(rows(results["versioned_table"]), rows(versioning.versioned_table_build(spark, sf0001)))
     assert results["warehouse"].count() == reporting.readings(spark, sf0001).count()
     summary = {r["step"]: r["rows"] for r in batch_job.end_to_end_batch_run(spark, sf0001).collect()}

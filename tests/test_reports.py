@@ -219,3 +219,21 @@ def test_window_bounds(spark):
     assert got == [(dt.datetime(2025, 3, 3, 0, 0, 0), 1), (dt.datetime(2025, 3, 3, 0, 0, 30), 1)]
     days = windows.window_metrics(frame, "1 day").select(F.col("window_start")).collect()
     assert [r[0] for r in days] == [dt.datetime(2025, 3, 3)]
+
+
+def test_summary_reports_equal_direct_reports(spark, sf001, odd):
+    from shopfloor.operators import summary
+
+    for frame in (reporting.readings(spark, sf001), odd):
+        per_key = summary.machine_shift_summary(frame)
+        pairs = [
+            (summary.kpi_dashboard(per_key), reports.kpi_dashboard(frame, ordered=False)),
+            (summary.machine_performance(per_key), reports.machine_performance(frame, ordered=False)),
+            (summary.shift_performance(per_key), reports.shift_performance(frame, ordered=False)),
+            (summary.maintenance_candidates(per_key), alerts.maintenance_candidates(frame)),
+            (summary.graph_vertices(spark, per_key), graph.graph_vertices(frame)),
+            (summary.graph_edges(per_key), graph.graph_edges(frame)),
+        ]
+        for derived, direct in pairs:
+            assert derived.columns == direct.columns
+            assert_same_rows(rows(derived), rows(direct))
