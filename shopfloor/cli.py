@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "high_risk_per_shift": reporting.high_risk_per_shift,
     "sensor_range_violations": reporting.sensor_range_violations,
     "duplicate_readings": reporting.duplicate_readings,
+    "machine_reporting_gaps": reporting.machine_reporting_gaps,
     "machine_features": risk.machine_features,
     "scaled_machine_features": risk.scaled_machine_features,
     "machine_cluster_model": risk.machine_cluster_model,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import alerts, graph, quality, reports, windows
+from shopfloor.operators import alerts, gaps, graph, quality, reports, windows
 from shopfloor.session import load_table
 
 
@@ -151,3 +151,8 @@ def sensor_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings delivered more than once, with their copy counts."""
     return quality.duplicate_readings(readings(spark, tables_dir))
+
+
+def machine_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of more than 30 minutes in which a machine sent no reading."""
+    return gaps.reporting_gaps(readings(spark, tables_dir))

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shopfloor.operators import alerts, graph, quality, reports, windows
+from shopfloor.operators import alerts, gaps, graph, quality, reports, windows
 from shopfloor.plans import reporting
 from shopfloor.schema import READING_SCHEMA
 from tests.frames import assert_same_rows, duck, rows
@@ -36,6 +36,7 @@ SQL_CASES = [
     ("high_risk_per_shift", reporting.high_risk_per_shift, graph.HIGH_RISK_PER_SHIFT_SQL),
     ("sensor_range_violations", reporting.sensor_range_violations, quality.SENSOR_RANGE_VIOLATIONS_SQL),
     ("duplicate_readings", reporting.duplicate_readings, quality.DUPLICATE_READINGS_SQL),
+    ("machine_reporting_gaps", reporting.machine_reporting_gaps, gaps.MACHINE_REPORTING_GAPS_SQL),
 ]
 
 
@@ -237,3 +238,20 @@ def test_summary_reports_equal_direct_reports(spark, sf001, odd):
         for derived, direct in pairs:
             assert derived.columns == direct.columns
             assert_same_rows(rows(derived), rows(direct))
+
+
+def test_gaps_across_bucket_boundaries(spark):
+    # Made-up readings: gaps inside an hour, across hours and across an empty day.
+    base = dt.datetime(2025, 3, 3, 10, 0, 0)
+    times = [0, 10, 50, 95, 96, 60 * 30, 60 * 30]  # minutes after base, one repeated
+    frame = spark.createDataFrame(
+        [(7, 70.0, 14.0, 0.3, 45.0, 98.0, 1.0, base + dt.timedelta(minutes=m), "Morning") for m in times]
+        + [(8, 70.0, 14.0, 0.3, 45.0, 98.0, 1.0, base, "Morning")],
+        READING_SCHEMA,
+    )
+    got = sorted((r["gap_start"], r["gap_end"], r["gap_minutes"]) for r in gaps.reporting_gaps(frame).collect())
+
+    def at(minutes):
+        return base + dt.timedelta(minutes=minutes)
+
+    assert got == [(at(10), at(50), 40.0), (at(50), at(95), 45.0), (at(96), at(1800), 1704.0)]
