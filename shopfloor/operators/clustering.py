@@ -85,25 +85,29 @@ def fit_clusters(
     max_iter: int = 20,
     tol: float = 1e-4,
     restarts: int = 10,
-) -> PipelineModel:
+) -> PipelineModel | None:
     """Fit the scaler once, then k-means ``restarts`` times with seeds ``seed``,
     ``seed + 1``, ... and keep the fit with the lowest within-cluster cost (ties
     to the lower seed).
 
     A single k-means run can stop in a poor local optimum; restarts make the
-    result stable. The standardised points (one per machine) are cached for all
+    result stable. Returns None when no machine can be clustered; the functions
+    below then report no clusters and null predictions. The standardised points (one per machine) are cached for all
     fits and released afterwards. The restarts are independent Spark jobs on
     the same cached data and are submitted from a few threads at once, so the
     cluster is not idle between the small per-iteration jobs.
     """
     assemble, scale, kmeans = cluster_pipeline(k, seed, max_iter, tol).getStages()
     points = clustering_points(features)
+    n_points = points.count()
+    if n_points == 0:
+        return None
     prep = PipelineModel(stages=[assemble, scale.fit(assemble.transform(points))])
     scaled = prep.transform(points).select("machine_id", "scaled_features")
     # Each k-means iteration is one small job over the points; size their
     # partitions by the number of machines rather than by the shuffle width.
     cores = features.sparkSession.sparkContext.defaultParallelism
-    parts = min(cores, max(1, -(-points.count() // POINTS_PER_PARTITION)))
+    parts = min(cores, max(1, -(-n_points // POINTS_PER_PARTITION)))
     scaled = scaled.repartition(parts).persist()
     try:
         seeds = [seed + i for i in range(max(1, restarts))]
@@ -122,6 +126,10 @@ def fit_clusters(
 
 def scale_features(model: PipelineModel, features: DataFrame) -> DataFrame:
     """The standardised features of every clusterable machine, as ``z_*`` columns."""
+    if model is None:
+        return clustering_points(features).select(
+            "machine_id", *[F.lit(None).cast("double").alias(f"z_{c}") for c in FEATURE_COLUMNS]
+        )
     scaler_only = PipelineModel(stages=model.stages[:2])
     arr = vector_to_array(F.col("scaled_features"))
     return scaler_only.transform(clustering_points(features)).select(
@@ -131,6 +139,8 @@ def scale_features(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def predict_clusters(model: PipelineModel, features: DataFrame) -> DataFrame:
     """``machine_id``, ``prediction`` for every clusterable machine."""
+    if model is None:
+        return clustering_points(features).select("machine_id", F.lit(None).cast("int").alias("prediction"))
     return model.transform(clustering_points(features)).select(
         "machine_id", F.col("prediction").cast("int").alias("prediction")
     )
@@ -153,7 +163,7 @@ def cluster_report(assigned: DataFrame, ordered: bool = True) -> DataFrame:
 def cluster_centres(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """One row per cluster centre: ``prediction`` and the five coordinates (in
     standardised units). Built from the k centres held by the model."""
-    centres = model.stages[-1].clusterCenters()
+    centres = model.stages[-1].clusterCenters() if model is not None else []
     schema = T.StructType(
         [T.StructField("prediction", T.IntegerType(), False)]
         + [T.StructField(f"c_{c}", T.DoubleType(), False) for c in FEATURE_COLUMNS]
@@ -208,6 +218,8 @@ def risk_levels(assigned: DataFrame, summary: DataFrame | None = None) -> DataFr
 def clustering_cost(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Within-cluster sum of squared distances of the clustered machines, and the
     number of clusters, as one row."""
+    if model is None:
+        return features.sparkSession.createDataFrame([(0.0, 0)], "cost double, clusters int")
     scaled = model.transform(clustering_points(features)).select(
         F.col("prediction").cast("int").alias("prediction"), vector_to_array("scaled_features").alias("z")
     )

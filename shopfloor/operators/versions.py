@@ -249,6 +249,9 @@ class VersionedTable:
         if version is None:
             version = self.latest_version()
             if version is None:
+                if self.declared_schema is not None:
+                    # A declared table without versions has empty content.
+                    return self.spark.createDataFrame([], self.declared_schema)
                 raise VersionNotFound(f"no table at {self.path}")
         schema = T.StructType.fromJson(json.loads(self._commit_row(version)["schema_json"]))
         return self._snapshot_with_keys(version).select(*[f.name for f in schema.fields])
@@ -435,6 +438,8 @@ class VersionedTable:
         removed) first, and only those groups are spread over the versions that
         hold them."""
         latest = self.latest_version()
+        if latest is None:
+            return self.spark.createDataFrame([], "version bigint, row_count bigint, machine_count bigint")
         groups = self.lifetimes("machine_id").groupBy("machine_id", "written", "removed").agg(
             F.count(F.lit(1)).alias("n")
         )
@@ -481,7 +486,7 @@ class VersionedTable:
         """
         log = self.commits()
         if not log:
-            raise VersionNotFound(f"no table at {self.path}")
+            return self.spark.createDataFrame([], "version bigint, readable boolean")
         latest = int(log[-1]["version"])
         now = _as_local(now) if now is not None else log[-1]["timestamp"]
         cutoff = now - _dt.timedelta(hours=retention_hours)
