@@ -73,6 +73,9 @@ def cluster_pipeline(k: int = 3, seed: int = 42, max_iter: int = 20, tol: float
                 seed=seed,
                 maxIter=max_iter,
                 tol=tol,
+                # The row solver also handles fewer distinct machines than k,
+                # where the blocked solver fails.
+                solver="row",
             ),
         ]
     )

@@ -86,3 +86,36 @@ def test_stream_scoring_uses_fitted_scale(spark, sf001, fitted):
     assert out.count() > 0
     assert out.where(F.col("stream_readings") <= 0).count() == 0
     assert lines.count() >= out.agg(F.sum("stream_readings")).first()[0]
+
+
+def test_fewer_machines_than_clusters_and_constant_feature(spark):
+    import datetime as dt
+
+    from shopfloor.schema import READING_SCHEMA
+
+    t = dt.datetime(2025, 3, 3)
+    # Made-up machines: two of them, same pressure and vibration everywhere.
+    data = [(m, 70.0 + m + i, 14.0, 0.3, 45.0, 98.0, float(m), t, "Morning") for m in (1, 2) for i in range(3)]
+    features = clustering.machine_features(spark.createDataFrame(data, READING_SCHEMA))
+    model = clustering.fit_clusters(features)
+    z = {r["machine_id"]: r for r in clustering.scale_features(model, features).collect()}
+    assert z[1]["z_avg_pressure"] == 0.0 and z[2]["z_avg_vibration"] == 0.0
+    table = clustering.cluster_model_table(model, features).collect()
+    assert 1 <= len(table) <= 2 and sum(r["machine_count"] for r in table) == 2
+    levels = {r["machine_id"]: r["risk_level"] for r in clustering.risk_levels(clustering.assign_clusters(model, features)).collect()}
+    assert set(levels.values()) <= {"High", "Low", "Medium"}
+
+
+def test_single_machine_is_one_cluster(spark):
+    import datetime as dt
+
+    from shopfloor.schema import READING_SCHEMA
+
+    # A made-up fleet of one machine.
+    frame = spark.createDataFrame([(5, 70.0, 14.0, 0.3, 45.0, 98.0, 1.5, dt.datetime(2025, 3, 3), "Morning")],
+                                  READING_SCHEMA)
+    features = clustering.machine_features(frame)
+    model = clustering.fit_clusters(features)
+    assert [r["machine_count"] for r in clustering.cluster_model_table(model, features).collect()] == [1]
+    assert clustering.risk_levels(clustering.assign_clusters(model, features)).first()["risk_level"] == "Medium"
+    assert tuple(clustering.clustering_cost(model, features).first()) == (0.0, 1)

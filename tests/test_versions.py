@@ -231,3 +231,15 @@ def test_purge_after_overwrite_and_restore(spark, workdir):
     assert content(table) == Counter([reading(1, 1.0), reading(3, 1.0)])
     profile = {r["version"]: r["row_count"] for r in table.version_profile().collect()}
     assert profile == {2: 1, 3: 2}
+
+
+def test_delete_everything_then_append(spark, workdir):
+    table = VersionedTable(spark, f"{workdir}/t")
+    table.overwrite(spark.createDataFrame([reading(1, 1.0), reading(1, 1.0), reading(None, None)], READING_SCHEMA))
+    table.delete(F.lit(True))
+    assert table.read().count() == 0
+    table.append(spark.createDataFrame([reading(2, 2.0)], READING_SCHEMA))
+    profile = {r["version"]: (r["row_count"], r["machine_count"]) for r in table.version_profile().collect()}
+    assert profile == {0: (3, 2), 1: (0, 0), 2: (1, 1)}
+    assert Counter(tuple(r) for r in table.diff(1, 0).collect()) == Counter(
+        [reading(1, 1.0), reading(1, 1.0), reading(None, None)])
