@@ -4,8 +4,9 @@ Commands:
 
 * ``jobs`` - list the batch jobs;
 * ``run JOB --tables DIR --out DIR`` - run one job over a folder of tables and
-  write its result as Parquet (overwriting ``--out``);
-* ``batch --tables DIR --out DIR`` - run the whole batch job into ``--out``;
+  write its result as Parquet to ``--out`` (a new folder);
+* ``batch --tables DIR --out DIR`` - run the whole batch job into ``--out`` (a
+  new folder per run);
 * ``versions --tables DIR --table DIR`` - apply pending change requests to the
   versioned table at ``--table`` (resumes after an interrupted run).
 
@@ -96,7 +97,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = SparkSession.builder.appName(f"shopfloor-{args.command}").getOrCreate()
     if args.command == "run":
-        JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
     elif args.command == "batch":
         results = batch_job.run_batch_job(spark, args.tables, args.out)
         print("\n".join(f"{name}\t{args.out}/{name}" for name in results))

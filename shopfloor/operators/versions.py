@@ -4,9 +4,9 @@ Every write, update, delete or restore adds a version, numbered from 0; any
 committed version can be read again, compared with another, or restored. The
 table is three ordinary Parquet datasets under one folder:
 
-``rows/_version=<w>/``
+``rows/_version=<w>/_attempt=<id>/``
     the row copies written by version ``w`` with a ``_row_id`` unique within it;
-``removals/_removed_in=<r>/``
+``removals/_removed_in=<r>/_attempt=<id>/``
     ``(_version, _row_id)`` of the copies that version ``r`` removed;
 ``_commits/<v>.json``
     one small JSON file per committed version: commit time, operation, request
@@ -20,10 +20,10 @@ removed by versions ``base(v)+1..v``: a partition-pruned scan and an anti join,
 which Spark broadcasts when the removals are small and shuffles otherwise. An
 update is a removal plus new copies, so it writes only the rows it touches.
 
-Reads list the committed partitions explicitly, so files of a write that never
-committed (a crash before its commit row) are never seen, and writing a
-version again first replaces any such leftovers. One writer at a time is
-assumed. The commit log is table metadata (one row per version) and is read on
+Every write goes to a new attempt folder and the commit names it. Reads list
+the committed attempt folders explicitly, so files of a write that never
+committed (a crash before its commit) are never seen; they are left in place,
+not deleted. One writer at a time is assumed. The commit log is table metadata (one row per version) and is read on
 the driver to plan reads.
 """
 
@@ -31,13 +31,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions import multiset
-from shopfloor.session import read_texts, write_text_atomically
+from shopfloor.session import read_texts, remove_own_folder, write_text_atomically
 
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 _MICRO = _dt.timedelta(microseconds=1)
@@ -124,7 +125,8 @@ class VersionedTable:
 
         Each entry has ``version``, ``timestamp`` (naive local time, as PySpark
         returns timestamps), ``operation``, ``change_id``, ``base_version``,
-        ``wrote_rows``, ``removed_rows`` and ``schema_json``.
+        ``rows_attempt`` and ``removals_attempt`` (the committed attempt folders,
+        or None) and ``schema_json``.
         """
         if self._log is None:
             entries = [json.loads(t) for t in read_texts(self.spark, self.commits_dir, ".json")]
@@ -150,8 +152,8 @@ class VersionedTable:
         committed_at: _dt.datetime | None,
         change_id: int | None,
         base_version: int,
-        wrote_rows: bool,
-        removed_rows: bool,
+        rows_attempt: str | None,
+        removals_attempt: str | None,
         schema: T.StructType,
     ) -> int:
         version = self._next_version()
@@ -162,8 +164,8 @@ class VersionedTable:
             "operation": operation,
             "change_id": None if change_id is None else int(change_id),
             "base_version": int(base_version),
-            "wrote_rows": wrote_rows,
-            "removed_rows": removed_rows,
+            "rows_attempt": rows_attempt,
+            "removals_attempt": removals_attempt,
             "schema_json": schema.json(),
         }
         # The commit file is written last: a version exists once it lands.
@@ -194,8 +196,8 @@ class VersionedTable:
 
     def _copies(self, versions: list[int], schema: T.StructType) -> DataFrame:
         """Row copies written by the given committed versions, with their keys."""
-        wrote = {int(c["version"]) for c in self.commits() if c["wrote_rows"]}
-        paths = [f"{self.rows_dir}/_version={w}" for w in versions if w in wrote]
+        attempts = {int(c["version"]): c["rows_attempt"] for c in self.commits() if c["rows_attempt"]}
+        paths = [self._rows_path(w, attempts[w]) for w in versions if w in attempts]
         out_schema = self._row_schema(schema).add("_version", T.LongType(), False)
         if not paths:
             return self.spark.createDataFrame([], out_schema)
@@ -209,17 +211,23 @@ class VersionedTable:
 
     def _removed(self, versions: list[int]) -> DataFrame | None:
         """Keys removed by the given committed versions, with ``_removed_in``."""
-        removed = {int(c["version"]) for c in self.commits() if c["removed_rows"]}
-        paths = [f"{self.removals_dir}/_removed_in={r}" for r in versions if r in removed]
+        attempts = {int(c["version"]): c["removals_attempt"] for c in self.commits() if c["removals_attempt"]}
+        paths = [self._removals_path(r, attempts[r]) for r in versions if r in attempts]
         if not paths:
             return None
         return (
             self.spark.read.schema(KEY_SCHEMA)
             .option("basePath", self.removals_dir)
             .parquet(*paths)
-            .withColumn("_removed_in", F.col("_removed_in").cast("long"))
+            .select("_version", "_row_id", F.col("_removed_in").cast("long").alias("_removed_in"))
         )
 
+    def _rows_path(self, version: int, attempt: str) -> str:
+        return f"{self.rows_dir}/_version={version}/_attempt={attempt}"
+
+    def _removals_path(self, version: int, attempt: str) -> str:
+        return f"{self.removals_dir}/_removed_in={version}/_attempt={attempt}"
+
     def _snapshot_with_keys(self, version: int) -> DataFrame:
         self._check_readable(version)
         schema = T.StructType.fromJson(json.loads(self._commit_row(version)["schema_json"]))
@@ -278,19 +286,21 @@ class VersionedTable:
 
     # -- writes ---------------------------------------------------------------------
 
-    def _write_copies(self, frame: DataFrame, version: int) -> None:
-        # Overwrite clears files left by an earlier, uncommitted attempt.
+    def _write_copies(self, frame: DataFrame, version: int) -> str:
+        """Write row copies for ``version`` into a new attempt folder; returns its id."""
+        attempt = _attempt_id()
         out = frame.withColumn("_row_id", F.monotonically_increasing_id())
         if self.cluster_by:
             # Clustered row groups let later updates and deletes by these
             # columns skip most of the files through Parquet statistics.
             out = out.sortWithinPartitions(*self.cluster_by)
-        out.write.mode("overwrite").parquet(f"{self.rows_dir}/_version={version}")
+        out.write.mode("errorifexists").parquet(self._rows_path(version, attempt))
+        return attempt
 
-    def _write_removals(self, keys: DataFrame, version: int) -> None:
-        keys.select("_version", "_row_id").write.mode("overwrite").parquet(
-            f"{self.removals_dir}/_removed_in={version}"
-        )
+    def _write_removals(self, keys: DataFrame, version: int) -> str:
+        attempt = _attempt_id()
+        keys.select("_version", "_row_id").write.mode("errorifexists").parquet(self._removals_path(version, attempt))
+        return attempt
 
     def overwrite(
         self,
@@ -302,8 +312,8 @@ class VersionedTable:
         schema = self.schema() or self.declared_schema or frame.schema
         data = conform(frame, schema)
         version = self._next_version()
-        self._write_copies(data, version)
-        return self._commit("WRITE", committed_at, change_id, version, True, False, schema)
+        rows = self._write_copies(data, version)
+        return self._commit("WRITE", committed_at, change_id, version, rows, None, schema)
 
     def append(
         self,
@@ -318,8 +328,8 @@ class VersionedTable:
             return self.overwrite(frame, committed_at, change_id)
         data = conform(frame, schema)
         version = self._next_version()
-        self._write_copies(data, version)
-        return self._commit("WRITE", committed_at, change_id, self._base(version - 1), True, False, schema)
+        rows = self._write_copies(data, version)
+        return self._commit("WRITE", committed_at, change_id, self._base(version - 1), rows, None, schema)
 
     def update(
         self,
@@ -342,7 +352,7 @@ class VersionedTable:
         images = matched.withColumns({k: v.cast(schema[k].dataType) for k, v in assignments.items()})
         # One scan of the current content: the new images carry the keys of the
         # copies they replace, and the removals are read back from them.
-        self._write_copies(
+        rows = self._write_copies(
             images.select(
                 *[f.name for f in schema.fields],
                 F.col("_version").alias("_src_version"),
@@ -350,11 +360,11 @@ class VersionedTable:
             ),
             version,
         )
-        replaced = self.spark.read.parquet(f"{self.rows_dir}/_version={version}").select(
+        replaced = self.spark.read.parquet(self._rows_path(version, rows)).select(
             F.col("_src_version").alias("_version"), F.col("_src_row_id").alias("_row_id")
         )
-        self._write_removals(replaced, version)
-        return self._commit("UPDATE", committed_at, change_id, self._base(latest), True, True, schema)
+        removals = self._write_removals(replaced, version)
+        return self._commit("UPDATE", committed_at, change_id, self._base(latest), rows, removals, schema)
 
     def delete(
         self, condition: Column, committed_at: _dt.datetime | None = None, change_id: int | None = None
@@ -366,15 +376,15 @@ class VersionedTable:
             return self._empty_change("DELETE", committed_at, change_id, schema)
         version = latest + 1
         matched = self._snapshot_with_keys(latest).where(F.coalesce(condition, F.lit(False)))
-        self._write_removals(matched, version)
-        return self._commit("DELETE", committed_at, change_id, self._base(latest), False, True, schema)
+        removals = self._write_removals(matched, version)
+        return self._commit("DELETE", committed_at, change_id, self._base(latest), None, removals, schema)
 
     def _empty_change(
         self, operation: str, committed_at: _dt.datetime | None, change_id: int | None, schema: T.StructType
     ) -> int:
         """An update or delete on a table without versions: its content stays
         empty, and the change is still logged as version 0."""
-        return self._commit(operation, committed_at, change_id, 0, False, False, schema)
+        return self._commit(operation, committed_at, change_id, 0, None, None, schema)
 
     def restore(
         self, version: int, committed_at: _dt.datetime | None = None, change_id: int | None = None
@@ -386,8 +396,8 @@ class VersionedTable:
         content = self.read(version)
         schema = self._require_schema()
         new_version = self._next_version()
-        self._write_copies(conform(content, schema), new_version)
-        return self._commit("WRITE", committed_at, change_id, new_version, True, False, schema)
+        rows = self._write_copies(conform(content, schema), new_version)
+        return self._commit("WRITE", committed_at, change_id, new_version, rows, None, schema)
 
     def _require_schema(self) -> T.StructType:
         schema = self.schema() or self.declared_schema
@@ -515,23 +525,32 @@ class VersionedTable:
         return self.spark.createDataFrame(rows, "version bigint, readable boolean")
 
     def _erase_expired(self, written: list[int], horizon: int) -> None:
-        """Rewrite each affected ``rows`` partition without its expired copies.
+        """Rewrite the committed row files of each affected version without its
+        expired copies.
 
-        The kept copies are first staged under the table, then written over the
-        partition, so a partition is never read while it is being replaced.
+        The kept copies are first staged in a folder made for this purge, then
+        written over the committed attempt folder (so it is never read while
+        being replaced); the staging folder is removed afterwards.
         """
         schema = self._require_schema()
+        attempts = {int(c["version"]): c["rows_attempt"] for c in self.commits()}
         expired = self.lifetimes("_row_id").where(F.col("removed").isNotNull() & (F.col("removed") <= horizon))
-        stage_root = f"{self.path}/_staging/purge-{int(_dt.datetime.now().timestamp() * 1000)}"
+        stage_root = f"{self.path}/_staging/purge-{_attempt_id()}"
         for w in written:
             copies = self._copies([w], schema)
             dead = expired.where(F.col("written") == w).select(F.col("_row_id"))
             keep = copies.join(dead, "_row_id", "left_anti").select(*[f.name for f in schema.fields], "_row_id")
             staged = f"{stage_root}/_version={w}"
-            keep.write.mode("overwrite").parquet(staged)
+            keep.write.mode("errorifexists").parquet(staged)
             self.spark.read.schema(self._row_schema(schema)).parquet(staged).write.mode("overwrite").parquet(
-                f"{self.rows_dir}/_version={w}"
+                self._rows_path(w, attempts[w])
             )
+        remove_own_folder(self.spark, stage_root)
+
+
+def _attempt_id() -> str:
+    """A new attempt folder id; the letter prefix keeps it a string partition value."""
+    return "a" + uuid.uuid4().hex[:16]
 
 
 def to_micros(ts: _dt.datetime) -> int:

@@ -30,13 +30,17 @@ SUMMARY_SCHEMA = T.StructType(
 
 
 def run_batch_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Run every batch stage; returns each result as read back from ``out_dir``."""
+    """Run every batch stage; returns each result as read back from ``out_dir``.
+
+    ``out_dir`` should be a new folder per run (results are never written over
+    an earlier run's), e.g. one named after the run date.
+    """
     frame = readings(spark, tables_dir)
     results: dict[str, DataFrame] = {}
 
     def keep(name: str, result: DataFrame) -> None:
         path = f"{out_dir}/{name}"
-        result.write.mode("overwrite").parquet(path)
+        result.write.mode("errorifexists").parquet(path)
         results[name] = spark.read.parquet(path)
 
     results["validated_readings"] = ingest.ingest_csv(

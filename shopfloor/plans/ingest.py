@@ -22,14 +22,14 @@ def csv_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_csv(spark: SparkSession, lines: DataFrame, out_path: str) -> DataFrame:
     """Validate CSV lines and write the accepted rows as a typed Parquet table at
-    ``out_path``; returns the table as read back.
+    ``out_path`` (which must not exist yet); returns the table as read back.
 
     Rows are clustered by file before writing so that a later read of one
     file's rows skips the other row groups.
     """
     classified = csv_lines.classify_lines(lines)
     rows = csv_lines.validated_rows(classified).sortWithinPartitions("file_name", "line_no")
-    rows.write.mode("overwrite").parquet(out_path)
+    rows.write.mode("errorifexists").parquet(out_path)
     return spark.read.schema(rows.schema).parquet(out_path)
 
 

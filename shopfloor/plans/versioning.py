@@ -158,8 +158,9 @@ def build_table(
     spark: SparkSession, tables_dir: str, table_path: str | None = None, max_requests: int | None = None
 ) -> VersionedTable:
     """Apply the folder's change requests to the table at ``table_path`` (a new
-    folder under the shared root when not given)."""
-    run_dir = table_path.rstrip("/") + "-sources" if table_path else fresh_dir(spark, "versioned")
+    folder under the shared root when not given). The validated source rows are
+    staged in a new folder of this run."""
+    run_dir = fresh_dir(spark, "versioned")
     table_path = table_path or f"{run_dir}/table"
     changes = load_table(spark, tables_dir, "table_changes")
     named = [r[0] for r in changes.where(F.col("source_file").isNotNull()).select("source_file").distinct().collect()]

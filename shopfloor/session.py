@@ -70,7 +70,7 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file so that readers see all of it or nothing.
 
     The text goes to a hidden file next to the target first and is then renamed
-    into place; an existing target is replaced.
+    into place. An existing target is never replaced: that is an error.
     """
     jpath, fs = _fs(spark, path)
     jvm = spark.sparkContext._jvm
@@ -80,10 +80,8 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    if not fs.rename(tmp, jpath):
-        raise OSError(f"could not move {tmp} to {path}")
+    if fs.exists(jpath) or not fs.rename(tmp, jpath):
+        raise FileExistsError(f"{path} already exists; another writer may have committed it")
 
 
 def read_texts(spark: SparkSession, folder: str, suffix: str) -> list[str]:
@@ -104,3 +102,10 @@ def read_texts(spark: SparkSession, folder: str, suffix: str) -> list[str]:
         finally:
             stream.close()
     return out
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the calling job created in this run."""
+    jpath, fs = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)

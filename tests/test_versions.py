@@ -97,9 +97,9 @@ def test_uncommitted_files_are_ignored(spark, workdir):
     table.overwrite(spark.createDataFrame([reading(1, 1.0), reading(2, 2.5)], READING_SCHEMA))
     # Files of a version whose commit never landed (a crashed write).
     leftover = spark.createDataFrame([reading(9, 9.0)], READING_SCHEMA).withColumn("_row_id", F.lit(0).cast("long"))
-    leftover.write.parquet(f"{workdir}/t/rows/_version=1")
+    leftover.write.parquet(f"{workdir}/t/rows/_version=1/_attempt=acrashed")
     spark.createDataFrame([(0, 0)], "_version long, _row_id long").write.parquet(
-        f"{workdir}/t/removals/_removed_in=1")
+        f"{workdir}/t/removals/_removed_in=1/_attempt=acrashed")
     assert content(VersionedTable(spark, f"{workdir}/t")) == Counter([reading(1, 1.0), reading(2, 2.5)])
     table = VersionedTable(spark, f"{workdir}/t")
     table.append(spark.createDataFrame([reading(3, 1.0)], READING_SCHEMA))
@@ -158,9 +158,12 @@ def test_purge_erases_expired_rows(spark, workdir):
         table.read(0).collect()
     assert content(table, 1) == Counter([reading(1, 3.0), reading(2, 2.0)])
     assert content(table) == Counter([reading(1, 3.0), reading(2, 2.0), reading(3, 1.0)])
-    # The expired copy is physically gone from the files of version 0.
+    # The expired copy is physically gone from the files of version 0, and the
+    # purge left no staged copy behind.
     files = spark.read.parquet(f"{workdir}/t/rows/_version=0")
     assert files.where("machine_id = 1").count() == 0
+    assert not os.path.exists(f"{workdir}/t/_staging") or not any(
+        f.endswith(".parquet") for _, _, fs in os.walk(f"{workdir}/t/_staging") for f in fs)
 
 
 def test_build_from_change_requests(spark, sf001):
