@@ -67,6 +67,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "corrupt_stream_records": ingest.corrupt_stream_records,
     "late_stream_rows": sensor_feed.late_stream_rows,
     "withdrawn_stream_alerts": sensor_feed.withdrawn_stream_alerts,
+    "stream_alert_latency": sensor_feed.stream_alert_latency,
     "version_history": versioning.version_history,
     "version_profile": versioning.version_profile,
     "rejected_table_changes": versioning.rejected_table_changes,

@@ -68,16 +68,17 @@ def watermarked_alerts(
     return closed.where(F.col("avg_defect_rate") > threshold)
 
 
-def withdrawn_alerts(
+def alert_timeline(
     parsed: DataFrame, threshold: float = WINDOW_ALERT_THRESHOLD, duration: str = STREAM_WINDOW
 ) -> DataFrame:
-    """Alerts that an unwatermarked run showed after some file but not at the end.
-
-    Each (window, machine, shift) is followed through the files that contributed
-    lines to it, in arrival order: the running mean after each such file decides
-    whether the key was an alert at that point. ``first_alert_file`` is the first
-    file after which it was one; ``final_avg_defect_rate`` is its mean over all
-    lines.
+    """Per (window, machine, shift) that an unwatermarked run ever showed as an
+    alert: the first file after which it was one (``first_alert_file``, and
+    when that file arrived), and its final 9-decimal mean over all lines.
+
+    Each key is followed through the files that contributed lines to it, in
+    arrival order: the running mean after each such file decides whether the
+    key was an alert at that point. The lines are first summed per (key, file),
+    so a window partition holds at most one row per file.
     """
     timed = parsed.where(F.col("timestamp").isNotNull())
     key = ["window_start", "window_end", "machine_id", "shift"]
@@ -92,13 +93,50 @@ def withdrawn_alerts(
         .withColumn("_final", round9(F.try_divide(F.sum("_sum").over(whole), F.sum("_n").over(whole))))
         .withColumn("_alert", F.coalesce(F.col("_mean") > threshold, F.lit(False)))
     )
+    first = F.min_by(F.struct("file_name", "arrived_at"), F.when(F.col("_alert"), F.struct(*FILE_ORDER)))
     return (
         steps.groupBy(*key)
         .agg(
-            F.min_by("file_name", F.when(F.col("_alert"), F.struct(*FILE_ORDER))).alias("first_alert_file"),
+            first.alias("_first"),
             F.max(F.col("_alert").cast("int")).alias("_ever"),
             F.first("_final").alias("final_avg_defect_rate"),
         )
-        .where((F.col("_ever") == 1) & ~F.coalesce(F.col("final_avg_defect_rate") > threshold, F.lit(False)))
-        .drop("_ever")
+        .where(F.col("_ever") == 1)
+        .select(
+            *key,
+            F.col("_first.file_name").alias("first_alert_file"),
+            F.col("_first.arrived_at").alias("first_alert_arrived_at"),
+            "final_avg_defect_rate",
+        )
+    )
+
+
+def withdrawn_alerts(
+    parsed: DataFrame, threshold: float = WINDOW_ALERT_THRESHOLD, duration: str = STREAM_WINDOW
+) -> DataFrame:
+    """Alerts that an unwatermarked run showed after some file but not at the
+    end, because later lines lowered the window's mean."""
+    timeline = alert_timeline(parsed, threshold, duration)
+    return timeline.where(~F.coalesce(F.col("final_avg_defect_rate") > threshold, F.lit(False))).select(
+        "window_start", "window_end", "machine_id", "shift", "first_alert_file", "final_avg_defect_rate"
+    )
+
+
+def alert_latency(
+    parsed: DataFrame, threshold: float = WINDOW_ALERT_THRESHOLD, duration: str = STREAM_WINDOW
+) -> DataFrame:
+    """For every alert the run raised: how long after the window closed the
+    file that first raised it arrived (``latency_seconds``; negative when the
+    alert was raised before the window ended), and whether it still stands."""
+    timeline = alert_timeline(parsed, threshold, duration)
+    micros = F.unix_micros("first_alert_arrived_at") - F.unix_micros("window_end")
+    return timeline.select(
+        "window_start",
+        "window_end",
+        "machine_id",
+        "shift",
+        "first_alert_file",
+        "first_alert_arrived_at",
+        F.round(micros / 1_000_000, 6).alias("latency_seconds"),
+        F.coalesce(F.col("final_avg_defect_rate") > threshold, F.lit(False)).alias("still_alert"),
     )

@@ -76,3 +76,37 @@ def test_withdrawn_alerts_equal_replay(spark, data_root, scale):
     assert got == want
     if scale == "sf0.1":
         assert want, "the larger feed has alerts that late readings withdrew"
+
+
+def test_alert_latency_equals_replay(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from shopfloor.operators import windows
+
+    folder = os.path.join(data_root, "sf0.01")
+    feed = _feed(spark, folder)
+    arrived = {f: a for f, _, a, *_ in feed}
+    by_file = {}
+    for line in feed:
+        by_file.setdefault(line[0], []).append(line)
+    sums, first = {}, {}
+    for a, f in sorted({(a, f) for f, _, a, *_ in feed}):
+        for g, n, _, m, d, ts, s in by_file[f]:
+            if ts is None:
+                continue
+            key = (_epoch(ts) // 30 * 30, m, s)
+            total, count = sums.get(key, (0.0, 0))
+            sums[key] = (total + (d or 0.0), count + (d is not None))
+        for key, (total, count) in sums.items():
+            if count and round(total / count, 9) > 1.8 and key not in first:
+                first[key] = f
+    want = {k: round(_epoch(arrived[f]) + arrived[f].microsecond / 1e6 - (k[0] + 30), 6) for k, f in first.items()}
+    out = sensor_feed.stream_alert_latency(spark, folder)
+    got = {(_epoch(r["window_start"]), r["machine_id"], r["shift"]): r["latency_seconds"] for r in out.collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in got)
+    standing = out.where("still_alert").select("window_start", "machine_id", "shift")
+    final = windows.window_alerts(windows.window_metrics(sensor_feed.parsed_feed(spark, folder)))
+    assert standing.exceptAll(final.select(*standing.columns)).count() == 0
+    assert final.select(*standing.columns).exceptAll(standing).count() == 0
+    assert out.where(F.col("latency_seconds").isNull()).count() == 0
