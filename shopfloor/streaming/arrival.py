@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.numeric import round9
 from shopfloor.functions.scan import running_max_before
 from shopfloor.operators.windows import STREAM_WINDOW, WINDOW_ALERT_THRESHOLD, window_metrics
+from shopfloor.session import ensure_checkpoint_dir
 
 FILE_ORDER = ["arrived_at", "file_name"]
 
@@ -28,7 +29,10 @@ FILE_ORDER = ["arrived_at", "file_name"]
 def batch_watermarks(parsed: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Per file: the watermark in force while it is processed, i.e. the greatest
     event time of all earlier files minus ``delay`` (null for the first file)."""
-    per_file = parsed.groupBy("file_name", "arrived_at").agg(F.max("timestamp").alias("_latest"))
+    # One row per file. The running maximum reads it twice, so it is written
+    # once to the checkpoint folder instead of parsing the feed twice.
+    ensure_checkpoint_dir(parsed.sparkSession)
+    per_file = parsed.groupBy("file_name", "arrived_at").agg(F.max("timestamp").alias("_latest")).checkpoint()
     seen = running_max_before(per_file, FILE_ORDER, "_latest", "_seen")
     return seen.select(
         "file_name", (F.col("_seen") - F.expr(f"INTERVAL {delay}")).alias("watermark")
