@@ -1,16 +1,19 @@
 """What the alert stream does, file by file, computed in batch from the lines.
 
 The alert stream processes one landed file per micro-batch in arrival order
-(``arrived_at``, then ``file_name``). Two questions about that run can be
+(``arrived_at``, then ``file_name``). Questions about such a run can be
 answered from the stored lines alone, without replaying the stream:
 
-* which lines a watermarked run drops as too late (``late_lines``), and
+* which lines a watermarked run drops as too late (``late_lines``), and which
+  alerts it has emitted after the last file (``watermarked_alerts``);
 * which alerts an unwatermarked run raised and later withdrew because late
-  readings lowered a window's average (``withdrawn_alerts``).
+  readings lowered a window's average (``withdrawn_alerts``), and how long
+  after its window closed each alert was first raised (``alert_latency``).
 
-Both are ordinary Spark jobs: per-file aggregates, a running maximum over the
-file order (``functions.scan``) and windows partitioned by the alert key, so no
-step gathers all files or all lines into one task.
+All are ordinary Spark jobs: per-file aggregates, a running maximum over the
+file order (``functions.scan``; its small per-file input is checkpointed) and
+windows partitioned by the alert key over per-file sums, so no step gathers
+all files or all lines into one task.
 """
 
 from __future__ import annotations
