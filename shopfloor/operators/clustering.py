@@ -111,7 +111,9 @@ def fit_clusters(
     # partitions by the number of machines rather than by the shuffle width.
     cores = features.sparkSession.sparkContext.defaultParallelism
     parts = min(cores, max(1, -(-n_points // POINTS_PER_PARTITION)))
-    scaled = scaled.repartition(parts).persist()
+    # Ordered by machine so that the seeded initialisation sees the same points
+    # in the same order whatever the upstream partitioning was.
+    scaled = scaled.repartitionByRange(parts, "machine_id").sortWithinPartitions("machine_id").persist()
     try:
         seeds = [seed + i for i in range(max(1, restarts))]
 
