@@ -29,8 +29,9 @@ from shopfloor.functions import mean9, round9, stddev9
 # Feature order used by the assembler, the scaler and the cluster centres.
 FEATURE_COLUMNS = ["avg_temperature", "avg_pressure", "avg_vibration", "avg_defect_rate", "temp_variance"]
 
-# Threads that submit k-means restarts concurrently.
-FIT_THREADS = 4
+# Threads that submit k-means restarts concurrently (the default ten restarts
+# all run at once; each is a sequence of small jobs on the cached points).
+FIT_THREADS = 10
 
 # Machines per partition of the cached clustering points.
 POINTS_PER_PARTITION = 100_000
