@@ -119,3 +119,18 @@ def test_single_machine_is_one_cluster(spark):
     assert [r["machine_count"] for r in clustering.cluster_model_table(model, features).collect()] == [1]
     assert clustering.risk_levels(clustering.assign_clusters(model, features)).first()["risk_level"] == "Medium"
     assert tuple(clustering.clustering_cost(model, features).first()) == (0.0, 1)
+
+
+def test_sample_fleet_finds_best_clusters(spark):
+    from tests.test_reports import SAMPLE, SHIFTS, _ts
+    from shopfloor.schema import READING_SCHEMA
+
+    data = [(m, v["t"][i], v["p"][i], v["v"][i], v["w"][i], v["r"][i], v["d"][i], _ts(h), s)
+            for m, v in SAMPLE.items() for i, (s, h) in enumerate(SHIFTS)]
+    features = clustering.machine_features(spark.createDataFrame(data, READING_SCHEMA))
+    model = clustering.fit_clusters(features)
+    groups = {}
+    for r in clustering.predict_clusters(model, features).collect():
+        groups.setdefault(r["prediction"], set()).add(r["machine_id"])
+    assert sorted(map(sorted, groups.values())) == [[101, 102], [103], [104]]
+    assert clustering.clustering_cost(model, features).first()["cost"] == pytest.approx(1.7533, abs=1e-4)
