@@ -134,3 +134,5 @@ def test_sample_fleet_finds_best_clusters(spark):
         groups.setdefault(r["prediction"], set()).add(r["machine_id"])
     assert sorted(map(sorted, groups.values())) == [[101, 102], [103], [104]]
     assert clustering.clustering_cost(model, features).first()["cost"] == pytest.approx(1.7533, abs=1e-4)
+    z = clustering.scale_features(model, features).where("machine_id = 101").first()
+    assert list(z[1:]) == pytest.approx([0.2346, 0.1187, 0.2926, 0.9987, 1.0759], abs=1e-4)
