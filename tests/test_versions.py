@@ -246,3 +246,26 @@ def test_delete_everything_then_append(spark, workdir):
     assert profile == {0: (3, 2), 1: (0, 0), 2: (1, 1)}
     assert Counter(tuple(r) for r in table.diff(1, 0).collect()) == Counter(
         [reading(1, 1.0), reading(1, 1.0), reading(None, None)])
+
+
+def test_sample_version_scenario(spark, workdir):
+    from tests.test_reports import SAMPLE, SHIFTS, _ts
+
+    sample = [(m, v["t"][i], v["p"][i], v["v"][i], v["w"][i], v["r"][i], v["d"][i], _ts(h), s)
+              for m, v in SAMPLE.items() for i, (s, h) in enumerate(SHIFTS)]
+    table = VersionedTable(spark, f"{workdir}/t")
+    table.overwrite(spark.createDataFrame(sample, READING_SCHEMA))
+    # Two made-up next-day readings of a new machine.
+    extra = [(105, 73.0, 14.2, 0.31, 46.0, 98.0, 1.9, _ts(8, day=22), "Morning"),
+             (105, 73.5, 14.3, 0.32, 46.5, 97.8, 2.1, _ts(12, day=22), "Afternoon")]
+    table.append(spark.createDataFrame(extra, READING_SCHEMA))
+    table.update(F.col("machine_id") == 101, {"defect_rate": F.lit(2.0)})
+    table.delete(F.col("machine_id") == 105)
+    wrong = spark.createDataFrame([(1, "x", 2, 3, 4, 5, 6, "a", "b")], [f"wrong_{i}" for i in range(9)])
+    with pytest.raises(SchemaMismatch):
+        table.append(wrong)
+    assert [table.read(v).count() for v in range(4)] == [12, 14, 14, 12]
+    assert [table.diff(v - 1, v).count() for v in (1, 2, 3)] == [2, 3, 0]
+    assert table.diff(3, 2).count() == 2
+    assert {r[0] for r in table.read(0).select("machine_id").distinct().collect()} == {101, 102, 103, 104}
+    assert sorted(r["operation"] for r in table.history().collect()) == ["DELETE", "UPDATE", "WRITE", "WRITE"]
