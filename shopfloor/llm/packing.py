@@ -11,11 +11,12 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopfloor.llm.common import slices, split_words, written
+from shopfloor.llm.common import LOWER, slices, split_words, written
 from shopfloor.session import load_table
 
 #: Pieces that are packed together: enough for windows to fill up, few for a task.
@@ -27,8 +28,9 @@ _PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
 class WordTokenizer:
     """Token ids of whole texts, for tokenizers that never join words over white space.
 
-    Each word is encoded once and remembered, which gives the same ids as encoding
-    the texts and takes a fraction of the time. Most rare words never come back,
+    The tokenizer must also ignore the case of A-Z. Each word is encoded once and
+    remembered, which gives the same ids as encoding the texts and takes a fraction
+    of the time. Most rare words never come back,
     so all are forgotten whenever ``most`` have gathered.
     """
 
@@ -75,15 +77,18 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""
-        codes, offsets, words = split_words(texts)
+        # The tokenizer lower-cases all but its special tokens; done first, fewer words differ.
+        special = pc.any(pc.match_substring(texts, "<|")).as_py()
+        codes, offsets, words = split_words(texts, None if special else LOWER)
         words = words.to_pylist()
         if len(self._number) > self._most:
             self._forget()
         if new := [w for w in words if w not in self._number]:
             self._learn(new)
-        numbers = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))[codes]
+        numbers = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
         starts = self._starts[numbers]
-        lengths = self._starts[numbers + 1] - starts
+        lengths = (self._starts[numbers + 1] - starts)[codes]
+        starts = starts[codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         taken = np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])
         return self._ids[taken], ends[offsets]
