@@ -18,11 +18,13 @@ from shopfloor.session import load_table
 #: Words, most frequent first, whose counts every task holds; the others' are joined.
 FREQUENT = 1 << 18
 #: Classes that the neural model tells apart: the most frequent words, and one for the rest.
-CLASSES = 512
+CLASSES = 256
 SIZE = 16
 CONTEXT = 4
-NOISE = 64
+NOISE = 16
 BATCH = 4096
+#: Contexts scored at once: their scores for all classes stay in a core's cache.
+SCORED = 512
 #: Partial models are added up in this many places before they reach the driver.
 SUMS = 32
 
@@ -124,7 +126,7 @@ class Model:
         left, right, weights, bias = self.parts
         noise = random.choice(CLASSES, NOISE, p=self.noise)
         vectors = left[before]
-        hidden = (vectors * weights).sum(axis=1)
+        hidden = np.einsum("bcs,cs->bs", vectors, weights)
         log_noise = np.log(NOISE * self.noise).astype(np.float32)
         true = (hidden * right[classes]).sum(axis=1) + bias[classes, 0] - log_noise[classes]
         false = hidden @ right[noise].T + bias[noise, 0] - log_noise[noise]
@@ -140,7 +142,7 @@ class Model:
         gradients = [
             gathered(before, pulled, CLASSES + 1),
             gathered(np.append(classes, noise), np.concatenate([up[:, None] * hidden, down.T @ hidden]), CLASSES),
-            (slope[:, None, :] * vectors).sum(axis=0),
+            np.einsum("bs,bcs->cs", slope, vectors),
             gathered(np.append(classes, noise), np.append(up, down.sum(axis=0))[:, None], CLASSES),
         ]
         for part, gradient, squares in zip(self.parts, gradients, past):
@@ -152,9 +154,16 @@ class Model:
         """Natural log-probability of each class after its context, normalised over all classes."""
         left, right, weights, bias = self.parts
         found = np.empty(len(classes))
-        for at in range(0, len(classes), BATCH):
-            part = slice(at, at + BATCH)
-            scores = (left[before[part]] * weights).sum(axis=1) @ right.T + bias[:, 0]
+        # One vector per class and place, weighted beforehand.
+        placed = left[:, None, :] * weights
+        hidden = placed[before[:, 0], 0]
+        for place in range(1, CONTEXT):
+            hidden += placed[before[:, place], place]
+        columns, bias = np.ascontiguousarray(right.T), bias[:, 0]
+        for at in range(0, len(classes), SCORED):
+            part = slice(at, at + SCORED)
+            scores = hidden[part] @ columns
+            scores += bias
             wanted = scores[np.arange(len(scores)), classes[part]]
             top = scores.max(axis=1)
             scores -= top[:, None]
