@@ -171,6 +171,23 @@ class Model:
         return found
 
 
+def _most_frequent(counts: DataFrame) -> list[tuple[int, int]]:
+    """Up to ``FREQUENT`` tokens with their counts, most frequent first.
+
+    They are the tokens above a count that a histogram of fixed size gives, so that
+    no more than these ever reach the driver.
+    """
+    binned = counts.withColumn("bin", F.floor(F.log2("n") * 16))
+    held, lowest = 0, None
+    for row in sorted(binned.groupBy("bin").agg(F.count("*").alias("tokens")).collect(), reverse=True):
+        held += row["tokens"]
+        if held > FREQUENT:
+            break
+        lowest = row["bin"]
+    rows = binned.where(F.col("bin") >= lowest).collect() if lowest is not None else []
+    return sorted(((row["token"], row["n"]) for row in rows), key=lambda pair: (-pair[1], pair[0]))
+
+
 def train(docs: DataFrame, counts: DataFrame, text: str = "text") -> Model:
     """Fit the model to all texts of ``docs``, whose ``token_counts`` are ``counts``.
 
@@ -178,7 +195,7 @@ def train(docs: DataFrame, counts: DataFrame, text: str = "text") -> Model:
     averaged by the tokens that they saw.
     """
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = Model.start([tuple(row) for row in counts.orderBy(F.desc("n"), "token").limit(FREQUENT).collect()], *total)
+    model = Model.start(_most_frequent(counts), *total)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

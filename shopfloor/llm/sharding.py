@@ -37,25 +37,25 @@ def _range_of(key: Column, bounds: list[dict], kind: str) -> Column:
 
 def _sample(records: DataFrame, wanted: int, total: int) -> list[dict]:
     """About ``wanted`` keys, drawn with chances in proportion to size, in order."""
-    drawn = records.where(F.rand(7) * total < F.col("size") * wanted).select("key").distinct().orderBy("key")
-    return [row["key"].asDict() for row in drawn.toLocalIterator()]
+    drawn = records.where(F.rand(7) * total < F.col("_size") * wanted).select("_key").distinct().orderBy("_key")
+    return [row["_key"].asDict() for row in drawn.toLocalIterator()]
 
 
 def _splitters(records: DataFrame, n_ranges: int) -> list[dict]:
     """Bounds of about ``n_ranges`` key ranges with like sizes, none of them overfull."""
-    kind = records.schema["key"].dataType.simpleString()
+    kind = records.schema["_key"].dataType.simpleString()
     order = lambda key: tuple((v is not None, v) for v in key.values())  # as Spark sorts: nulls first
-    total = records.agg(F.sum("size")).first()[0] or 0
+    total = records.agg(F.sum("_size")).first()[0] or 0
     keys = _sample(records, n_ranges * KEYS_PER_RANGE, total)
     bounds = [keys[i] for i in range(KEYS_PER_RANGE, len(keys), KEYS_PER_RANGE)]
     while True:
-        placed = records.withColumn("range", _range_of(F.col("key"), bounds, kind))
-        full = placed.groupBy("range").agg(
-            F.count("*").alias("n"), F.sum("size").alias("bytes"), F.min("key").alias("low"), F.max("key").alias("high")
+        placed = records.withColumn("_range", _range_of(F.col("_key"), bounds, kind))
+        full = placed.groupBy("_range").agg(
+            F.count("*").alias("n"), F.sum("_size").alias("bytes"), F.min("_key").alias("low"), F.max("_key").alias("high")
         ).where((F.col("n") > 2 * RANGE_ROWS) & (F.col("low") < F.col("high"))).collect()
         more = []
         for part in full:
-            inside = placed.where(F.col("range") == part["range"])
+            inside = placed.where(F.col("_range") == part["_range"])
             pieces = math.ceil(part["n"] / RANGE_ROWS)
             drawn = _sample(inside, pieces * KEYS_PER_RANGE, part["bytes"])
             more += [drawn[i] for i in range(KEYS_PER_RANGE, len(drawn), KEYS_PER_RANGE)] or [part["high"].asDict()]
@@ -75,32 +75,34 @@ def assign_shards(records: DataFrame, n_shards: int, keys: list[str], size: str
     runs on into the next. The sort is spread over ranges of sampled keys; only
     the totals of the ranges are added up in one place.
     """
-    held = written(records.withColumn("key", F.struct(*keys)).withColumn("size", F.col(size).cast("long")), "records")
+    rest = [c for c in records.columns if c not in ("shard", "slot")]
+    held = written(
+        records.select(*rest, F.struct(*keys).alias("_key"), F.col(size).cast("long").alias("_size")), "records"
+    )
     rows = held.count()
     bounds = _splitters(held, max(4 * n_shards, math.ceil(rows / RANGE_ROWS)))
-    kind = held.schema["key"].dataType.simpleString()
-    placed = held.withColumn("range", _range_of(F.col("key"), bounds, kind))
-    sums = placed.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    kind = held.schema["_key"].dataType.simpleString()
+    placed = held.withColumn("_range", _range_of(F.col("_key"), bounds, kind))
+    sums = placed.groupBy("_range").agg(F.sum("_size").alias("bytes"), F.count("*").alias("n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(
-        "range",
-        F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
+        "_range",
+        F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("_bytes_before"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_rows_before"),
     )
-    inside = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
-    total = held.agg(F.sum("size")).first()[0] or 1
-    middle = F.col("bytes_before") + F.col("bytes_here") - F.col("size") / 2
+    inside = Window.partitionBy("_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+    total = held.agg(F.sum("_size")).first()[0] or 1
+    middle = F.col("_bytes_before") + F.col("_bytes_here") - F.col("_size") / 2
     cut = written(
-        placed.withColumn("bytes_here", F.sum("size").over(inside))
-        .withColumn("row_here", F.count("*").over(inside))
-        .join(starts, "range")
+        placed.withColumn("_bytes_here", F.sum("_size").over(inside))
+        .withColumn("_row_here", F.count("*").over(inside))
+        .join(starts, "_range")
         .withColumn("shard", F.least(F.floor(middle * n_shards / total), F.lit(n_shards - 1)).cast("int"))
-        .withColumn("row", F.col("rows_before") + F.col("row_here"))
-        .select(*records.columns, "shard", "row"),
+        .select(*rest, "shard", (F.col("_rows_before") + F.col("_row_here")).alias("_place")),
         "shards",
     )
-    first = cut.groupBy("shard").agg(F.min("row").alias("first"))
-    return cut.join(first, "shard").select(*records.columns, "shard", (F.col("row") - F.col("first")).alias("slot"))
+    first = cut.groupBy("shard").agg(F.min("_place").alias("_first"))
+    return cut.join(first, "shard").select(*rest, "shard", (F.col("_place") - F.col("_first")).alias("slot"))
 
 
 def shard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
