@@ -28,10 +28,10 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``SLICE_BYTES``."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts hold about ``size`` bytes."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    group = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    group = np.cumsum(sizes, dtype=np.int64) // size
     edges = np.flatnonzero(np.diff(group)) + 1
     for start, end in zip([0, *edges], [*edges, len(sizes)]):
         if end > start:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from shopfloor.llm.common import slices
 from shopfloor.session import load_table
 
+#: Bytes of text that a task holds with all its suffixes, about 100 bytes for each.
+BLOCK_BYTES = 1_000_000
 #: Bytes of text whose suffixes share a bucket, on average.
 BUCKET_BYTES = 16_000_000
 #: Suffixes drawn for the splitters: from so many documents, so many each.
@@ -103,10 +105,10 @@ def _flags(parts: np.ndarray, found: list[dict] | None) -> np.ndarray:
 
 
 def _blocks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Documents packed into blocks of about four megabytes; the same on every read."""
+    """Documents packed into blocks of about ``BLOCK_BYTES``; the same on every read."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "_text")):
+        for batch in (part for whole in batches for part in slices(whole, "_text", BLOCK_BYTES)):
             texts = [t or b"" for t in batch.column("_text").to_pylist()]
             lists = [batch.column("_id"), pa.array(np.cumsum([len(t) for t in texts]), pa.int64())]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
