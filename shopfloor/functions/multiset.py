@@ -3,14 +3,14 @@
 A multiset difference counts each distinct row on both sides (a hash aggregate
 with map-side combining, so a hot row is pre-aggregated before the shuffle) and
 then emits the surplus copies. Emitting ``n`` copies of one row from one task
-would put a hot row's whole weight on a single task, so rows with a large count
+would put a hot row's whole weight on a single task, so all rows
 are first cut into chunks of at most ``chunk`` copies, the chunks are spread
 over the cluster, and only then expanded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = 10_000
@@ -22,21 +22,13 @@ def replicate(frame: DataFrame, count: str, chunk: int = CHUNK) -> DataFrame:
     The ``count`` column is dropped from the result.
     """
     n = F.col(count).cast("long")
-    positive = frame.where(n > 0)
-    small = positive.where(n <= chunk)
-    large = positive.where(n > chunk)
     cols = [c for c in frame.columns if c != count]
-
-    def expand(rows: DataFrame, size: Column) -> DataFrame:
-        return rows.select(*cols, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_copy")).drop("_copy")
-
-    # Large counts: one row per chunk, chunks spread round-robin, then expanded.
-    chunks = large.select(
+    chunks = frame.where(n > 0).select(
         *cols, n.alias("_n"), F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / chunk).cast("long") - 1)).alias("_c")
     )
-    sized = chunks.withColumn("_size", F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_c") * chunk))
+    sized = chunks.withColumn("_size", F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_c") * chunk).cast("int"))
     spread = sized.repartition(sized.sparkSession.sparkContext.defaultParallelism)
-    return expand(small, n).unionByName(expand(spread, F.col("_size")))
+    return spread.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_size"))).alias("_copy")).drop("_copy")
 
 
 def difference(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:

@@ -23,9 +23,8 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
-# Splits on commas that are followed by an even number of double quotes, i.e.
-# commas outside a quoted field.
-QUOTED_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma that splits while a line is taken apart at its quotes.
+_CUT = "\x00,\x00"
 
 
 def _col(c: str | Column) -> Column:
@@ -66,17 +65,28 @@ def strip_cr(line: str | Column) -> Column:
 def split_csv(line: str | Column) -> Column:
     """Split a CSV line into raw fields; commas inside double quotes do not split.
 
-    The quote-aware pattern is only used on lines that contain a quote.
+    A quote without a partner encloses nothing. Lines with a quote are split at
+    the quotes first: every second piece is inside, but for one that is never closed.
     """
     col = _col(line)
-    return F.when(col.contains('"'), F.split(col, QUOTED_CSV_SPLIT, -1)).otherwise(
-        F.split(col, ",", -1)
-    )
+
+    def cut(pieces: Column) -> Column:
+        marked = F.transform(
+            pieces,
+            lambda piece, i: F.when(
+                (i % 2 == 0) | (i == F.size(pieces) - 1), F.replace(piece, F.lit(","), F.lit(_CUT))
+            ).otherwise(piece),
+        )
+        return F.split(F.array_join(marked, '"'), _CUT, -1)
+
+    # The array of one binds the pieces, so that they are made once per line.
+    quoted = F.get(F.transform(F.array(F.split(col, '"', -1)), cut), F.lit(0))
+    return F.when(col.contains('"'), quoted).otherwise(F.split(col, ",", -1))
 
 
 def unquote(field: str | Column) -> Column:
     """Remove one pair of surrounding double quotes."""
-    return F.regexp_replace(_col(field), r'^"(.*)"$', "$1")
+    return F.regexp_replace(_col(field), r'(?s)^"(.*)"\z', "$1")
 
 
 def field_at(fields: str | Column, position: str | Column | int) -> Column:

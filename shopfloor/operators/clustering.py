@@ -110,8 +110,8 @@ def fit_clusters(
     scaled = prep.transform(points).select("machine_id", "scaled_features")
     # Each k-means iteration is one small job over the points; size their
     # partitions by the number of machines rather than by the shuffle width.
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    parts = min(cores, max(1, -(-n_points // POINTS_PER_PARTITION)))
+    # The seeded start depends on them, so the size of the cluster must not.
+    parts = max(1, -(-n_points // POINTS_PER_PARTITION))
     # Ordered by machine so that the seeded initialisation sees the same points
     # in the same order whatever the upstream partitioning was.
     scaled = scaled.repartitionByRange(parts, "machine_id").sortWithinPartitions("machine_id").persist()

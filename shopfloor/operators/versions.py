@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions import multiset
-from shopfloor.session import read_texts, remove_own_folder, write_text_atomically
+from shopfloor.session import read_texts, write_text_atomically
 
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 _MICRO = _dt.timedelta(microseconds=1)
@@ -131,7 +131,7 @@ class VersionedTable:
         if self._log is None:
             entries = [json.loads(t) for t in read_texts(self.spark, self.commits_dir, ".json")]
             for e in entries:
-                e["timestamp"] = from_micros(e.pop("commit_micros"))
+                e["timestamp"] = from_micros(e["commit_micros"])
             self._log = sorted(entries, key=lambda e: e["version"])
         return self._log
 
@@ -170,7 +170,7 @@ class VersionedTable:
         }
         # The commit file is written last: a version exists once it lands.
         write_text_atomically(self.spark, f"{self.commits_dir}/{version:020d}.json", json.dumps(entry))
-        entry = dict(entry, timestamp=from_micros(entry.pop("commit_micros")))
+        entry = dict(entry, timestamp=from_micros(micros))
         # As the only writer, extend the cached log instead of listing it again.
         if self._log is not None:
             self._log = [*self._log, entry]
@@ -196,7 +196,7 @@ class VersionedTable:
 
     def _copies(self, versions: list[int], schema: T.StructType) -> DataFrame:
         """Row copies written by the given committed versions, with their keys."""
-        attempts = {int(c["version"]): c["rows_attempt"] for c in self.commits() if c["rows_attempt"]}
+        attempts = self._rows_attempts()
         paths = [self._rows_path(w, attempts[w]) for w in versions if w in attempts]
         out_schema = self._row_schema(schema).add("_version", T.LongType(), False)
         if not paths:
@@ -242,7 +242,7 @@ class VersionedTable:
 
     def version_at(self, timestamp: _dt.datetime) -> int:
         """The last version committed at or before ``timestamp``."""
-        found = [int(c["version"]) for c in self.commits() if c["timestamp"] <= _as_local(timestamp)]
+        found = [int(c["version"]) for c in self.commits() if c["commit_micros"] <= to_micros(timestamp)]
         if not found:
             raise VersionNotFound(f"no version was committed at or before {timestamp}")
         return max(found)
@@ -477,10 +477,20 @@ class VersionedTable:
 
     # -- retention ----------------------------------------------------------------
 
+    def _purges(self) -> list[dict]:
+        """Records of earlier purges, oldest first."""
+        return [json.loads(t) for t in read_texts(self.spark, self.purges_dir, ".json")]
+
     def unreadable_versions(self) -> set[int]:
         """Versions erased by an earlier purge."""
-        marks = [json.loads(t) for t in read_texts(self.spark, self.purges_dir, ".json")]
-        return {int(v) for m in marks for v in m["unreadable_versions"]}
+        return {int(v) for m in self._purges() for v in m["unreadable_versions"]}
+
+    def _rows_attempts(self) -> dict[int, str]:
+        """The folder that holds each version's row copies: as committed, or as the last purge left it."""
+        attempts = {int(c["version"]): c["rows_attempt"] for c in self.commits() if c["rows_attempt"]}
+        for mark in self._purges():
+            attempts |= {int(v): kept for v, kept in mark.get("kept_attempts", {}).items()}
+        return attempts
 
     def _check_readable(self, version: int) -> None:
         if version in self.unreadable_versions():
@@ -498,9 +508,9 @@ class VersionedTable:
         if not log:
             return self.spark.createDataFrame([], "version bigint, readable boolean")
         latest = int(log[-1]["version"])
-        now = _as_local(now) if now is not None else log[-1]["timestamp"]
-        cutoff = now - _dt.timedelta(hours=retention_hours)
-        expired_by = [int(c["version"]) for c in log if c["timestamp"] < cutoff]
+        end = to_micros(now) if now is not None else log[-1]["commit_micros"]
+        cutoff = end - round(retention_hours * 3_600_000_000)
+        expired_by = [int(c["version"]) for c in log if c["commit_micros"] < cutoff]
         horizon = max(expired_by) if expired_by else -1
 
         spans = (
@@ -517,35 +527,43 @@ class VersionedTable:
 
         affected = sorted({int(s["written"]) for s in spans})
         if affected:
-            self._erase_expired(affected, horizon)
+            replaced = self._rows_attempts()
+            kept = self._keep_unexpired(affected, horizon)
             purge_id = to_micros(_dt.datetime.now(_dt.timezone.utc))
-            record = {"purged_at_micros": purge_id, "unreadable_versions": sorted(unreadable)}
+            record = {
+                "purged_at_micros": purge_id,
+                "unreadable_versions": sorted(unreadable),
+                "kept_attempts": kept,
+                "erased_attempts": [[w, replaced[w]] for w in affected],
+            }
+            # Until this record lands, all versions read as before; from then on
+            # none reads a folder that is erased below.
             write_text_atomically(self.spark, f"{self.purges_dir}/{purge_id:020d}.json", json.dumps(record))
+        self._erase_replaced()
         rows = [(int(c["version"]), int(c["version"]) not in unreadable) for c in log]
         return self.spark.createDataFrame(rows, "version bigint, readable boolean")
 
-    def _erase_expired(self, written: list[int], horizon: int) -> None:
-        """Rewrite the committed row files of each affected version without its
-        expired copies.
-
-        The kept copies are first staged in a folder made for this purge, then
-        written over the committed attempt folder (so it is never read while
-        being replaced); the staging folder is removed afterwards.
-        """
-        schema = self._require_schema()
-        attempts = {int(c["version"]): c["rows_attempt"] for c in self.commits()}
+    def _keep_unexpired(self, written: list[int], horizon: int) -> dict[int, str]:
+        """Write the copies of each affected version that have not expired to a new
+        folder; returns the new attempt of each version."""
+        schema, kept = self._require_schema(), {}
         expired = self.lifetimes("_row_id").where(F.col("removed").isNotNull() & (F.col("removed") <= horizon))
-        stage_root = f"{self.path}/_staging/purge-{_attempt_id()}"
         for w in written:
-            copies = self._copies([w], schema)
-            dead = expired.where(F.col("written") == w).select(F.col("_row_id"))
-            keep = copies.join(dead, "_row_id", "left_anti").select(*[f.name for f in schema.fields], "_row_id")
-            staged = f"{stage_root}/_version={w}"
-            keep.write.mode("errorifexists").parquet(staged)
-            self.spark.read.schema(self._row_schema(schema)).parquet(staged).write.mode("overwrite").parquet(
-                self._rows_path(w, attempts[w])
-            )
-        remove_own_folder(self.spark, stage_root)
+            dead = expired.where(F.col("written") == w).select("_row_id")
+            keep = self._copies([w], schema).join(dead, "_row_id", "left_anti")
+            kept[w] = _attempt_id()
+            keep.select(*[f.name for f in schema.fields], "_row_id").write.parquet(self._rows_path(w, kept[w]))
+        return kept
+
+    def _erase_replaced(self) -> None:
+        """Overwrite the row files that the last purge replaced with empty ones. A
+        purge that was stopped before this is finished by the next."""
+        marks = self._purges()
+        if not marks:
+            return
+        empty = self.spark.createDataFrame([], self._row_schema(self._require_schema()))
+        for version, attempt in marks[-1].get("erased_attempts", []):
+            empty.write.mode("overwrite").parquet(self._rows_path(int(version), attempt))
 
 
 def _attempt_id() -> str:
@@ -559,14 +577,11 @@ def to_micros(ts: _dt.datetime) -> int:
     return (aware - _EPOCH) // _MICRO
 
 
+def utc_time(micros: int) -> _dt.datetime:
+    """The moment so many microseconds after the epoch, with its zone."""
+    return _EPOCH + micros * _MICRO
+
+
 def from_micros(micros: int) -> _dt.datetime:
     """Naive local time, the form PySpark uses for timestamps."""
     return (_EPOCH + micros * _MICRO).astimezone().replace(tzinfo=None)
-
-
-def _as_local(ts: _dt.datetime) -> _dt.datetime:
-    """PySpark returns timestamps as naive local times; bring an aware time to
-    the same form so that commit times compare correctly."""
-    if ts.tzinfo is None:
-        return ts
-    return ts.astimezone().replace(tzinfo=None)

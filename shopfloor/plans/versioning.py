@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from shopfloor.functions import multiset
 from shopfloor.operators import alerts, reports
-from shopfloor.operators.versions import VersionedTable, from_micros, to_micros
+from shopfloor.operators.versions import VersionedTable, from_micros, to_micros, utc_time
 from shopfloor.plans.ingest import csv_line_table, ingest_csv
 from shopfloor.schema import READING_COLUMNS, READING_SCHEMA
 from shopfloor.session import fresh_dir, load_table, read_texts, write_text_atomically
@@ -99,7 +99,13 @@ def apply_changes(
     refused), leaving the rest for a later run.
     """
     spark = table.spark
-    requests = changes.dropDuplicates(["change_id"]).orderBy("requested_at", "change_id").collect()
+    # Times travel as microseconds: a local time is ambiguous when clocks change.
+    ordered = changes.dropDuplicates(["change_id"]).orderBy("requested_at", "change_id")
+    times = {c: F.unix_micros(F.col(c).cast("timestamp")) for c in ("requested_at", "as_of")}
+    requests = [
+        row.asDict() | {c: None if row[c] is None else utc_time(row[c]) for c in times}
+        for row in ordered.withColumns(times).collect()
+    ]
     refused = {int(r["change_id"]) for r in _rejections(table)}
     done = table.committed_change_ids() | refused
     pending = [r for r in requests if int(r["change_id"]) not in done]
@@ -128,7 +134,7 @@ def apply_changes(
         elif op == "DELETE":
             table.delete(_match(req), when, cid)
         elif op == "RESTORE":
-            if req["as_of"] is None or not [c for c in table.commits() if c["timestamp"] <= req["as_of"]]:
+            if req["as_of"] is None or not [c for c in table.commits() if c["commit_micros"] <= to_micros(req["as_of"])]:
                 _reject(table, req, "no_version_at_time")
                 continue
             table.restore(table.version_at(req["as_of"]), when, cid)

@@ -47,16 +47,14 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Spread a frame that arrives in fewer partitions than there are cores.
+    """Spread a frame that arrives in a single partition over all cores.
 
-    A small table stored as one Parquet row group is read as a single task; a
-    CPU-heavy parse after it would then run on one core. Such input is
-    redistributed round-robin (a cheap shuffle, since it is small). Large input
-    already arrives in many splits and is returned unchanged, without a shuffle.
+    A small table stored as one file is read as a single task; a CPU-heavy parse
+    after it would then run on one core. It holds one split at most, so the shuffle
+    is cheap. Anything larger arrives in several splits and is never shuffled.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
+    if frame.rdd.getNumPartitions() == 1:
+        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
     return frame
 
 

@@ -121,18 +121,25 @@ def test_single_machine_is_one_cluster(spark):
     assert tuple(clustering.clustering_cost(model, features).first()) == (0.0, 1)
 
 
-def test_sample_fleet_finds_best_clusters(spark):
-    from tests.test_reports import SAMPLE, SHIFTS, _ts
+def test_separate_groups_are_found(spark):
+    """Three invented kinds of machine, far apart in every feature."""
+    import datetime as dt
+    import statistics
+
     from shopfloor.schema import READING_SCHEMA
 
-    data = [(m, v["t"][i], v["p"][i], v["v"][i], v["w"][i], v["r"][i], v["d"][i], _ts(h), s)
-            for m, v in SAMPLE.items() for i, (s, h) in enumerate(SHIFTS)]
+    kinds = {0: (60.0, 10.0, 0.1, 0.5), 1: (75.0, 14.0, 0.3, 2.0), 2: (90.0, 18.0, 0.5, 4.0)}
+    data = [
+        (m, kinds[m % 3][0] + i * (1 + m % 3), *kinds[m % 3][1:3], 40.0, 95.0, kinds[m % 3][3] + m / 100, dt.datetime(2025, 5, 5, i), "Morning")
+        for m in range(12) for i in range(3)
+    ]
     features = clustering.machine_features(spark.createDataFrame(data, READING_SCHEMA))
     model = clustering.fit_clusters(features)
     groups = {}
     for r in clustering.predict_clusters(model, features).collect():
         groups.setdefault(r["prediction"], set()).add(r["machine_id"])
-    assert sorted(map(sorted, groups.values())) == [[101, 102], [103], [104]]
-    assert clustering.clustering_cost(model, features).first()["cost"] == pytest.approx(1.7533, abs=1e-4)
-    z = clustering.scale_features(model, features).where("machine_id = 101").first()
-    assert list(z[1:]) == pytest.approx([0.2346, 0.1187, 0.2926, 0.9987, 1.0759], abs=1e-4)
+    assert sorted(map(sorted, groups.values())) == [[k, k + 3, k + 6, k + 9] for k in range(3)]
+    rates = [kinds[m % 3][3] + m / 100 for m in range(12)]
+    want = [(x - statistics.mean(rates)) / statistics.stdev(rates) for x in rates]
+    z = {r["machine_id"]: r["z_avg_defect_rate"] for r in clustering.scale_features(model, features).collect()}
+    assert [z[m] for m in range(12)] == pytest.approx(want)

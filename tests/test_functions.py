@@ -69,3 +69,24 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert days == [dt.date(2025, 3, 3), dt.date(2025, 3, 4)]
+
+
+def test_quotes_without_a_partner_and_many_quotes(spark):
+    lines = {'a,b,Mor"ning': ["a", "b", 'Mor"ning'], 'a,"b,c",d"e,f': ["a", '"b,c"', 'd"e', "f"], '"x,y"': ['"x,y"'], '"a"' * 20_000 + ",z": ['"a"' * 20_000, "z"]}
+    frame = spark.createDataFrame([(line,) for line in lines], "s string")
+    assert {r[0]: r[1] for r in frame.select("s", split_csv("s")).collect()} == lines
+    assert frame.limit(1).select(unquote(F.lit('"a\u2028b"'))).first()[0] == "a\u2028b"
+
+
+def test_broken_json_lines(spark):
+    from shopfloor.sources.json_lines import parse_sensor_json
+
+    cases = {  # (corrupt, machine, defect rate, shift)
+        '{"machine_id": 1} xx': (True, None, None, None),
+        '{"machine_id": 1} {"machine_id": 2}': (True, None, None, None),
+        '{"machine_id": 1, "defect_rate": "Infinity"}': (False, 1, None, None),
+        '{"machine_id": 1, "shift": 7, "more": {"shift": "Evening"}}': (False, 1, None, None),
+        '{"more": {"shift": 7}, "shift": "Evening", "defect_rate": 2.5} ': (False, None, 2.5, "Evening"),
+    }
+    parsed = parse_sensor_json(spark.createDataFrame([(c,) for c in cases], "body string"), keep=["body"])
+    assert {r["body"]: (r["corrupt"], r["machine_id"], r["defect_rate"], r["shift"]) for r in parsed.collect()} == cases

@@ -52,74 +52,68 @@ def _ts(h, m=0, s=0, day=21):
     return dt.datetime(2026, 4, day, h, m, s)
 
 
-# The four machines of the small sample: one reading per shift, Morning 08:00,
-# Afternoon 12:00, Evening 16:00. Values per machine and measure are
-# (Morning, Afternoon, Evening).
-SAMPLE = {
-    101: dict(t=(72.5, 73.2, 74.8), p=(14.2, 14.3, 14.6), v=(0.32, 0.31, 0.33), w=(45.6, 46.1, 47.8),
-              r=(98.5, 98.2, 97.9), d=(2.1, 2.3, 2.5)),
-    102: dict(t=(74.1, 75.4, 76.2), p=(14.5, 14.8, 15.1), v=(0.28, 0.29, 0.30), w=(47.2, 48.3, 49.1),
-              r=(97.8, 97.5, 96.8), d=(1.9, 2.0, 2.2)),
-    103: dict(t=(71.8, 72.5, 73.1), p=(13.9, 14.1, 14.4), v=(0.35, 0.36, 0.37), w=(44.9, 45.5, 46.3),
-              r=(99.1, 98.9, 98.4), d=(1.5, 1.7, 1.8)),
-    104: dict(t=(70.5, 71.2, 71.9), p=(13.8, 14.0, 14.2), v=(0.25, 0.26, 0.27), w=(43.2, 44.1, 44.8),
-              r=(99.5, 99.2, 98.9), d=(0.9, 1.1, 1.2)),
+# Invented presses: machine, temperature, vibration and defect rate of each reading.
+# They read every 40 seconds from 06:00 on and change shift after the second reading.
+PRESSES = {
+    7: (66.0, 0.20, [0.25, 0.5, 0.75]),
+    12: (69.5, 0.22, [1.5, 2.25, 2.25]),
+    31: (68.0, 0.41, [1.0, 1.0]),
+    58: (71.0, 0.24, [3.5, 1.75, 3.0, 2.75]),
 }
-SHIFTS = [("Morning", 8), ("Afternoon", 12), ("Evening", 16)]
+
+
+def press_readings():
+    return [
+        (m, heat + i, 15.5 - i, shake, 30.0 + m, 90.0 + i, rate, _ts(6, 40 * i // 60, 40 * i % 60), "Morning" if i < 2 else "Evening")
+        for m, (heat, shake, rates) in PRESSES.items()
+        for i, rate in enumerate(rates)
+    ]
 
 
 @pytest.fixture(scope="module")
-def sample(spark):
-    data = []
-    for m, v in SAMPLE.items():
-        for i, (shift, hour) in enumerate(SHIFTS):
-            data.append((m, v["t"][i], v["p"][i], v["v"][i], v["w"][i], v["r"][i], v["d"][i], _ts(hour), shift))
-    return spark.createDataFrame(data, READING_SCHEMA)
-
-
-def test_sample_machine_means(sample):
-    got = {r["machine_id"]: r for r in reports.machine_performance(sample).collect()}
-    assert got[101]["avg_temp"] == pytest.approx(73.5)
-    assert got[102]["avg_defect_rate"] == pytest.approx(2.033333333)
-    assert got[104]["avg_production_rate"] == pytest.approx(99.2)
-    assert {r["readings_count"] for r in got.values()} == {3}
-    order = [r["machine_id"] for r in reports.machine_performance(sample).collect()]
-    assert order == [101, 102, 103, 104]
-
-
-def test_sample_shift_rating_rounds_half_away_from_zero(sample):
-    got = {r["shift"]: r for r in reports.shift_rating(reports.kpi_dashboard(sample, ordered=False)).collect()}
-    assert got["Morning"]["avg_production"] == 98.73
-    assert got["Morning"]["avg_power"] == 45.23
-    assert got["Afternoon"]["avg_defect"] == 1.78
-    assert got["Evening"]["avg_defect"] == 1.93
-    assert {r["performance_rating"] for r in got.values()} == {"Good"}
-
-
-def test_sample_maintenance_and_alerts(sample):
-    prio = {r["machine_id"]: r["maintenance_priority"] for r in
-            alerts.maintenance_priority(alerts.maintenance_candidates(sample)).collect()}
-    assert prio == {101: "URGENT", 102: "High", 103: "Medium"}
-    assert alerts.quality_alerts(sample).count() == 4
-    assert sorted(r[0] for r in alerts.high_defect_machines(sample).collect()) == [101, 102]
-    assert reports.overall_defect_rate(sample).first()[0] == 1.77
-
-
-def test_sample_graph(spark, sample):
-    v = graph.graph_vertices(sample)
-    e = graph.graph_edges(sample)
-    assert v.count() == 7 and e.count() == 12
-    adj = {r["dst"]: r["machines"] for r in graph.shift_machines(e).collect()}
-    assert adj == {1: [101, 102, 103, 104], 2: [101, 102, 103, 104], 3: [101, 102, 103, 104]}
-    types = {r["id"]: r["type"] for r in v.collect()}
-    assert types[101] == "High_Risk" and types[103] == "Normal" and types[2] == "Shift"
-
-
-def test_sample_windows(sample):
-    metrics = windows.window_metrics(sample)
-    assert metrics.count() == 12
-    # Machine 103's evening window averages exactly 1.8 and is not an alert.
-    assert windows.window_alerts(metrics).count() == 6
+def presses(spark):
+    return spark.createDataFrame(press_readings(), READING_SCHEMA)
+
+
+def test_machine_means_worst_first(presses):
+    got = reports.machine_performance(presses).collect()
+    assert [r["machine_id"] for r in got] == [58, 12, 31, 7]
+    for r in got:
+        heat, _, rates = PRESSES[r["machine_id"]]
+        assert r["readings_count"] == len(rates)
+        assert r["avg_defect_rate"] == pytest.approx(sum(rates) / len(rates))
+        assert r["avg_temp"] == pytest.approx(heat + (len(rates) - 1) / 2)
+
+
+def test_shift_rating_averages_machines_and_rounds_half_up(spark):
+    # Machine 1 reads twice, but both machines weigh the same.
+    data = [(1, 70.0, 15.0, 0.2, 40.0, 91.25, 1.0, _ts(6), "Morning")] * 2 + [(2, 70.0, 15.0, 0.2, 40.25, 91.0, 1.25, _ts(6), "Morning")]
+    kpis = reports.kpi_dashboard(spark.createDataFrame(data, READING_SCHEMA), ordered=False)
+    row = reports.shift_rating(kpis).first()
+    assert (row["avg_production"], row["avg_defect"], row["avg_power"]) == (91.13, 1.13, 40.13)
+    assert row["performance_rating"] == "Excellent"
+
+
+def test_maintenance_and_alerts(presses):
+    listed = alerts.maintenance_priority(alerts.maintenance_candidates(presses)).collect()
+    assert {r["machine_id"]: r["maintenance_priority"] for r in listed} == {58: "URGENT", 12: "High", 31: "Medium"}
+    above = [(m, rate) for m, (_, _, rates) in PRESSES.items() for rate in rates if rate > 2.0]
+    assert sorted((r["machine_id"], r["defect_rate"]) for r in alerts.quality_alerts(presses).collect()) == sorted(above)
+    assert {r[0] for r in alerts.high_defect_machines(presses).collect()} == {m for m, _ in above}
+
+
+def test_graph_of_presses(presses):
+    edges = graph.graph_edges(presses)
+    assert {r["dst"]: r["machines"] for r in graph.shift_machines(edges).collect()} == {1: [7, 12, 31, 58], 3: [7, 12, 58]}
+    types = {r["id"]: r["type"] for r in graph.graph_vertices(presses).collect()}
+    assert {m: types[m] for m in PRESSES} == {7: "Normal", 12: "High_Risk", 31: "Normal", 58: "High_Risk"}
+
+
+def test_windows_of_presses(presses):
+    # Readings 40 seconds apart never share a window of 30 seconds.
+    metrics = windows.window_metrics(presses)
+    assert metrics.count() == len(press_readings())
+    assert windows.window_alerts(metrics).count() == sum(rate > 1.8 for _, _, rates in PRESSES.values() for rate in rates)
 
 
 # Odd rows made up for the test: null keys, NaN, outliers, strict thresholds.

@@ -248,24 +248,57 @@ def test_delete_everything_then_append(spark, workdir):
         [reading(1, 1.0), reading(1, 1.0), reading(None, None)])
 
 
-def test_sample_version_scenario(spark, workdir):
-    from tests.test_reports import SAMPLE, SHIFTS, _ts
-
-    sample = [(m, v["t"][i], v["p"][i], v["v"][i], v["w"][i], v["r"][i], v["d"][i], _ts(h), s)
-              for m, v in SAMPLE.items() for i, (s, h) in enumerate(SHIFTS)]
+def test_refused_write_leaves_versions_alone(spark, workdir):
     table = VersionedTable(spark, f"{workdir}/t")
-    table.overwrite(spark.createDataFrame(sample, READING_SCHEMA))
-    # Two made-up next-day readings of a new machine.
-    extra = [(105, 73.0, 14.2, 0.31, 46.0, 98.0, 1.9, _ts(8, day=22), "Morning"),
-             (105, 73.5, 14.3, 0.32, 46.5, 97.8, 2.1, _ts(12, day=22), "Afternoon")]
-    table.append(spark.createDataFrame(extra, READING_SCHEMA))
-    table.update(F.col("machine_id") == 101, {"defect_rate": F.lit(2.0)})
-    table.delete(F.col("machine_id") == 105)
-    wrong = spark.createDataFrame([(1, "x", 2, 3, 4, 5, 6, "a", "b")], [f"wrong_{i}" for i in range(9)])
+    table.overwrite(spark.createDataFrame([reading(i, i / 2) for i in range(6)], READING_SCHEMA))
+    table.delete(F.col("defect_rate") > 2.0)
     with pytest.raises(SchemaMismatch):
-        table.append(wrong)
-    assert [table.read(v).count() for v in range(4)] == [12, 14, 14, 12]
-    assert [table.diff(v - 1, v).count() for v in (1, 2, 3)] == [2, 3, 0]
-    assert table.diff(3, 2).count() == 2
-    assert {r[0] for r in table.read(0).select("machine_id").distinct().collect()} == {101, 102, 103, 104}
-    assert sorted(r["operation"] for r in table.history().collect()) == ["DELETE", "UPDATE", "WRITE", "WRITE"]
+        table.append(spark.range(3))
+    table.update(F.col("machine_id") < 2, {"defect_rate": F.lit(9.0)})
+    assert [table.read(v).count() for v in range(3)] == [6, 5, 5]
+    assert table.diff(0, 1).count() == 0 and table.diff(1, 2).count() == 2
+
+
+def test_read_by_time_when_clocks_go_back(spark, workdir, monkeypatch):
+    import time
+
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    try:
+        table = VersionedTable(spark, f"{workdir}/t")
+        at = lambda hour, minute: dt.datetime(2025, 10, 26, hour, minute, tzinfo=dt.timezone.utc)
+        for n, moment in enumerate((at(0, 30), at(1, 15))):
+            table.overwrite(spark.createDataFrame([reading(n, 1.0)], READING_SCHEMA), moment)
+        assert [table.version_at(t) for t in (at(0, 45), at(1, 14), at(1, 15))] == [0, 0, 1]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+@pytest.mark.parametrize("step", ["_keep_unexpired", "write_text_atomically", "_erase_replaced"])
+def test_interrupted_purge_loses_nothing(spark, workdir, monkeypatch, step):
+    """Stopped at any step, each version either reads in full or fails."""
+    from shopfloor.operators import versions
+
+    table = VersionedTable(spark, f"{workdir}/t")
+    day = lambda n: dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc)
+    table.overwrite(spark.createDataFrame([reading(1, 1.0), reading(2, 2.0)], READING_SCHEMA), day(1))
+    table.delete(F.col("machine_id") == 1, day(2))
+    table.append(spark.createDataFrame([reading(3, 3.0)], READING_SCHEMA), day(30))
+
+    def stop(*_args, **_options):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(versions if step == "write_text_atomically" else VersionedTable, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            table.purge()
+    again = VersionedTable(spark, f"{workdir}/t")
+    if 0 not in again.unreadable_versions():
+        assert again.read(0).count() == 2
+    assert again.read().count() == 2
+    again.purge()
+    with pytest.raises(VersionNotFound):
+        again.read(0)
+    assert [again.read(v).count() for v in (1, 2)] == [1, 2]
+    assert spark.read.parquet(again.rows_dir).where("machine_id = 1").count() == 0
