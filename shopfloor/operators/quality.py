@@ -82,3 +82,30 @@ FROM readings
 GROUP BY ALL
 HAVING count(*) > 1
 """
+
+
+def shift_label_mismatch(readings: DataFrame, shift_hours: DataFrame) -> DataFrame:
+    """Readings whose reported shift does not cover their time of day, with the
+    ``expected_shift`` that does (the first by name; null if none).
+
+    ``shift_hours`` has a row per shift of the plant, with UTC times ``HH:mm``; the
+    end belongs to the next shift, and a shift whose end is not later than its start
+    runs past midnight. Names are compared without outer spaces and case. Readings
+    without a time or shift are left out.
+    """
+    def minute(text: str) -> int:
+        hours, minutes = text.split(":")
+        return int(hours) * 60 + int(minutes)
+
+    at = F.pmod(F.unix_micros("timestamp"), F.lit(86_400_000_000)) / 60_000_000
+    reported = F.lower(F.trim("shift"))
+    expected, agrees = [F.lit(None).cast("string")], F.lit(False)
+    # A plant has a handful of shifts.
+    for row in shift_hours.distinct().collect():
+        start, end = minute(row["start_time"]), minute(row["end_time"])
+        covers = (at >= start) & (at < end) if start < end else (at >= start) | (at < end)
+        expected.append(F.when(covers, F.lit(row["shift"])))
+        agrees = agrees | (covers & (reported == row["shift"].strip(" ").lower()))
+    return readings.where(F.col("timestamp").isNotNull() & F.col("shift").isNotNull() & ~agrees).withColumn(
+        "expected_shift", F.array_min(F.array(*expected))
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import alerts, gaps, graph, quality, reports, windows
+from shopfloor.schema import READING_COLUMNS
 from shopfloor.session import load_table
 
 
@@ -156,3 +157,9 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def machine_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of more than 30 minutes in which a machine sent no reading."""
     return gaps.reporting_gaps(readings(spark, tables_dir))
+
+
+def shift_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose reported shift disagrees with the plant's shift hours."""
+    readings, hours = (load_table(spark, tables_dir, name) for name in ("readings", "shift_hours"))
+    return quality.shift_label_mismatch(readings.select(*READING_COLUMNS), hours)

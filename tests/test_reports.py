@@ -249,3 +249,13 @@ def test_gaps_across_bucket_boundaries(spark):
         return base + dt.timedelta(minutes=minutes)
 
     assert got == [(at(10), at(50), 40.0), (at(50), at(95), 45.0), (at(96), at(1800), 1704.0)]
+
+
+def test_shift_labels_against_plant_hours(spark):
+    hours = [("Morning", "06:00", "14:00"), ("Evening", "14:00", "22:00"), ("Night", "22:00", "06:00")]
+    cases = [(_ts(6), " morning"), (_ts(14), "Morning"), (_ts(2), "NIGHT"), (_ts(5, 59, 59), "Spare"), (None, "Morning"), (_ts(7), None)]
+    data = [(i, 70.0, 15.0, 0.2, 40.0, 95.0, 1.0, *case) for i, case in enumerate(cases)]
+    found = quality.shift_label_mismatch(
+        spark.createDataFrame(data, READING_SCHEMA), spark.createDataFrame(hours * 2, "shift string, start_time string, end_time string")
+    )
+    assert {r["machine_id"]: r["expected_shift"] for r in found.collect()} == {1: "Evening", 3: "Night"}
