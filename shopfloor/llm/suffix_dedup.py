@@ -24,6 +24,18 @@ GRAM = 32
 _PRIME = 0x9E3779B97F4A7C15
 
 
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``(distinct, example, which, counts)``; ``example`` is a place of each distinct value."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    starts = np.flatnonzero(new)
+    which = np.empty(len(values), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ordered[starts], order[starts], which, np.diff(starts, append=len(values))
+
+
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     hashes = hashes ^ (hashes >> np.uint64(29))
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
@@ -84,14 +96,16 @@ class Block:
         distinct: ``keys[which]`` gives those of the places.
         """
         anchors = self.anchors()
-        places = np.unique(anchors)
+        # Anchors never go back from one suffix to the next, so equal ones are neighbours.
+        new = np.diff(anchors, prepend=-1) != 0
+        places = anchors[new]
         prints = _mixed(self.hashes(GRAM))[places] if len(places) else np.zeros(0, np.uint64)
         if known is not None:
-            which, counts = np.unique(prints, return_inverse=True, return_counts=True)[1:]
+            _, _, which, counts = _grouped(prints)
             repeats = (known | (counts > 1))[which]
-            places = self.starts[repeats[np.searchsorted(places, anchors)]]
+            places = self.starts[repeats[np.cumsum(new) - 1]]
             prints = _mixed(self.hashes(self.length))[places] if len(places) else np.zeros(0, np.uint64)
-        keys, first, which, counts = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
+        keys, first, which, counts = _grouped(prints)
         return places, keys, self.lead(places[first], keys), which, counts
 
 
