@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,16 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+class Keys(NamedTuple):
+    """Distinct fingerprints of strings: ``keys[which]`` are those at ``places``."""
+
+    places: np.ndarray
+    keys: np.ndarray
+    leads: np.ndarray
+    which: np.ndarray
+    counts: np.ndarray
+
+
 class Block:
     """The suffixes of some documents: ``data`` is their bytes in a row."""
 
@@ -88,33 +99,56 @@ class Block:
             have += step
         return (least[self.starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
-    def keys(self, known: np.ndarray | None) -> tuple[np.ndarray, ...]:
-        """``(places, keys, leads, first, which, counts)`` of what is to be compared.
+    def _keys(self, *places: tuple[np.ndarray, int]) -> Keys:
+        """Keys of the strings of the given lengths at the given places."""
+        prints = [_mixed(self.hashes(size)[at]) if len(at) else np.zeros(0, np.uint64) for at, size in places]
+        at = np.concatenate([at for at, _ in places])
+        keys, example, which, counts = _grouped(np.concatenate(prints))
+        return Keys(at, keys, self.lead(at[example], keys), which, counts)
+
+    def outline(self) -> Keys:
+        """The 32 bytes at each distinct anchor, then the long strings from the anchors.
 
-        Without ``known`` these are the distinct anchors; with it, a flag for each
-        distinct anchor key, they are the suffixes whose anchor repeats. Keys are
-        distinct: ``keys[which]`` gives those of the places.
+        A long string has twice ``length`` bytes. If it repeats, so do all the
+        suffixes that begin in its first half.
         """
         anchors = self.anchors()
         # Anchors never go back from one suffix to the next, so equal ones are neighbours.
         new = np.diff(anchors, prepend=-1) != 0
-        places = anchors[new]
-        prints = _mixed(self.hashes(GRAM))[places] if len(places) else np.zeros(0, np.uint64)
-        if known is not None:
-            _, _, which, counts = _grouped(prints)
-            repeats = (known | (counts > 1))[which]
-            places = self.starts[repeats[np.cumsum(new) - 1]]
-            prints = _mixed(self.hashes(self.length))[places] if len(places) else np.zeros(0, np.uint64)
-        keys, first, which, counts = _grouped(prints)
-        return places, keys, self.lead(places[first], keys), which, counts
-
-
-def _flags(parts: np.ndarray, found: list[dict] | None) -> np.ndarray:
-    """The answers of all buckets, in the order of the keys that were sent to them."""
-    flags = np.zeros(len(parts), bool)
-    for answer in found or []:
+        places, self._anchor_of = anchors[new], np.cumsum(new) - 1
+        left = self.ends[np.searchsorted(self.ends, places, side="right")] - places
+        return self._keys((places, GRAM), (places[left >= 2 * self.length], 2 * self.length))
+
+    def _first_halves(self, places: np.ndarray) -> np.ndarray:
+        """For each byte, whether a suffix there begins in the first half of a long string."""
+        edges = np.zeros(len(self.data) + 1, np.int32)
+        edges[places] += 1
+        edges[places + self.length + 1] -= 1
+        return np.cumsum(edges[:-1]) > 0
+
+    def details(self, splitters: np.ndarray, answers: list[dict] | None) -> tuple[Keys, np.ndarray]:
+        """Keys of the suffixes still to be compared, and the places known to repeat.
+
+        Of the copies of a long string only those in the first block that has it
+        send their suffixes: one is enough for other texts to be compared with.
+        """
+        outline = self.outline()
+        elsewhere, earlier = _flags(outline, splitters, answers)
+        repeats, earlier = (elsewhere | (outline.counts > 1))[outline.which], earlier[outline.which]
+        n = self._anchor_of[-1] + 1 if len(self._anchor_of) else 0
+        longs = outline.places[n:]
+        unsettled = self.starts[repeats[:n][self._anchor_of]]
+        unsettled = unsettled[~self._first_halves(longs[earlier[n:]])[unsettled]]
+        return self._keys((unsettled, self.length)), np.flatnonzero(self._first_halves(longs[repeats[n:]]))
+
+
+def _flags(sent: Keys, splitters: np.ndarray, answers: list[dict] | None) -> np.ndarray:
+    """For each key that was sent: whether another block has it, and whether an earlier one has."""
+    parts = np.searchsorted(splitters, sent.leads, side="right")
+    flags = np.zeros((2, len(parts)), bool)
+    for answer in answers or []:
         own = np.flatnonzero(parts == answer["part"])
-        flags[own] = np.unpackbits(np.frombuffer(answer["flags"], np.uint8), count=len(own)).astype(bool)
+        flags[:, own] = np.unpackbits(np.frombuffer(answer["flags"], np.uint8), count=2 * len(own)).reshape(2, -1)
     return flags
 
 
@@ -170,24 +204,24 @@ def _repeats(blocks: DataFrame, length: int, splitters: np.ndarray, before: str
     """
 
     def send(block: Block, row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        known = None if before is None else _known(block, splitters, row.column(before)[0].as_py())
-        _, keys, leads, _, _ = block.keys(known)
-        parts = np.searchsorted(splitters, leads, side="right")
-        sent = [(int(p), keys[parts == p].tobytes()) for p in np.unique(parts)]
+        keys = block.outline() if before is None else block.details(splitters, row.column(before)[0].as_py())[0]
+        parts = np.searchsorted(splitters, keys.leads, side="right")
+        sent = [(int(p), keys.keys[parts == p].tobytes()) for p in np.unique(parts)]
         yield pa.RecordBatch.from_arrays(
             [pa.array([row.column("block")[0].as_py()] * len(sent), pa.int64()), pa.array([p for p, _ in sent], pa.int32()), pa.array([k for _, k in sent], pa.binary())],
             ["block", "part", "keys"],
         )
 
     def compare(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.sort_values("block")
         parts = [np.frombuffer(keys, np.uint64) for keys in bucket["keys"]]
         every = np.concatenate(parts)
         order = np.argsort(every, kind="stable")
         same = every[order[1:]] == every[order[:-1]]
-        flags = np.zeros(len(every), bool)
-        flags[order[1:]] |= same
-        flags[order[:-1]] |= same
-        cut = np.split(flags, np.cumsum([len(p) for p in parts])[:-1])
+        flags = np.zeros((2, len(every)), bool)
+        flags[:, order[1:]] = same
+        flags[0, order[:-1]] |= same
+        cut = np.split(flags, np.cumsum([len(p) for p in parts])[:-1], axis=1)
         return bucket[["block", "part"]].assign(flags=[np.packbits(f).tobytes() for f in cut])
 
     sent = _each_block(blocks, length, send, "block long, part int, keys binary")
@@ -195,10 +229,6 @@ def _repeats(blocks: DataFrame, length: int, splitters: np.ndarray, before: str
     return answers.groupBy("block").agg(F.collect_list(F.struct("part", "flags")).alias("answers"))
 
 
-def _known(block: Block, splitters: np.ndarray, answers: list[dict] | None) -> np.ndarray:
-    return _flags(np.searchsorted(splitters, block.keys(None)[2], side="right"), answers)
-
-
 def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
     """One row per document: ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes.
 
@@ -209,8 +239,8 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lose all strings of that length. ``docs`` must read the same each time.
 
     Suffixes are compared by fingerprints of their first ``length`` bytes. A first
-    pass sorts only one place in each stretch, which rules out most suffixes; the
-    second sorts those that are left.
+    pass sorts only one place in each stretch. It rules out most suffixes that are
+    unique, and settles most of those in long copies; the second sorts the rest.
     """
     blocks = _blocks(docs, doc_id, text)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 1
@@ -220,13 +250,12 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     second = _repeats(marked, length, splitters, "anchors")
 
     def cut(block: Block, row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        known = _known(block, splitters, row.column("anchors")[0].as_py())
-        places, _, leads, which, counts = block.keys(known)
-        repeats = _flags(np.searchsorted(splitters, leads, side="right"), row.column("answers")[0].as_py()) | (counts > 1)
-        edges = np.zeros(len(block.data) + 1, np.int64)
-        found = places[repeats[which]]
-        np.add.at(edges, found, 1)
-        np.add.at(edges, found + length, -1)
+        keys, known = block.details(splitters, row.column("anchors")[0].as_py())
+        repeats = _flags(keys, splitters, row.column("answers")[0].as_py())[0] | (keys.counts > 1)
+        edges = np.zeros(len(block.data) + 1, np.int32)
+        for found in (keys.places[repeats[keys.which]], known):  # no place twice in either
+            edges[found] += 1
+            edges[found + length] -= 1
         gone = np.cumsum(edges[:-1]) > 0
         sizes, removed, spans, kept = [], [], [], []
         for a, b in zip([0, *block.ends[:-1]], block.ends):
