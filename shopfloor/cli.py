@@ -8,7 +8,18 @@ Commands:
 * ``batch --tables DIR --out DIR`` - run the whole batch job into ``--out`` (a
   new folder per run);
 * ``versions --tables DIR --table DIR`` - apply pending change requests to the
-  versioned table at ``--table`` (resumes after an interrupted run).
+  versioned table at ``--table`` (resumes after an interrupted run);
+* ``history --table DIR`` - list the table's versions, newest first;
+* ``read --table DIR --out DIR [--version N | --time T]`` - write the table's
+  content at a version, at a time (ISO form, UTC unless it names a zone) or now;
+* ``diff --table DIR --out DIR OLD NEW`` - write the rows of version NEW that
+  version OLD lacks;
+* ``restore --table DIR VERSION`` - make a version's content the latest again;
+* ``purge --table DIR [--hours N]`` - erase rows that only versions replaced
+  more than N hours before the latest commit hold;
+* ``alerts --feed DIR --table DIR --checkpoint DIR [--drain]`` - keep the table
+  of window alerts up to date with the sensor files that arrive in ``--feed``;
+  ``--drain`` ends once the files present are done.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 resources and ``spark.checkpoint.dir`` are whatever the submitter configured.
@@ -17,12 +28,15 @@ resources and ``spark.checkpoint.dir`` are whatever the submitter configured.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopfloor.operators.versions import VersionedTable, utc_time
 from shopfloor.plans import batch_job, ingest, reporting, risk, sensor_feed, versioning
+from shopfloor.streaming import sensor_stream
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "reading_profile": reporting.reading_profile,
@@ -77,6 +91,50 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def _moment(text: str) -> dt.datetime:
+    moment = dt.datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+
+
+def _add_table_commands(sub: argparse._SubParsersAction) -> None:
+    def command(name: str, text: str, *folders: str) -> argparse.ArgumentParser:
+        parser = sub.add_parser(name, help=text)
+        for folder in ("--table", *folders):
+            parser.add_argument(folder, required=True)
+        return parser
+
+    command("history", "list the versions of a table")
+    read = command("read", "write a table's content at a version or time", "--out").add_mutually_exclusive_group()
+    read.add_argument("--version", type=int)
+    read.add_argument("--time", type=_moment)
+    diff = command("diff", "write the rows that a version has and an older one lacks", "--out")
+    diff.add_argument("old", type=int)
+    diff.add_argument("new", type=int)
+    command("restore", "make an earlier version the latest again").add_argument("version", type=int)
+    command("purge", "erase rows of long replaced versions").add_argument("--hours", type=float, default=168.0)
+    alerts = command("alerts", "run the window alert stream", "--feed", "--checkpoint")
+    alerts.add_argument("--drain", action="store_true")
+
+
+def _run_table_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = VersionedTable(spark, args.table)
+    if args.command == "history":
+        for c in reversed(table.commits()):
+            print(c["version"], utc_time(c["commit_micros"]).isoformat(), c["operation"], sep="\t")
+    elif args.command == "read":
+        table.read(args.version, args.time).write.mode("errorifexists").parquet(args.out)
+    elif args.command == "diff":
+        table.diff(args.old, args.new).write.mode("errorifexists").parquet(args.out)
+    elif args.command == "restore":
+        print(f"latest version {table.restore(args.version)}")
+    elif args.command == "purge":
+        for version, readable in table.purge(args.hours).orderBy("version").collect():
+            print(version, "readable" if readable else "erased", sep="\t")
+    else:
+        windows = sensor_stream.window_stream(sensor_stream.read_sensor_stream(spark, args.feed))
+        sensor_stream.start_alerts_to_table(windows, args.table, args.checkpoint, drain=args.drain).awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shopfloor", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -91,6 +149,7 @@ def main(argv: list[str] | None = None) -> int:
     versions = sub.add_parser("versions", help="apply pending change requests to a versioned table")
     versions.add_argument("--tables", required=True)
     versions.add_argument("--table", required=True)
+    _add_table_commands(sub)
     args = parser.parse_args(argv)
 
     if args.command == "jobs":
@@ -102,6 +161,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "batch":
         results = batch_job.run_batch_job(spark, args.tables, args.out)
         print("\n".join(f"{name}\t{args.out}/{name}" for name in results))
+    elif args.command != "versions":
+        _run_table_command(spark, args)
     else:
         table = versioning.build_table(spark, args.tables, args.table)
         print(f"latest version {table.latest_version()} at {table.path}")

@@ -3,7 +3,8 @@
 A window with an ``ORDER BY`` but no ``PARTITION BY`` moves every row into one
 task. Here the rows are range-partitioned on the order instead: each range
 computes its own running maximum, the per-range maxima (one row per range) are
-combined into an exclusive prefix, and that small table is broadcast back.
+combined into an exclusive prefix, and that small table is broadcast back. The
+ranges are drawn once and checkpointed: both steps must see the same ones.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.session import ensure_checkpoint_dir
+
 
 def running_max_before(
     frame: DataFrame, order: list[str], value: str, out: str, ranges: int | None = None
@@ -18,7 +21,8 @@ def running_max_before(
     """Add ``out``: the maximum of ``value`` over all rows strictly before each
     row in ``order`` (null for the first row). ``order`` must be a total order."""
     n = ranges or frame.sparkSession.sparkContext.defaultParallelism
-    ranged = frame.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ensure_checkpoint_dir(frame.sparkSession)
+    ranged = frame.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value).over(within))
     totals = ranged.groupBy("_range").agg(F.max(value).alias("_range_max"))

@@ -82,6 +82,12 @@ def cluster_pipeline(k: int = 3, seed: int = 42, max_iter: int = 20, tol: float
     )
 
 
+def fit_scaler(points: DataFrame) -> PipelineModel:
+    """Fit the assembly and standardisation of the features, without clustering."""
+    assemble, scale, _ = cluster_pipeline().getStages()
+    return PipelineModel(stages=[assemble, scale.fit(assemble.transform(points))])
+
+
 def fit_clusters(
     features: DataFrame,
     k: int = 3,
@@ -101,12 +107,12 @@ def fit_clusters(
     the same cached data and are submitted from a few threads at once, so the
     cluster is not idle between the small per-iteration jobs.
     """
-    assemble, scale, kmeans = cluster_pipeline(k, seed, max_iter, tol).getStages()
+    kmeans = cluster_pipeline(k, seed, max_iter, tol).getStages()[-1]
     points = clustering_points(features)
     n_points = points.count()
     if n_points == 0:
         return None
-    prep = PipelineModel(stages=[assemble, scale.fit(assemble.transform(points))])
+    prep = fit_scaler(points)
     scaled = prep.transform(points).select("machine_id", "scaled_features")
     # Each k-means iteration is one small job over the points; size their
     # partitions by the number of machines rather than by the shuffle width.

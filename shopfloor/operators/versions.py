@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions import multiset
-from shopfloor.session import read_texts, write_text_atomically
+from shopfloor.session import list_names, read_text, read_texts, write_text_atomically
 
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 _MICRO = _dt.timedelta(microseconds=1)
@@ -98,7 +98,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.declared_schema = schema
         self.cluster_by = list(cluster_by or [])
-        self._log: list | None = None
+        self._versions: list[int] | None = None
+        self._entries: dict[int, dict] = {}
 
     # -- layout ---------------------------------------------------------------
 
@@ -120,28 +121,30 @@ class VersionedTable:
 
     # -- commit log -------------------------------------------------------------
 
+    def versions(self) -> list[int]:
+        """Numbers of the committed versions, oldest first: the names of the commit files."""
+        if self._versions is None:
+            names = list_names(self.spark, self.commits_dir, ".json")
+            self._versions = [int(name.removesuffix(".json")) for name in names]
+        return self._versions
+
     def commits(self) -> list[dict]:
         """Committed versions, oldest first (driver-side metadata).
 
         Each entry has ``version``, ``timestamp`` (naive local time, as PySpark
         returns timestamps), ``operation``, ``change_id``, ``base_version``,
         ``rows_attempt`` and ``removals_attempt`` (the committed attempt folders,
-        or None) and ``schema_json``.
+        or None) and ``schema_json``. Opens every commit file that was not read before.
         """
-        if self._log is None:
-            entries = [json.loads(t) for t in read_texts(self.spark, self.commits_dir, ".json")]
-            for e in entries:
-                e["timestamp"] = from_micros(e["commit_micros"])
-            self._log = sorted(entries, key=lambda e: e["version"])
-        return self._log
+        return [self._commit_row(v) for v in self.versions()]
 
     def latest_version(self) -> int | None:
-        log = self.commits()
-        return int(log[-1]["version"]) if log else None
+        versions = self.versions()
+        return versions[-1] if versions else None
 
     def schema(self) -> T.StructType | None:
-        log = self.commits()
-        return T.StructType.fromJson(json.loads(log[-1]["schema_json"])) if log else None
+        latest = self.latest_version()
+        return None if latest is None else T.StructType.fromJson(json.loads(self._commit_row(latest)["schema_json"]))
 
     def committed_change_ids(self) -> set[int]:
         return {int(c["change_id"]) for c in self.commits() if c["change_id"] is not None}
@@ -172,8 +175,8 @@ class VersionedTable:
         write_text_atomically(self.spark, f"{self.commits_dir}/{version:020d}.json", json.dumps(entry))
         entry = dict(entry, timestamp=from_micros(micros))
         # As the only writer, extend the cached log instead of listing it again.
-        if self._log is not None:
-            self._log = [*self._log, entry]
+        self._entries[version] = entry
+        self._versions = [*self.versions(), version]
         return version
 
     def _next_version(self) -> int:
@@ -183,11 +186,13 @@ class VersionedTable:
     def _base(self, version: int) -> int:
         return int(self._commit_row(version)["base_version"])
 
-    def _commit_row(self, version: int):
-        for c in self.commits():
-            if int(c["version"]) == version:
-                return c
-        raise VersionNotFound(f"version {version} does not exist")
+    def _commit_row(self, version: int) -> dict:
+        if version not in self._entries:
+            if version not in self.versions():
+                raise VersionNotFound(f"version {version} does not exist")
+            entry = json.loads(read_text(self.spark, f"{self.commits_dir}/{version:020d}.json"))
+            self._entries[version] = dict(entry, timestamp=from_micros(entry["commit_micros"]))
+        return self._entries[version]
 
     # -- physical reads -------------------------------------------------------
 
@@ -196,8 +201,7 @@ class VersionedTable:
 
     def _copies(self, versions: list[int], schema: T.StructType) -> DataFrame:
         """Row copies written by the given committed versions, with their keys."""
-        attempts = self._rows_attempts()
-        paths = [self._rows_path(w, attempts[w]) for w in versions if w in attempts]
+        paths = [self._rows_path(w, attempt) for w, attempt in self._rows_attempts(versions).items()]
         out_schema = self._row_schema(schema).add("_version", T.LongType(), False)
         if not paths:
             return self.spark.createDataFrame([], out_schema)
@@ -211,8 +215,8 @@ class VersionedTable:
 
     def _removed(self, versions: list[int]) -> DataFrame | None:
         """Keys removed by the given committed versions, with ``_removed_in``."""
-        attempts = {int(c["version"]): c["removals_attempt"] for c in self.commits() if c["removals_attempt"]}
-        paths = [self._removals_path(r, attempts[r]) for r in versions if r in attempts]
+        attempts = {r: self._commit_row(r)["removals_attempt"] for r in versions}
+        paths = [self._removals_path(r, attempt) for r, attempt in attempts.items() if attempt]
         if not paths:
             return None
         return (
@@ -274,7 +278,7 @@ class VersionedTable:
         return self.history().groupBy("operation").agg(F.count(F.lit(1)).alias("versions"))
 
     def version_count(self) -> int:
-        return len(self.commits())
+        return len(self.versions())
 
     def diff(self, a: int, b: int) -> DataFrame:
         """Rows of version ``b`` not in version ``a``, as a multiset difference over
@@ -427,15 +431,14 @@ class VersionedTable:
         and the version that removed it (``removed``: a delete, an update of it,
         or a later overwrite or restore; null while it is still live)."""
         schema = self._require_schema()
-        versions = [int(c["version"]) for c in self.commits()]
+        versions = self.versions()
         copies = self._copies(versions, schema).select("_version", "_row_id", *cols)
         removed = self._removed(versions)
         if removed is not None:
             copies = copies.join(removed, ["_version", "_row_id"], "left")
         else:
             copies = copies.withColumn("_removed_in", F.lit(None).cast("long"))
-        # The version map has one row per version, a bound fixed by the log.
-        with_base = copies.join(F.broadcast(self._next_base_map()), "_version", "left")
+        with_base = copies.join(self._next_base_map(), "_version", "left")
         return with_base.select(
             F.col("_version").alias("written"),
             F.least("_removed_in", "_next_base").alias("removed"),
@@ -466,7 +469,7 @@ class VersionedTable:
         )
         purged = self.unreadable_versions()
         all_versions = self.spark.createDataFrame(
-            [(int(c["version"]),) for c in self.commits() if int(c["version"]) not in purged], "version bigint"
+            [(v,) for v in self.versions() if v not in purged], "version bigint"
         )
         zero = F.lit(0).cast("bigint")
         return all_versions.join(per_version, "version", "left").select(
@@ -485,12 +488,12 @@ class VersionedTable:
         """Versions erased by an earlier purge."""
         return {int(v) for m in self._purges() for v in m["unreadable_versions"]}
 
-    def _rows_attempts(self) -> dict[int, str]:
-        """The folder that holds each version's row copies: as committed, or as the last purge left it."""
-        attempts = {int(c["version"]): c["rows_attempt"] for c in self.commits() if c["rows_attempt"]}
+    def _rows_attempts(self, versions: list[int]) -> dict[int, str]:
+        """The folders that hold the row copies of ``versions``: as committed, or as the last purge left them."""
+        attempts = {v: self._commit_row(v)["rows_attempt"] for v in versions}
         for mark in self._purges():
-            attempts |= {int(v): kept for v, kept in mark.get("kept_attempts", {}).items()}
-        return attempts
+            attempts |= {int(v): kept for v, kept in mark.get("kept_attempts", {}).items() if int(v) in attempts}
+        return {v: attempt for v, attempt in attempts.items() if attempt}
 
     def _check_readable(self, version: int) -> None:
         if version in self.unreadable_versions():
@@ -527,7 +530,7 @@ class VersionedTable:
 
         affected = sorted({int(s["written"]) for s in spans})
         if affected:
-            replaced = self._rows_attempts()
+            replaced = self._rows_attempts(affected)
             kept = self._keep_unexpired(affected, horizon)
             purge_id = to_micros(_dt.datetime.now(_dt.timezone.utc))
             record = {

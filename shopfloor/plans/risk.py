@@ -34,8 +34,9 @@ def machine_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scaled_machine_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five features standardised across machines."""
-    features, model = fitted(spark, tables_dir)
-    return clustering.scale_features(model, features)
+    features = _features(spark, tables_dir)
+    points = clustering.clustering_points(features)
+    return clustering.scale_features(None if points.isEmpty() else clustering.fit_scaler(points), features)
 
 
 def machine_cluster_model(spark: SparkSession, tables_dir: str) -> DataFrame:

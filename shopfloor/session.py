@@ -82,24 +82,27 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} already exists; another writer may have committed it")
 
 
-def read_texts(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """Contents of the files in ``folder`` whose names end with ``suffix``,
-    ordered by name; hidden files (in-progress writes) are skipped."""
+def list_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Names of the files in ``folder`` that end with ``suffix``, in order; hidden
+    files (in-progress writes) are skipped."""
     jpath, fs = _fs(spark, folder)
-    if not fs.exists(jpath):
-        return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
-        name = status.getPath().getName()
-        if name.startswith((".", "_")) or not name.endswith(suffix):
-            continue
-        stream = fs.open(status.getPath())
-        try:
-            out.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-    return out
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return sorted(n for n in names if n.endswith(suffix) and not n.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file."""
+    jpath, fs = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def read_texts(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Contents of the files that ``list_names`` finds."""
+    return [read_text(spark, f"{folder}/{name}") for name in list_names(spark, folder, suffix)]
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -19,7 +19,7 @@ back to a sort-merge join when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.parsing import (
@@ -39,17 +39,25 @@ LINE_COLUMNS = ["file_name", "line_no", "line"]
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the CSV files under ``path`` as ``(file_name, line_no, line)``.
 
-    Each file is read whole by one task (``wholetext``) so that line numbers are
-    exact; this suits files of bounded size such as per-line exports.
+    Large files are read in splits, by many tasks. A line's number is its place in
+    its split plus the lines of the file's earlier splits, which are counted first:
+    one row per split, joined back to the lines.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("file_name", "_start")
+        .agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    )
+    return lines.join(splits, ["file_name", "_start"]).select(
+        "file_name", (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line"
     )
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", r"\n\z", "")
-    return files.select(
-        "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def _typed(raw: dict[str, Column]) -> list[Column]:

@@ -141,3 +141,19 @@ def test_multiset_difference_with_hot_rows(spark):
     counts = spark.createDataFrame([("x", 23), ("y", 0), ("z", 5)], "k string, n long")
     rep = Counter(r[0] for r in multiset.replicate(counts, "n", chunk=4).collect())
     assert rep == Counter({"x": 23, "z": 5})
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_running_max_with_many_rows(spark, reuse):
+    """The result must not depend on whether Spark reuses a shuffle."""
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        frame = spark.range(20_000).select(F.col("id").alias("k"), F.pmod(F.xxhash64("id"), F.lit(1_000_000)).alias("v"))
+        got = running_max_before(frame, ["k"], "v", "m", ranges=16).orderBy("k").collect()
+        top = None
+        for r in got:
+            assert r["m"] == top
+            top = r["v"] if top is None else max(top, r["v"])
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import os
+
+from pyspark.sql import functions as F
+
 from shopfloor import cli
+from shopfloor.operators.versions import VersionedTable
 from shopfloor.plans import reporting
+from shopfloor.streaming import sensor_stream
 from tests.frames import assert_same_rows, rows
 
 
@@ -21,3 +29,40 @@ def test_versions_command_resumes(spark, sf0001, workdir, capsys):
     first = capsys.readouterr().out
     assert cli.main(args) == 0
     assert capsys.readouterr().out == first
+
+
+def test_stored_table_commands(spark, workdir, capsys):
+    def run(*args):
+        assert cli.main([args[0], "--table", f"{workdir}/t", *args[1:]]) == 0
+        return capsys.readouterr().out.splitlines()
+
+    def values(name):
+        return sorted(r["n"] for r in spark.read.parquet(f"{workdir}/{name}").collect())
+
+    table = VersionedTable(spark, f"{workdir}/t")
+    start = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    table.overwrite(spark.range(3).toDF("n"), start)
+    table.append(spark.range(3, 5).toDF("n"), start + dt.timedelta(days=1))
+    table.delete(F.col("n") == 0, start + dt.timedelta(days=2))
+    assert [line.split("\t")[::2] for line in run("history")] == [["2", "DELETE"], ["1", "WRITE"], ["0", "WRITE"]]
+    run("read", "--out", f"{workdir}/now")
+    run("read", "--out", f"{workdir}/first", "--version", "0")
+    run("read", "--out", f"{workdir}/then", "--time", "2025-03-04T12:00:00")
+    run("diff", "--out", f"{workdir}/diff", "0", "2")
+    assert (values("now"), values("first"), values("then"), values("diff")) == ([1, 2, 3, 4], [0, 1, 2], [0, 1, 2, 3, 4], [3, 4])
+    assert run("restore", "0") == ["latest version 3"]
+    assert run("purge", "--hours", "1")[-1] == "3\treadable"
+    run("read", "--out", f"{workdir}/restored")
+    assert values("restored") == [0, 1, 2]
+
+
+def test_alert_stream_command(spark, workdir):
+    """One machine, made up for the test, reports a high defect rate in one window."""
+    os.makedirs(f"{workdir}/feed")
+    reading = {"machine_id": 7, "temperature": 70.0, "pressure": 14.0, "vibration": 0.3, "power_consumption": 45.0,
+               "production_rate": 98.0, "defect_rate": 50.0, "timestamp": "2025-03-03T00:00:05", "shift": "Morning"}
+    with open(f"{workdir}/feed/a.json", "w") as fh:
+        fh.write(json.dumps(reading) + "\n")
+    args = ["--feed", f"{workdir}/feed", "--table", f"{workdir}/alerts", "--checkpoint", f"{workdir}/progress"]
+    assert cli.main(["alerts", *args, "--drain"]) == 0
+    assert [r["machine_id"] for r in sensor_stream.read_table(spark, f"{workdir}/alerts").collect()] == [7]

@@ -319,3 +319,23 @@ def test_read_sensor_files(spark, workdir):
     got = sorted(json_lines.read_sensor_files(spark, workdir).collect(), key=lambda r: r["corrupt"])
     assert [(r["machine_id"], r["corrupt"]) for r in got] == [(3, False), (None, True)]
     assert got[0]["file_name"].endswith("a.json") and got[0]["arrived_at"] is not None
+
+
+def test_large_csv_file_is_read_by_several_tasks(spark, workdir):
+    """Line numbers stay exact across splits, and both bindings read every line."""
+    os.makedirs(workdir, exist_ok=True)
+    data = [f"{i},70.0,14.0,0.3,45.0,98.0,1.0,2025-03-03 00:00:00,Morning" for i in range(2000)]
+    with open(f"{workdir}/big.csv", "w") as fh:
+        fh.write("\n".join([",".join(READING_COLUMNS), *data]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert spark.read.text(workdir).rdd.getNumPartitions() > 5
+        lines = csv_lines.read_csv_lines(spark, workdir)
+        assert [r["line"] for r in lines.orderBy("line_no").collect()][1:] == data
+        assert [r["line_no"] for r in lines.select("line_no").orderBy("line_no").collect()] == list(range(1, 2002))
+        for validated in (True, False):
+            got = csv_lines.read_readings_csv(spark, workdir, validated).select("machine_id").collect()
+            assert sorted(r["machine_id"] for r in got) == list(range(2000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -10,9 +10,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shopfloor.operators import versions
 from shopfloor.operators.versions import SchemaMismatch, VersionedTable, VersionNotFound
 from shopfloor.plans import versioning
 from shopfloor.schema import READING_COLUMNS, READING_SCHEMA
+from shopfloor.session import read_text
 from tests.frames import rows
 
 T0 = dt.datetime(2025, 3, 3)
@@ -278,7 +280,6 @@ def test_read_by_time_when_clocks_go_back(spark, workdir, monkeypatch):
 @pytest.mark.parametrize("step", ["_keep_unexpired", "write_text_atomically", "_erase_replaced"])
 def test_interrupted_purge_loses_nothing(spark, workdir, monkeypatch, step):
     """Stopped at any step, each version either reads in full or fails."""
-    from shopfloor.operators import versions
 
     table = VersionedTable(spark, f"{workdir}/t")
     day = lambda n: dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc)
@@ -302,3 +303,15 @@ def test_interrupted_purge_loses_nothing(spark, workdir, monkeypatch, step):
         again.read(0)
     assert [again.read(v).count() for v in (1, 2)] == [1, 2]
     assert spark.read.parquet(again.rows_dir).where("machine_id = 1").count() == 0
+
+
+def test_latest_version_opens_only_what_it_needs(spark, workdir, monkeypatch):
+    """A read opens the commit files since the last overwrite, not the whole log."""
+    table = VersionedTable(spark, f"{workdir}/t")
+    for i in range(6):
+        table.overwrite(spark.range(i).toDF("n"))
+    table.append(spark.range(1).toDF("n"))
+    opened = []
+    monkeypatch.setattr(versions, "read_text", lambda s, path: opened.append(path[-7:]) or read_text(s, path))
+    assert VersionedTable(spark, f"{workdir}/t").read().count() == 6
+    assert sorted(opened) == ["05.json", "06.json"]
