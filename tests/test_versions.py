@@ -280,7 +280,6 @@ def test_read_by_time_when_clocks_go_back(spark, workdir, monkeypatch):
 @pytest.mark.parametrize("step", ["_keep_unexpired", "write_text_atomically", "_erase_replaced"])
 def test_interrupted_purge_loses_nothing(spark, workdir, monkeypatch, step):
     """Stopped at any step, each version either reads in full or fails."""
-
     table = VersionedTable(spark, f"{workdir}/t")
     day = lambda n: dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc)
     table.overwrite(spark.createDataFrame([reading(1, 1.0), reading(2, 2.0)], READING_SCHEMA), day(1))
