@@ -14,6 +14,7 @@ Commands:
   content at a version, at a time (ISO form, UTC unless it names a zone) or now;
 * ``diff --table DIR --out DIR OLD NEW`` - write the rows of version NEW that
   version OLD lacks;
+* ``changes --table DIR --out DIR`` - write the rows that each version added or removed;
 * ``restore --table DIR VERSION`` - make a version's content the latest again;
 * ``purge --table DIR [--hours N]`` - erase rows that only versions replaced
   more than N hours before the latest commit hold;
@@ -64,6 +65,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sensor_range_violations": reporting.sensor_range_violations,
     "duplicate_readings": reporting.duplicate_readings,
     "machine_reporting_gaps": reporting.machine_reporting_gaps,
+    "alert_incidents": reporting.alert_incidents,
+    "machine_baseline_outliers": reporting.machine_baseline_outliers,
+    "defect_rate_forecast": reporting.defect_rate_forecast,
     "machine_features": risk.machine_features,
     "scaled_machine_features": risk.scaled_machine_features,
     "machine_cluster_model": risk.machine_cluster_model,
@@ -110,6 +114,7 @@ def _add_table_commands(sub: argparse._SubParsersAction) -> None:
     diff = command("diff", "write the rows that a version has and an older one lacks", "--out")
     diff.add_argument("old", type=int)
     diff.add_argument("new", type=int)
+    command("changes", "write the rows that each version added or removed", "--out")
     command("restore", "make an earlier version the latest again").add_argument("version", type=int)
     command("purge", "erase rows of long replaced versions").add_argument("--hours", type=float, default=168.0)
     alerts = command("alerts", "run the window alert stream", "--feed", "--checkpoint")
@@ -125,6 +130,8 @@ def _run_table_command(spark: SparkSession, args: argparse.Namespace) -> None:
         table.read(args.version, args.time).write.mode("errorifexists").parquet(args.out)
     elif args.command == "diff":
         table.diff(args.old, args.new).write.mode("errorifexists").parquet(args.out)
+    elif args.command == "changes":
+        table.change_feed().write.mode("errorifexists").parquet(args.out)
     elif args.command == "restore":
         print(f"latest version {table.restore(args.version)}")
     elif args.command == "purge":

@@ -33,7 +33,7 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -445,37 +445,74 @@ class VersionedTable:
             *cols,
         )
 
+    def _changes(self, *cols: str) -> DataFrame:
+        """For each version and distinct row over ``cols``: the copies it added
+        less those it removed, as ``_net`` (never 0)."""
+        written = F.struct(F.col("written").alias("version"), F.lit(1).alias("_copies"))
+        removed = F.struct(F.col("removed").alias("version"), F.lit(-1).alias("_copies"))
+        return (
+            self.lifetimes(*cols)
+            .select(*cols, F.inline(F.array(written, removed)))
+            .where(F.col("version").isNotNull())
+            .groupBy("version", *cols)
+            .agg(F.sum("_copies").alias("_net"))
+            .where(F.col("_net") != 0)
+        )
+
     def version_profile(self) -> DataFrame:
         """Per readable version: rows in its content and distinct machines (null
-        counts as one). One pass over all copies: copies are grouped by (machine, written,
-        removed) first, and only those groups are spread over the versions that
-        hold them."""
-        latest = self.latest_version()
-        if latest is None:
+        counts as one). Rows are counted at the versions that changed a machine's
+        number of them; running totals give the rest."""
+        if self.latest_version() is None:
             return self.spark.createDataFrame([], "version bigint, row_count bigint, machine_count bigint")
-        groups = self.lifetimes("machine_id").groupBy("machine_id", "written", "removed").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        held = groups.withColumn(
-            "version",
-            F.explode(F.sequence(F.col("written"), F.coalesce(F.col("removed") - 1, F.lit(latest).cast("long")))),
+        held = F.sum("_net").over(Window.partitionBy("machine_id").orderBy("version"))
+        steps = (
+            self._changes("machine_id")
+            .withColumn("_held", held)
+            .groupBy("version")
+            .agg(
+                F.sum("_net").alias("_rows"),
+                F.sum((F.col("_held") > 0).cast("int") - (F.col("_held") > F.col("_net")).cast("int")).alias("_machines"),
+            )
         )
-        per_version = held.groupBy("version").agg(
-            F.sum("n").cast("bigint").alias("row_count"),
-            (
-                F.count_distinct("machine_id")
-                + F.max(F.col("machine_id").isNull().cast("int"))
-            ).cast("bigint").alias("machine_count"),
+        # One row per version from here on.
+        purged = self.unreadable_versions()
+        log = self.spark.createDataFrame([(v, v not in purged) for v in self.versions()], "version bigint, readable boolean")
+        so_far, zero = Window.orderBy("version"), F.lit(0).cast("bigint")
+        return (
+            log.join(steps, "version", "left")
+            .select(
+                "version",
+                "readable",
+                F.coalesce(F.sum("_rows").over(so_far), zero).alias("row_count"),
+                F.coalesce(F.sum("_machines").over(so_far), zero).alias("machine_count"),
+            )
+            .where("readable")
+            .drop("readable")
         )
+
+    def change_feed(self) -> DataFrame:
+        """Rows that each version added or removed, compared with the version before.
+
+        One row per version and distinct row: ``version``, ``committed_at``,
+        ``change_type`` (``insert`` or ``delete``), ``copies`` and the table's
+        columns. Applied in order to an empty table, the feed gives every version's
+        content. Rows that an overwrite or restore leaves as they were are not in
+        it. After a purge, a version is left out if it or the one before it can no
+        longer be read.
+        """
+        names = self._require_schema().fieldNames()
         purged = self.unreadable_versions()
-        all_versions = self.spark.createDataFrame(
-            [(v,) for v in self.versions() if v not in purged], "version bigint"
+        log = self.spark.createDataFrame(
+            [(int(c["version"]), c["timestamp"]) for c in self.commits() if not purged & {c["version"], c["version"] - 1}],
+            "version bigint, committed_at timestamp",
         )
-        zero = F.lit(0).cast("bigint")
-        return all_versions.join(per_version, "version", "left").select(
+        return self._changes(*names).join(log, "version").select(
             "version",
-            F.coalesce("row_count", zero).alias("row_count"),
-            F.coalesce("machine_count", zero).alias("machine_count"),
+            "committed_at",
+            F.when(F.col("_net") > 0, "insert").otherwise("delete").alias("change_type"),
+            F.abs("_net").alias("copies"),
+            *names,
         )
 
     # -- retention ----------------------------------------------------------------

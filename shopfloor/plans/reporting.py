@@ -6,9 +6,11 @@ to the columns the job uses and pushes threshold filters into it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import alerts, gaps, graph, quality, reports, windows
+from shopfloor.operators import alerts, baselines, forecast, gaps, graph, incidents, quality, reports, windows
 from shopfloor.schema import READING_COLUMNS
 from shopfloor.session import load_table
 
@@ -163,3 +165,18 @@ def shift_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose reported shift disagrees with the plant's shift hours."""
     readings, hours = (load_table(spark, tables_dir, name) for name in ("readings", "shift_hours"))
     return quality.shift_label_mismatch(readings.select(*READING_COLUMNS), hours)
+
+
+def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive alert windows of a machine as one incident: start, peak, recovery."""
+    return incidents.alert_incidents(windows.window_metrics(readings(spark, tables_dir)))
+
+
+def machine_baseline_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings outside the range that is usual for their own machine."""
+    return baselines.baseline_outliers(readings(spark, tables_dir))
+
+
+def defect_rate_forecast(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Each machine's mean defect rate on a day, forecast from its earlier readings."""
+    return forecast.defect_forecast(readings(spark, tables_dir), day)

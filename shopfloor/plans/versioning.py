@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from shopfloor.functions import multiset
 from shopfloor.operators import alerts, reports
-from shopfloor.operators.versions import VersionedTable, from_micros, to_micros, utc_time
+from shopfloor.operators.versions import HISTORY_SCHEMA, VersionedTable, from_micros, to_micros, utc_time
 from shopfloor.plans.ingest import csv_line_table, ingest_csv
 from shopfloor.schema import READING_COLUMNS, READING_SCHEMA
 from shopfloor.session import fresh_dir, load_table, read_texts, write_text_atomically
@@ -84,6 +84,36 @@ def _match(request):
     return cond
 
 
+def _in_order(changes: DataFrame) -> list[dict]:
+    """The change requests, each once, in the order in which they are applied."""
+    # Times travel as microseconds: a local time is ambiguous when clocks change.
+    ordered = changes.dropDuplicates(["change_id"]).orderBy("requested_at", "change_id")
+    times = {c: F.unix_micros(F.col(c).cast("timestamp")) for c in ("requested_at", "as_of")}
+    return [
+        row.asDict() | {c: None if row[c] is None else utc_time(row[c]) for c in times}
+        for row in ordered.withColumns(times).collect()
+    ]
+
+
+def _accepted(requests: list[dict], accepted_files: DataFrame) -> set[str]:
+    """Of the CSV files that the requests name, those with an accepted header."""
+    named = sorted({r["source_file"] for r in requests if r["source_file"] is not None})
+    if not named:
+        return set()
+    return {r["file_name"] for r in accepted_files.where(F.col("file_name").isin(named)).select("file_name").collect()}
+
+
+def _refusal(request: dict, accepted: set[str], commit_times: list[int]) -> str | None:
+    """Why a request adds no version to a table with these commit times; None if it adds one."""
+    operation, as_of = request["operation"], request["as_of"]
+    if operation in ("OVERWRITE", "APPEND"):
+        return None if request["source_file"] in accepted else "bad_header"
+    if operation == "RESTORE":
+        found = as_of is not None and any(t <= to_micros(as_of) for t in commit_times)
+        return None if found else "no_version_at_time"
+    return None if operation in ("UPDATE", "DELETE") else "unknown_operation"
+
+
 def apply_changes(
     table: VersionedTable,
     changes: DataFrame,
@@ -98,34 +128,20 @@ def apply_changes(
     accepted. ``max_requests`` stops after that many requests (applied or
     refused), leaving the rest for a later run.
     """
-    spark = table.spark
-    # Times travel as microseconds: a local time is ambiguous when clocks change.
-    ordered = changes.dropDuplicates(["change_id"]).orderBy("requested_at", "change_id")
-    times = {c: F.unix_micros(F.col(c).cast("timestamp")) for c in ("requested_at", "as_of")}
-    requests = [
-        row.asDict() | {c: None if row[c] is None else utc_time(row[c]) for c in times}
-        for row in ordered.withColumns(times).collect()
-    ]
-    refused = {int(r["change_id"]) for r in _rejections(table)}
-    done = table.committed_change_ids() | refused
-    pending = [r for r in requests if int(r["change_id"]) not in done]
-    if max_requests is not None:
-        pending = pending[:max_requests]
-
-    named = sorted({r["source_file"] for r in pending if r["source_file"] is not None})
-    accepted = set()
-    if named:
-        wanted = spark.createDataFrame([(n,) for n in named], "file_name string")
-        accepted = {r["file_name"] for r in accepted_files.join(wanted, "file_name", "left_semi").collect()}
+    done = table.committed_change_ids() | {int(r["change_id"]) for r in _rejections(table)}
+    pending = [r for r in _in_order(changes) if int(r["change_id"]) not in done][:max_requests]
+    accepted = _accepted(pending, accepted_files)
+    commit_times = [c["commit_micros"] for c in table.commits()]
 
     for req in pending:
         op, when, cid = req["operation"], req["requested_at"], int(req["change_id"])
+        reason = _refusal(req, accepted, commit_times)
+        if reason:
+            _reject(table, req, reason)
+            continue
         if op in ("OVERWRITE", "APPEND"):
-            if req["source_file"] not in accepted:
-                _reject(table, req, "bad_header")
-                continue
             rows = source_rows.where(F.col("file_name") == F.lit(req["source_file"])).select(*READING_COLUMNS)
-            if op == "OVERWRITE" or table.latest_version() is None:
+            if op == "OVERWRITE":
                 table.overwrite(rows, when, cid)
             else:
                 table.append(rows, when, cid)
@@ -133,16 +149,37 @@ def apply_changes(
             table.update(_match(req), {"defect_rate": F.lit(req["new_defect_rate"]).cast("double")}, when, cid)
         elif op == "DELETE":
             table.delete(_match(req), when, cid)
-        elif op == "RESTORE":
-            if req["as_of"] is None or not [c for c in table.commits() if c["commit_micros"] <= to_micros(req["as_of"])]:
-                _reject(table, req, "no_version_at_time")
-                continue
-            table.restore(table.version_at(req["as_of"]), when, cid)
         else:
-            _reject(table, req, "unknown_operation")
+            table.restore(table.version_at(req["as_of"]), when, cid)
+        commit_times.append(to_micros(when))
     return len(pending)
 
 
+def planned_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """History and refusals that the folder's change requests lead to on a new table.
+
+    Both follow from the requests and the headers of the CSV files they name, so no
+    reading is parsed or written.
+    """
+    requests = _in_order(load_table(spark, tables_dir, "table_changes"))
+    named = sorted({r["source_file"] for r in requests if r["source_file"] is not None})
+    lines = csv_line_table(spark, tables_dir).where(F.col("file_name").isin(named))
+    accepted = _accepted(requests, file_headers(lines).where("accepted"))
+    commit_times, history, refused = [], [], []
+    for req in requests:
+        op, micros, cid = req["operation"], to_micros(req["requested_at"]), int(req["change_id"])
+        reason = _refusal(req, accepted, commit_times)
+        if reason:
+            refused.append((cid, from_micros(micros), op, reason))
+        else:
+            history.append((len(history), from_micros(micros), op if op in ("UPDATE", "DELETE") else "WRITE", cid))
+            commit_times.append(micros)
+    return (
+        spark.createDataFrame(history[::-1], HISTORY_SCHEMA),
+        spark.createDataFrame(refused, REJECTION_SCHEMA),
+    )
+
+
 def stage_sources(
     spark: SparkSession, tables_dir: str, run_dir: str, files: list[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -188,7 +225,7 @@ def versioned_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version with its commit time, operation and request id."""
-    return build_table(spark, tables_dir).history()
+    return planned_log(spark, tables_dir)[0]
 
 
 def version_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,18 +257,22 @@ def restore_version(spark: SparkSession, tables_dir: str, v: int = 0) -> DataFra
 
 def history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions per operation."""
-    return build_table(spark, tables_dir).history_summary()
+    return version_history(spark, tables_dir).groupBy("operation").agg(F.count(F.lit(1)).alias("versions"))
 
 
 def version_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of versions in the history."""
-    table = build_table(spark, tables_dir)
-    return table.history().agg(F.count(F.lit(1)).alias("versions"))
+    return version_history(spark, tables_dir).agg(F.count(F.lit(1)).alias("versions"))
 
 
 def rejected_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change requests the table refused, with the reason."""
-    return rejected_changes(build_table(spark, tables_dir))
+    return planned_log(spark, tables_dir)[1]
+
+
+def version_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that each version added or removed."""
+    return build_table(spark, tables_dir).change_feed()
 
 
 def kpi_dashboard_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """A path and the file system that holds it, as Hadoop objects."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -70,7 +71,7 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     The text goes to a hidden file next to the target first and is then renamed
     into place. An existing target is never replaced: that is an error.
     """
-    jpath, fs = _fs(spark, path)
+    jpath, fs = file_system(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{jpath.getName()}.tmp")
     out = fs.create(tmp, True)
@@ -85,14 +86,14 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
 def list_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Names of the files in ``folder`` that end with ``suffix``, in order; hidden
     files (in-progress writes) are skipped."""
-    jpath, fs = _fs(spark, folder)
+    jpath, fs = file_system(spark, folder)
     names = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
     return sorted(n for n in names if n.endswith(suffix) and not n.startswith((".", "_")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Content of a small text file."""
-    jpath, fs = _fs(spark, path)
+    jpath, fs = file_system(spark, path)
     stream = fs.open(jpath)
     try:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -107,6 +108,6 @@ def read_texts(spark: SparkSession, folder: str, suffix: str) -> list[str]:
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that the calling job created in this run."""
-    jpath, fs = _fs(spark, path)
+    jpath, fs = file_system(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
+from shopfloor.operators.versions import VersionedTable
 from shopfloor.plans import versioning
 from shopfloor.session import load_table
-from tests.frames import rows
+from tests.frames import assert_same_rows, rows
 from tests.test_ingest import _norm, py_classify
 
 
@@ -62,7 +63,16 @@ def test_build_equals_replay(spark, data_root, scale):
     history = sorted((r["version"], r["timestamp"], r["operation"]) for r in table.history().collect())
     assert history == [(i, v[0], v[1]) for i, v in enumerate(versions)]
     assert sorted((r["change_id"], r["reason"]) for r in versioning.rejected_changes(table).collect()) == sorted(rejected)
+    planned, refused = versioning.planned_log(spark, folder)
+    assert_same_rows(rows(planned), rows(table.history()))
+    assert_same_rows(rows(refused), rows(versioning.rejected_changes(table)))
+    feed, copy = defaultdict(list), Counter()
+    for version, _, change, copies, *row in rows(VersionedTable(spark, table.path).change_feed()):
+        feed[version].append((tuple(row), copies if change == "insert" else -copies))
     for i, (_, _, content) in enumerate(versions):
         got = Counter(rows(table.read(i)))
         want = Counter(tuple(_norm(v) for v in r) for r in content)
         assert got == want, f"version {i}"
+        for row, copies in feed[i]:
+            copy[row] += copies
+        assert +copy == want and min(copy.values(), default=0) >= 0, f"feed up to version {i}"

@@ -49,6 +49,9 @@ def test_stored_table_commands(spark, workdir, capsys):
     run("read", "--out", f"{workdir}/first", "--version", "0")
     run("read", "--out", f"{workdir}/then", "--time", "2025-03-04T12:00:00")
     run("diff", "--out", f"{workdir}/diff", "0", "2")
+    run("changes", "--out", f"{workdir}/changes")
+    changes = [(r["version"], r["change_type"], r["n"]) for r in spark.read.parquet(f"{workdir}/changes").collect()]
+    assert sorted(changes) == [(0, "insert", 0), (0, "insert", 1), (0, "insert", 2), (1, "insert", 3), (1, "insert", 4), (2, "delete", 0)]
     assert (values("now"), values("first"), values("then"), values("diff")) == ([1, 2, 3, 4], [0, 1, 2], [0, 1, 2, 3, 4], [3, 4])
     assert run("restore", "0") == ["latest version 3"]
     assert run("purge", "--hours", "1")[-1] == "3\treadable"

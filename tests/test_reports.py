@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shopfloor.operators import alerts, gaps, graph, quality, reports, windows
+from shopfloor.operators import alerts, baselines, forecast, gaps, graph, incidents, quality, reports, windows
 from shopfloor.plans import reporting
 from shopfloor.schema import READING_SCHEMA
 from tests.frames import assert_same_rows, duck, rows
@@ -37,6 +37,8 @@ SQL_CASES = [
     ("sensor_range_violations", reporting.sensor_range_violations, quality.SENSOR_RANGE_VIOLATIONS_SQL),
     ("duplicate_readings", reporting.duplicate_readings, quality.DUPLICATE_READINGS_SQL),
     ("machine_reporting_gaps", reporting.machine_reporting_gaps, gaps.MACHINE_REPORTING_GAPS_SQL),
+    ("alert_incidents", reporting.alert_incidents, incidents.ALERT_INCIDENTS_SQL),
+    ("machine_baseline_outliers", reporting.machine_baseline_outliers, baselines.BASELINE_OUTLIERS_SQL),
 ]
 
 
@@ -144,6 +146,8 @@ def test_odd_rows_match_sql(odd, workdir):
         (alerts.maintenance_priority(alerts.maintenance_candidates(odd)), alerts.MAINTENANCE_PRIORITY_SQL),
         (alerts.quality_alerts(odd), alerts.QUALITY_ALERTS_SQL),
         (windows.window_metrics(odd), windows.WINDOW_METRICS_30S_SQL),
+        (incidents.alert_incidents(windows.window_metrics(odd)), incidents.ALERT_INCIDENTS_SQL),
+        (baselines.baseline_outliers(odd), baselines.BASELINE_OUTLIERS_SQL),
         (reports.reading_profile(odd), reports.READING_PROFILE_SQL),
         (reports.reading_preview(odd, 10), reports.READING_PREVIEW_SQL),
     ]:
@@ -259,3 +263,38 @@ def test_shift_labels_against_plant_hours(spark):
         spark.createDataFrame(data, READING_SCHEMA), spark.createDataFrame(hours * 2, "shift string, start_time string, end_time string")
     )
     assert {r["machine_id"]: r["expected_shift"] for r in found.collect()} == {1: "Evening", 3: "Night"}
+
+
+def test_incidents_span_midnight_and_silence(spark):
+    # Made-up defect rates at seconds around midnight; the 30-second window from 23:59:30 on has two shifts.
+    midnight = dt.datetime(2025, 3, 4)
+    cases = [(-60, 1.0, "Night"), (-30, 5.0, "Night"), (-20, 1.0, "Morning"), (0, 3.0, "Night"), (600, 2.0, "Night"), (630, 1.8, "Night"), (660, 9.0, "Night")]
+    data = [(7, 70.0, 14.0, 0.3, 45.0, 98.0, rate, midnight + dt.timedelta(seconds=s), shift) for s, rate, shift in cases]
+    found = incidents.alert_incidents(windows.window_metrics(spark.createDataFrame(data, READING_SCHEMA)))
+
+    def at(seconds):
+        return midnight + dt.timedelta(seconds=seconds)
+
+    assert sorted(tuple(r)[1:5] for r in found.collect()) == [(at(-30), at(630), 3, 5.0), (at(660), at(690), 1, 9.0)]
+    assert {r["recovered_at"] for r in found.collect()} == {at(630), None}
+
+
+def test_forecast_uses_earlier_days_only(spark, sf001):
+    frame = reporting.readings(spark, sf001)
+    found = forecast.defect_forecast(frame)
+    day = found.first()["day"]
+    earlier = frame.where(F.col("timestamp") < F.lit(day).cast("timestamp"))
+    again = forecast.defect_forecast(earlier, day)
+    predicted = ["machine_id", "predicted_defect_rate"]
+    assert_same_rows(rows(again.select(*predicted)), rows(found.select(*predicted)))
+    assert again.where("actual_defect_rate is not null").count() == 0
+    rate = F.nanvl("defect_rate", F.lit(None).cast("double"))
+    means = earlier.where("machine_id is not null").groupBy("machine_id").agg(F.avg(rate).alias("mean")).where("mean is not null")
+    assert means.count() == found.count()
+    error = lambda c: F.sqrt(F.avg((F.col(c) - F.col("actual_defect_rate")) ** 2))
+    ours, plain = found.join(means, "machine_id").select(error("predicted_defect_rate"), error("mean")).first()
+    assert ours <= 1.1 * plain
+
+
+def test_forecast_of_nothing(spark):
+    assert forecast.defect_forecast(spark.createDataFrame([], READING_SCHEMA)).collect() == []
