@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.operators import clustering
-from shopfloor.plans import risk
+from shopfloor.plans import reporting, risk
 from shopfloor.session import load_table
 from tests.frames import assert_same_rows, duck, rows
 
@@ -143,3 +143,12 @@ def test_separate_groups_are_found(spark):
     want = [(x - statistics.mean(rates)) / statistics.stdev(rates) for x in rates]
     z = {r["machine_id"]: r["z_avg_defect_rate"] for r in clustering.scale_features(model, features).collect()}
     assert [z[m] for m in range(12)] == pytest.approx(want)
+
+
+def test_work_list_shows_priority_and_risk(spark, sf0001):
+    levels = {r["machine_id"]: r["risk_level"] for r in risk.cluster_risk_levels(spark, sf0001).collect()}
+    listed = reporting.maintenance_priority(spark, sf0001).collect()
+    want = [(r["machine_id"], r["defect_rate"], r["maintenance_priority"], levels.get(r["machine_id"])) for r in listed]
+    assert want and {w[3] for w in want} - {None}
+    found = risk.maintenance_with_risk_level(spark, sf0001)
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, want))

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.operators import alerts, baselines, forecast, gaps, graph, incidents, quality, reports, windows
-from shopfloor.plans import reporting
+from shopfloor.plans import reporting, versioning
 from shopfloor.schema import READING_SCHEMA
-from tests.frames import assert_same_rows, duck, rows
+from tests.frames import assert_same_rows, duck, duck_frames, rows
 
 SQL_CASES = [
     ("reading_profile", reporting.reading_profile, reports.READING_PROFILE_SQL),
@@ -298,3 +298,15 @@ def test_forecast_uses_earlier_days_only(spark, sf001):
 
 def test_forecast_of_nothing(spark):
     assert forecast.defect_forecast(spark.createDataFrame([], READING_SCHEMA)).collect() == []
+
+
+def test_views_answer_sql(spark, presses):
+    reports.register_views(presses)
+    assert_same_rows(rows(spark.sql("SELECT * FROM factory_telemetry")), rows(presses))
+    assert_same_rows(rows(spark.sql("SELECT * FROM manufacturing_kpis")), rows(reports.kpi_dashboard(presses)))
+
+
+def test_dashboard_of_latest_version(spark, sf0001):
+    latest = versioning.versioned_table_build(spark, sf0001).toPandas()
+    found = versioning.kpi_dashboard_latest_version(spark, sf0001)
+    assert_same_rows(rows(found), rows(duck_frames(reports.KPI_DASHBOARD_SQL, readings=latest)))
