@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopfloor.session import fresh_dir
 
@@ -28,6 +29,31 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+#: Partial sums are added up in this many places before they meet.
+SUMS = 32
+
+
+def added_up(partial: DataFrame, key: str, sums: str, kind: type) -> DataFrame:
+    """``(key, sums)``: the arrays of numbers in ``sums``, as bytes, added up for each key.
+
+    They are added first in groups of partitions, and read one by one, so that no
+    task holds more than a few however many partitions there are.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = name = None
+        for batch in batches:
+            name = batch.column(key).slice(0, 1) if name is None else name
+            for value in batch.column(sums):
+                values = np.frombuffer(value.as_buffer(), kind)
+                total = values.copy() if total is None else np.add(total, values, out=total)
+        yield pa.RecordBatch.from_arrays([name, pa.array([total.tobytes()], pa.binary())], [key, sums])
+
+    placed = partial.select(key, sums, F.pmod(F.spark_partition_id(), F.lit(SUMS)).alias("_place"))
+    schema = partial.select(key, sums).schema
+    return placed.groupBy(key, "_place").applyInArrow(add, schema).groupBy(key).applyInArrow(add, schema)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``size`` bytes."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

@@ -6,27 +6,28 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import LOWER, slices, split_words, written
+from shopfloor.llm.common import LOWER, added_up, slices, split_words, written
 from shopfloor.session import load_table
 
-#: Words, most frequent first, whose counts every task holds; the others' are joined.
+#: Words, most frequent first, that the neural model tells apart and whose counts every task holds.
 FREQUENT = 1 << 18
-#: Classes that the neural model tells apart: the most frequent words, and one for the rest.
-CLASSES = 256
+#: Classes of words of like frequency. A word's probability is that of its class, times its own within it.
+CLASSES = 512
 SIZE = 16
 CONTEXT = 4
-NOISE = 16
+NOISE = 64
 BATCH = 4096
+#: Tokens after which the vectors of single words are adjusted.
+ROUND = 8 * BATCH
 #: Contexts scored at once: their scores for all classes stay in a core's cache.
 SCORED = 512
-#: Partial models are added up in this many places before they reach the driver.
-SUMS = 32
+#: Values of a partial model that are added up together.
+PIECE = 1 << 16
 
 #: The token that ends each text; no word is empty.
 END = np.uint64(xxhash.xxh64_intdigest(b"")).astype(np.int64)
@@ -63,111 +64,178 @@ def token_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return counted.groupBy("token").agg(F.sum("n").alias("n")).where("n > 0")
 
 
+def _gathered(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the ``values`` of each of ``n`` rows."""
+    rows = rows.ravel()
+    columns = np.ascontiguousarray(values.reshape(len(rows), -1).T, float)
+    return np.stack([np.bincount(rows, column, n) for column in columns], axis=1)
+
+
 @dataclass
 class Model:
-    """Counts of the frequent tokens, and the log-bilinear model over token classes.
+    """Counts of the frequent tokens, and a log-bilinear model over them in two levels.
 
-    The class after a context has the score (sum over its places of weight * left
-    vector) . right vector + bias. Classes from ``CLASSES`` on only mark the start.
+    Words are numbered by frequency; one more number stands for all rarer and unseen
+    tokens, and the last one for the start of a text. A context is the sum over its
+    places of weight * (left vector of the word's class + that of the word). Classes
+    have the score context . right vector + bias, and so have the words of a class
+    among themselves, with their log counts as biases.
     """
 
     hashes: np.ndarray  # of the frequent tokens, sorted
     counts: np.ndarray
-    classes: np.ndarray
+    words: np.ndarray
     n_tokens: int
     n_distinct: int
+    classes: np.ndarray  # of each word
+    starts: np.ndarray  # first word of each class, and the number of words
     noise: np.ndarray  # probability of each class by counts alone
-    other_weight: float  # of all tokens in the last class, and one unseen, with 0.5 added to each count
+    bias: np.ndarray  # of each word in its class
+    other_weight: float  # of all tokens that are not frequent, and one unseen, with 0.5 added to each count
     parts: list[np.ndarray] = field(default_factory=list)
 
     @staticmethod
     def start(frequent: list[tuple[int, int]], n_tokens: int, n_distinct: int) -> "Model":
-        """A model that knows the counts (most frequent first) and no contexts yet."""
+        """A model that knows the counts (most frequent first) and no contexts yet.
+
+        Half of the classes have one word. The others share the rest so that each has
+        the same sum of square roots of counts, which takes the fewest comparisons.
+        """
         top = np.array(frequent, np.int64).reshape(-1, 2)
-        classes = np.minimum(np.arange(len(top)), CLASSES - 1)
-        weight = np.zeros(CLASSES)
-        named = top[: CLASSES - 1, 1]
-        weight[: len(named)] = named + 0.5
-        other = n_tokens - named.sum() + 0.5 * (n_distinct - len(named)) + 0.5
-        weight[-1] = other
-        noise = np.maximum(weight, 1e-9) / weight.sum()
-        order, random = np.argsort(top[:, 0]), np.random.default_rng(1)
+        other = n_tokens - top[:, 1].sum() + 0.5 * (n_distinct - len(top)) + 0.5
+        alone = CLASSES // 2
+        roots = np.cumsum(np.sqrt(top[alone:, 1]))
+        shared = np.ceil(roots / max(roots[-1:], default=1) * (CLASSES - alone - 1)).astype(np.int64) + alone
+        group = np.concatenate([np.arange(min(alone, len(top))), shared, [CLASSES]])
+        starts = np.flatnonzero(np.diff(group, prepend=-1, append=CLASSES + 1))
+        classes = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        weight = np.append(top[:, 1] + 0.5, other)
+        noise = np.bincount(classes, weight) / weight.sum()
+        order, random, n = np.argsort(top[:, 0]), np.random.default_rng(1), len(noise)
         parts = [
-            random.normal(0, 0.5, (CLASSES + 1, SIZE)),  # left vectors; the last stands before a text
-            np.zeros((CLASSES, SIZE)),  # right vectors
+            random.normal(0, 0.5, (n + 1, SIZE)),  # left vectors of classes; the last stands before a text
+            np.zeros((n, SIZE)),  # right vectors of classes
             np.ones((CONTEXT, SIZE)) / CONTEXT,  # weights by place
-            np.log(noise)[:, None],  # biases
+            np.log(noise)[:, None],  # biases of classes
+            random.normal(0, 0.1, (len(weight) + 1, SIZE)),  # left vectors of words
+            np.zeros((len(weight), SIZE)),  # right vectors of words
         ]
         return Model(
-            top[order, 0], top[order, 1], classes[order], n_tokens, n_distinct, noise, other,
-            [part.astype(np.float32) for part in parts],
+            top[order, 0], top[order, 1], order, n_tokens, n_distinct, np.append(classes, n), starts, noise,
+            np.log(weight).astype(np.float32), other, [part.astype(np.float32) for part in parts],
         )
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (-1: not a frequent token) and class of each token."""
-        if not len(self.hashes):
-            return np.full(len(hashes), -1), np.full(len(hashes), CLASSES - 1)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        """Count (-1: not a frequent token) and number of each token."""
+        rest = len(self.hashes)
+        if not rest:
+            return np.full(len(hashes), -1), np.full(len(hashes), rest)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), rest - 1)
         known = self.hashes[at] == hashes
-        return np.where(known, self.counts[at], -1), np.where(known, self.classes[at], CLASSES - 1)
+        return np.where(known, self.counts[at], -1), np.where(known, self.words[at], rest)
 
-    @staticmethod
-    def contexts(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The classes of the tokens before each token, nearest first."""
-        place = np.arange(len(classes)) - np.repeat(offsets[:-1], np.diff(offsets))
-        before = np.full((len(classes), CONTEXT), CLASSES)
+    def contexts(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The words before each token, nearest first."""
+        place = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
+        before = np.full((len(words), CONTEXT), len(self.hashes) + 1)
         for back in range(1, CONTEXT + 1):
             there = place >= back
-            before[there, back - 1] = classes[np.flatnonzero(there) - back]
+            before[there, back - 1] = words[np.flatnonzero(there) - back]
         return before
 
-    def learn(self, classes: np.ndarray, before: np.ndarray, random: np.random.Generator, past: list[np.ndarray]) -> None:
-        """One step of noise-contrastive estimation with Adagrad (``past``: squared gradients)."""
-        left, right, weights, bias = self.parts
-        noise = random.choice(CLASSES, NOISE, p=self.noise)
-        vectors = left[before]
+    def _by_class(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        """The places of the tokens of each class with several words, and these words."""
+        classes = self.classes[words]
+        order = np.argsort(classes.astype(np.int16), kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(len(self.noise) + 1))
+        for c in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.starts) > 1)):
+            yield order[ends[c] : ends[c + 1]], slice(self.starts[c], self.starts[c + 1])
+
+    def learn(self, words: np.ndarray, before: np.ndarray, random: np.random.Generator, past: list[np.ndarray]) -> None:
+        """One round of training with Adagrad (``past``: squared gradients).
+
+        Classes learn by noise-contrastive estimation, the words in them by their
+        exact likelihood.
+        """
+        slopes = np.concatenate([
+            self._learn_classes(words[at : at + BATCH], before[at : at + BATCH], random, past)
+            for at in range(0, len(words), BATCH)
+        ])
+        _, _, weights, _, left, right = self.parts
+        hidden = self._hidden(before)
+        for places, members in self._by_class(words):
+            own, context = right[members], hidden.take(places, axis=0)
+            wanted = words[places] - members.start
+            scores = context @ own.T + self.bias[members]
+            scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+            scores /= -scores.sum(axis=1, keepdims=True)
+            scores[np.arange(len(wanted)), wanted] += 1
+            slopes[places] += scores @ own
+            gradient = scores.T @ context
+            # One step size for the class, so that a word moves by what was seen of it.
+            squares = past[5][members.start]
+            squares += (gradient**2).mean()
+            own += 0.1 * gradient / np.sqrt(squares + 1e-10)
+        met, at = np.unique(before, return_inverse=True)
+        gradient = _gathered(at, slopes[:, None, :] * weights, len(met))
+        past[4][met] += gradient**2
+        left[met] += 0.1 * gradient / np.sqrt(past[4][met] + 1)
+
+    def _learn_classes(
+        self, words: np.ndarray, before: np.ndarray, random: np.random.Generator, past: list[np.ndarray]
+    ) -> np.ndarray:
+        """One step for the classes; returns the gradients by context."""
+        left, right, weights, bias, own, _ = self.parts
+        classes, places, n = self.classes[words], self.classes[before], len(self.noise)
+        noise = random.choice(n, NOISE, p=self.noise)
+        vectors = left.take(places, axis=0) + own.take(before, axis=0)
         hidden = np.einsum("bcs,cs->bs", vectors, weights)
         log_noise = np.log(NOISE * self.noise).astype(np.float32)
-        true = (hidden * right[classes]).sum(axis=1) + bias[classes, 0] - log_noise[classes]
+        wanted = right.take(classes, axis=0)
+        true = np.einsum("bs,bs->b", hidden, wanted) + bias[classes, 0] - log_noise[classes]
         false = hidden @ right[noise].T + bias[noise, 0] - log_noise[noise]
         up, down = 1 / (1 + np.exp(true)), -1 / (1 + np.exp(-false))
-        slope = up[:, None] * right[classes] + down @ right[noise]
-        pulled = slope[:, None, :] * weights
-
-        def gathered(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-            width = values.shape[-1]
-            cells = (rows.reshape(-1, 1) * width + np.arange(width)).ravel()
-            return np.bincount(cells, values.ravel(), n * width).reshape(n, width)
-
+        slope = up[:, None] * wanted + down @ right[noise]
         gradients = [
-            gathered(before, pulled, CLASSES + 1),
-            gathered(np.append(classes, noise), np.concatenate([up[:, None] * hidden, down.T @ hidden]), CLASSES),
+            _gathered(places, slope[:, None, :] * weights, n + 1),
+            _gathered(np.append(classes, noise), np.concatenate([up[:, None] * hidden, down.T @ hidden]), n),
             np.einsum("bs,bcs->cs", slope, vectors),
-            gathered(np.append(classes, noise), np.append(up, down.sum(axis=0))[:, None], CLASSES),
+            _gathered(np.append(classes, noise), np.append(up, down.sum(axis=0))[:, None], n),
         ]
         for part, gradient, squares in zip(self.parts, gradients, past):
             gradient = gradient / len(classes)
             squares += gradient**2
             part += (0.1 * gradient / np.sqrt(squares + 1e-10)).astype(np.float32)
+        return slope
 
-    def log_probabilities(self, classes: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each class after its context, normalised over all classes."""
-        left, right, weights, bias = self.parts
-        found = np.empty(len(classes))
-        # One vector per class and place, weighted beforehand.
-        placed = left[:, None, :] * weights
-        hidden = placed[before[:, 0], 0]
+    def _hidden(self, before: np.ndarray) -> np.ndarray:
+        """The vector of each context."""
+        left, _, weights, _, own, _ = self.parts
+        vectors = left.take(self.classes, axis=0) + own
+        hidden = vectors.take(before[:, 0], axis=0) * weights[0]
         for place in range(1, CONTEXT):
-            hidden += placed[before[:, place], place]
-        columns, bias = np.ascontiguousarray(right.T), bias[:, 0]
-        for at in range(0, len(classes), SCORED):
-            part = slice(at, at + SCORED)
-            scores = hidden[part] @ columns
-            scores += bias
-            wanted = scores[np.arange(len(scores)), classes[part]]
-            top = scores.max(axis=1)
-            scores -= top[:, None]
-            found[part] = wanted - top - np.log(np.exp(scores, out=scores).sum(axis=1))
+            hidden += vectors.take(before[:, place], axis=0) * weights[place]
+        return hidden
+
+    def log_probabilities(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each word after its context, normalised over all words."""
+        _, right, _, bias, _, own = self.parts
+        hidden, found = self._hidden(before), np.zeros(len(words))
+
+        def add(places: np.ndarray, wanted: np.ndarray, vectors: np.ndarray, bias: np.ndarray) -> None:
+            columns, size = np.ascontiguousarray(vectors.T), max(1, SCORED * CLASSES // len(vectors))
+            for at in range(0, len(places), size):
+                part = places[at : at + size]
+                scores = hidden.take(part, axis=0) @ columns
+                scores += bias
+                chosen = scores[np.arange(len(part)), wanted[at : at + size]]
+                top = scores.max(axis=1)
+                scores -= top[:, None]
+                found[part] += chosen - top - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+        add(np.arange(len(words)), self.classes[words], right, bias[:, 0])
+        for places, members in self._by_class(words):
+            add(places, words[places] - members.start, own[members], self.bias[members])
         return found
 
 
@@ -191,38 +259,44 @@ def _most_frequent(counts: DataFrame) -> list[tuple[int, int]]:
 def train(docs: DataFrame, counts: DataFrame, text: str = "text") -> Model:
     """Fit the model to all texts of ``docs``, whose ``token_counts`` are ``counts``.
 
-    Each task runs through its own texts from the same start, and the models are
-    averaged by the tokens that they saw.
+    Each task runs through its own texts from the same start. The models are averaged
+    by the tokens that they saw, and the vectors of a word by how often they saw it.
     """
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     model = Model.start(_most_frequent(counts), *total)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, random, seen = sent.value, np.random.default_rng(2), 0
+        own, random = sent.value, np.random.default_rng(2)
         own = Model(**{**own.__dict__, "parts": [part.copy() for part in own.parts]})
-        past = [np.zeros(part.shape) for part in own.parts]
+        past = [np.zeros(part.shape, np.float32) for part in own.parts]
+        # Words that a task never sees are sent as zeros, which take little room.
+        seen = np.zeros(len(own.classes))
         for batch in (part for whole in batches for part in slices(whole, "_text")):
             codes, offsets, hashes = tokens(batch.column("_text"))
-            classes = own.look_up(hashes)[1][codes]
-            before = own.contexts(classes, offsets)
+            words = own.look_up(hashes)[1][codes]
+            before = own.contexts(words, offsets)
             # Neighbours are alike, so a step takes tokens from all over the slice.
-            order = random.permutation(len(classes))
-            for at in range(0, len(order), BATCH):
-                own.learn(classes[order[at : at + BATCH]], before[order[at : at + BATCH]], random, past)
-            seen += len(classes)
-        weighted = np.concatenate([part.ravel() for part in own.parts]).astype(float) * seen
-        yield pa.RecordBatch.from_pydict({"n": pa.array([seen]), "parts": pa.array([weighted.tobytes()], pa.binary())})
-
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"n": [part["n"].sum()], "parts": [sum(map(np.frombuffer, part["parts"])).tobytes()]})
-
-    trained = docs.select(F.col(text).alias("_text")).mapInArrow(run, "n long, parts binary")
-    rows = trained.groupBy(F.pmod(F.monotonically_increasing_id(), F.lit(SUMS))).applyInPandas(add, "n long, parts binary").collect()
-    if seen := sum(row["n"] for row in rows):
-        flat, at = sum(np.frombuffer(row["parts"]) for row in rows) / seen, 0
-        for i, part in enumerate(model.parts):
-            model.parts[i] = flat[at : at + part.size].reshape(part.shape).astype(np.float32)
+            order = random.permutation(len(words))
+            for at in range(0, len(order), ROUND):
+                own.learn(words[order[at : at + ROUND]], before[order[at : at + ROUND]], random, past)
+            seen += np.bincount(words, minlength=len(seen))
+            seen[-1] += batch.num_rows
+        weights = [*[np.full(1, seen[:-1].sum())] * 4, seen, seen[:-1]]
+        flat = np.concatenate([seen, *((part * w[:, None]).ravel() for part, w in zip(own.parts, weights))]).astype(np.float32)
+        for piece, at in enumerate(range(0, len(flat), PIECE)):
+            values = pa.array([flat[at : at + PIECE].tobytes()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([piece]), values], ["piece", "sums"])
+
+    trained = docs.select(F.col(text).alias("_text")).mapInArrow(run, "piece long, sums binary")
+    rows = sorted(added_up(trained, "piece", "sums", np.float32).collect())
+    if rows:
+        flat = np.concatenate([np.frombuffer(row["sums"], np.float32) for row in rows])
+        seen, at = flat[: len(model.classes)], len(model.classes)
+        weights = [*[np.full(1, seen[:-1].sum())] * 4, seen, seen[:-1]]
+        for i, (part, weight) in enumerate(zip(model.parts, weights)):
+            mean = flat[at : at + part.size].reshape(part.shape) / np.maximum(weight, 1)[:, None]
+            model.parts[i] = np.where(weight[:, None] > 0, mean, part).astype(np.float32)
             at += part.size
     return model
 
@@ -232,10 +306,10 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
 
     Adds ``n_tokens``, ``n_known`` (tokens that ``counts`` has), ``train_tokens``,
     ``base_score`` (every token by its count alone) and ``score`` (by the model; a
-    token outside the named classes is its class, then its share of it by count).
+    token that is not frequent is one of all such, then its share of them by count).
     Null texts are one end token. The counts of rare tokens are joined, not sent.
     """
-    added = ["n_tokens", "n_sent", "base", "model", "n_other"]
+    added = ["n_tokens", "n_sent", "base", "model"]
     rest = [c for c in docs.columns if c not in (text, "row", "rare", "n_known", "train_tokens", "base_score", "score", *added)]
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -243,14 +317,13 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
         own = sent.value
         for batch in (part for whole in batches for part in slices(whole, "_text")):
             codes, offsets, hashes = tokens(batch.column("_text"))
-            n, classes = own.look_up(hashes)
+            n, words = own.look_up(hashes)
             rare = n[codes] < 0
             weight = np.where(n < 0, 0, np.log10(np.maximum(n, 0) + 0.5))[codes]
-            classes = classes[codes]
-            other = classes == CLASSES - 1
-            modelled = own.log_probabilities(classes, own.contexts(classes, offsets)) / np.log(10) + weight * other
+            words = words[codes]
+            modelled = own.log_probabilities(words, own.contexts(words, offsets)) / np.log(10)
             starts = offsets[:-1]
-            sums = [np.add.reduceat(x, starts, dtype=kind) for x, kind in ((~rare, np.int64), (weight, float), (modelled, float), (other, np.int64))]
+            sums = [np.add.reduceat(x, starts, dtype=kind) for x, kind in ((~rare, np.int64), (weight, float), (modelled, float))]
             ends = np.concatenate([[0], np.cumsum(rare)])[offsets]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[codes[rare]]))
             yield pa.RecordBatch.from_arrays(
@@ -258,7 +331,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
             )
 
     kept = docs.select(*rest, F.col(text).alias("_text"))
-    kinds = ["long", "long", "double", "double", "long"]
+    kinds = ["long", "long", "double", "double"]
     schema = kept.select(*rest, *(F.lit(0).cast(k).alias(c) for c, k in zip(added, kinds)), F.array().cast("array<long>").alias("rare")).schema
     scored = written(kept.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left")
@@ -273,7 +346,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
         (F.col("n_sent") + F.coalesce("n_rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.col("rare_weight") - F.col("n_tokens") * float(whole)).alias("base_score"),
-        (F.col("model") + F.col("rare_weight") - F.col("n_other") * float(np.log10(model.other_weight))).alias("score"),
+        (F.col("model") + F.col("rare_weight") - (F.col("n_tokens") - F.col("n_sent")) * float(np.log10(model.other_weight))).alias("score"),
     )
 
 
