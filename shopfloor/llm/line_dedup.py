@@ -43,12 +43,12 @@ def _segment_keys(line: Column, max_edits: int) -> Column:
     return F.array(*keys)
 
 
-def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Marks of the lines that have an earlier, different line within ``max_edits``.
+def _links(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``(hash, check, other, edits)``: each line with every earlier one within ``max_edits``.
 
-    First only hashes are compared: most lines share no segment with another, and
-    their text is never moved. The rest are compared by edit distance, each until
-    one earlier line is found, so groups of similar lines are not paired off.
+    Copies count as one line, and ``other`` is the mark of the earlier one. First only
+    hashes are compared: most lines share no segment with another, and their text is
+    never moved. The rest are compared by edit distance.
     """
     keys = lines.select(*_LINE, F.inline(_segment_keys(F.col("line"), max_edits)))
     shared = (
@@ -63,43 +63,66 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     )
     probing = close.select("*", F.inline(_segment_keys(F.col("line"), max_edits)))
     a, b = probing.where("indexed").alias("a"), probing.alias("b")
-    near = (F.col("a.key") == F.col("b.key")) & (F.levenshtein("a.line", "b.line", max_edits) >= 0)
+    edits = F.levenshtein("a.line", "b.line", max_edits)
+    near = (F.col("a.key") == F.col("b.key")) & (F.col("a.first") != F.col("b.first")) & (edits >= 0)
+    mark = lambda side: F.struct(f"{side}.hash", f"{side}.check")
+    later = F.col("a.first") > F.col("b.first")
     return (
-        b.join(a, near & (F.col("a.first") < F.col("b.first")), "left_semi").select(*_LINE)
-        .union(a.join(b, near & (F.col("b.first") < F.col("a.first")), "left_semi").select(*_LINE))
+        a.join(b, near)
+        .select(
+            F.when(later, mark("a")).otherwise(mark("b")).alias("line"),
+            F.when(later, mark("b")).otherwise(mark("a")).alias("other"),
+            edits.alias("edits"),
+        )
         .distinct()
+        .select("line.*", "other", "edits")
     )
 
 
-def repeated_lines(
+def line_classes(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_edits: int = 1, min_chars: int = 20
 ) -> DataFrame:
-    """``(doc_id, doc, repeats)``: the numbers, from 0, of the lines to drop from a document.
-
-    A line is dropped if an equal one comes before it, or a different one within
-    ``max_edits`` edits (inserted, deleted or replaced characters) that first
-    occurs earlier. Documents count in the order of their ids, nulls first. Lines
-    of fewer than ``min_chars`` characters stay. ``doc`` is the hash of the text:
-    rows with the same id and text are one document. Documents with nothing to
-    drop have no row.
+    """Every place of a line that has a copy or a similar line: ``(doc_id, doc, n, line, links, dropped)``.
+
+    ``n`` is the line's number in its document, from 0, and ``line`` the same mark for
+    all its copies. ``links`` has the mark of each different line that first occurs
+    earlier and is within ``max_edits`` edits (inserted, deleted or replaced
+    characters), with their number; it stands at the first copy only. A line is
+    ``dropped`` if it has a link or an earlier copy. Documents count in the order of
+    their ids, nulls first. Lines of fewer than ``min_chars`` characters have no links.
+    ``doc`` is the hash of the text: rows with the same id and text are one document.
     """
     lines = _lines(docs, doc_id, text, min_chars)
-    near = _near_repeats(lines, max_edits).withColumn("near", F.lit(True))
+    links = written(_links(lines, max_edits), "links")
+    linked = (
+        links.select(*_LINE, F.struct("other", "edits").alias("link"))
+        .union(links.select("other.*", F.lit(None).cast(links.select(F.struct("other", "edits")).schema[0].dataType)))
+        .groupBy(*_LINE)
+        .agg(F.collect_list("link").alias("links"))
+    )
     seen = lines.select(*_LINE, F.struct(*_PLACE).alias("place"))
     verdicts = (
         seen.groupBy(*_LINE).agg(F.min("place").alias("first"), F.max("place").alias("last"))
-        .join(near, _LINE, "left")
-        .where("near or first != last")
+        .join(linked, _LINE, "left")
+        .where("links is not null or first != last")
     )
-    return (
-        seen.join(verdicts, _LINE)
-        .where("near or place != first")
-        .select("place.*")
-        .groupBy("doc_id", "doc")
-        .agg(F.array_sort(F.collect_set("n")).alias("repeats"))
+    return seen.join(verdicts, _LINE).select(
+        "place.*",
+        F.struct(*_LINE).alias("line"),
+        F.when(F.col("place") == F.col("first"), F.array_sort("links")).alias("links"),
+        (F.coalesce(F.size("links") > 0, F.lit(False)) | (F.col("place") != F.col("first"))).alias("dropped"),
     )
 
 
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
+    """``(doc_id, doc, repeats)``: the numbers, from 0, of the lines to drop from a document.
+
+    They are those that ``line_classes`` marks. Documents with nothing to drop have no row.
+    """
+    dropped = line_classes(docs, doc_id, text, **options).where("dropped")
+    return dropped.groupBy("doc_id", "doc").agg(F.array_sort(F.collect_set("n")).alias("repeats"))
+
+
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
     """``docs`` with the ``repeated_lines`` cut from their texts; null texts stay null."""
     found = repeated_lines(docs, doc_id, text, **options).toDF("_id", "_doc", "_repeats")
@@ -113,11 +136,14 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
 
 def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of every document, and which of them repeat an earlier line of the corpus."""
+    """Lines of every document, which of them repeat an earlier line, and the classes and links of all such lines."""
     docs = load_table(spark, tables_dir, "documents")
-    found = repeated_lines(docs).withColumnRenamed("doc_id", "_id")
+    found = line_classes(docs).groupBy(F.col("doc_id").alias("_id"), "doc").agg(
+        F.array_sort(F.collect_set(F.when(F.col("dropped"), F.col("n")))).alias("repeats"),
+        F.array_sort(F.collect_set(F.struct("n", "line", "links"))).alias("classes"),
+    )
     sizes = docs.select("doc_id", F.xxhash64("text").alias("_doc"), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
-    none = F.array().cast("array<int>")
+    none = lambda name: F.coalesce(name, F.array().cast(found.schema[name].dataType)).alias(name)
     return sizes.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_doc") == F.col("doc")), "left").select(
-        "doc_id", "n_lines", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeats"), F.coalesce("repeats", none).alias("repeats")
+        "doc_id", "n_lines", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeats"), none("repeats"), none("classes")
     )
