@@ -12,11 +12,11 @@ _LINE = ["hash", "check"]
 _PLACE = ["doc_id", "doc", "n"]
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
-    """Every line long enough to judge, with its place and a 128-bit mark of its text."""
+def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Every line that is not blank, with its place and a 128-bit mark of its text."""
     return (
         docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
-        .where(F.length("line") >= min_chars)
+        .where(F.trim("line", F.lit(" \t\r\x0b\x0c")) != "")
         .withColumns({"hash": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
     )
 
@@ -89,11 +89,12 @@ def line_classes(
     earlier and is within ``max_edits`` edits (inserted, deleted or replaced
     characters), with their number; it stands at the first copy only. A line is
     ``dropped`` if it has a link or an earlier copy. Documents count in the order of
-    their ids, nulls first. Lines of fewer than ``min_chars`` characters have no links.
+    their ids, nulls first. Blank lines
+    stay, and lines of fewer than ``min_chars`` characters have no links, only copies.
     ``doc`` is the hash of the text: rows with the same id and text are one document.
     """
-    lines = _lines(docs, doc_id, text, min_chars)
-    links = written(_links(lines, max_edits), "links")
+    lines = _lines(docs, doc_id, text)
+    links = written(_links(lines.where(F.length("line") >= min_chars), max_edits), "links")
     linked = (
         links.select(*_LINE, F.struct("other", "edits").alias("link"))
         .union(links.select("other.*", F.lit(None).cast(links.select(F.struct("other", "edits")).schema[0].dataType)))
