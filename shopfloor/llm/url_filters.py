@@ -6,6 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: The host in a URL, with or without a scheme, user and port. Other parts may hold any characters.
+_HOST = (
+    r"^\s*(?![a-zA-Z][a-zA-Z0-9+.\-]*:(?!//|\d))(?:(?:[a-zA-Z][a-zA-Z0-9+.\-]*:)?//)?+(?:[^/?#\\]*@)?"
+    r"(\[[^\]/?#\\]*\]|[^:/?#\\@\s\[\]]+)(?::\d*)?\s*(?:[/?#\\]|$)"
+)
+
+
 def list_intervals(changes: DataFrame) -> DataFrame:
     """``(pattern, valid_from, valid_to)``: when each list entry was active.
 
@@ -24,7 +31,7 @@ def list_intervals(changes: DataFrame) -> DataFrame:
 
 def url_host(url: Column) -> Column:
     """Host of a URL in lower case, without a final dot; null if there is none."""
-    return F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit("."))
+    return F.nullif(F.rtrim(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(".")), F.lit(""))
 
 
 def _domains(host: Column) -> Column:
