@@ -158,13 +158,14 @@ def contamination(
     if it is shorter. ``n_hit`` counts the document's words inside an occurrence of
     any window, ``items`` lists the items with one, as sorted strings, and
     ``near_items`` also those of which a window occurs with single words up to
-    ``slop`` places off. Null and blank texts and items match nothing; repeated
+    ``slop`` places off. Items without an id are searched for, but not
+    listed. Null and blank texts match nothing; repeated
     documents are each reported. The benchmark is searched for in blocks of
     bounded size, each sent to all tasks.
     """
     index = positional_index(docs, doc_id, text)
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")).where(
-        "item is not null and text is not null"
+        "text is not null"
     )
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = chars // QUERY_BLOCK_CHARS + 1
@@ -174,7 +175,7 @@ def contamination(
         hits = _hits(index, Phrases([r["item"] for r in rows], [r["text"] for r in rows], window), slop)
         found = hits if found is None else found.union(hits)
     merged = found.groupBy("block", "number").agg(*(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("phrases", "near", "places")
+        F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_list(c))))).alias(c) for c in ("phrases", "near", "places")
     ))
     one = index.select("block", F.posexplode(F.arrays_zip("ids", "ends")).alias("number", "doc"), "ends")
     before = F.when(F.col("number") > 0, F.get("ends", F.col("number") - 1)).otherwise(0)
