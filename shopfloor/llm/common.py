@@ -33,6 +33,11 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
 SUMS = 32
 
 
+def placed(partial: DataFrame) -> DataFrame:
+    """``partial`` with ``_place``, one of ``SUMS`` numbers, dealt out evenly by partition."""
+    return partial.withColumn("_place", F.pmod(F.spark_partition_id(), F.lit(SUMS)))
+
+
 def added_up(partial: DataFrame, key: str, sums: str, kind: type) -> DataFrame:
     """``(key, sums)``: the arrays of numbers in ``sums``, as bytes, added up for each key.
 
@@ -49,9 +54,8 @@ def added_up(partial: DataFrame, key: str, sums: str, kind: type) -> DataFrame:
                 total = values.copy() if total is None else np.add(total, values, out=total)
         yield pa.RecordBatch.from_arrays([name, pa.array([total.tobytes()], pa.binary())], [key, sums])
 
-    placed = partial.select(key, sums, F.pmod(F.spark_partition_id(), F.lit(SUMS)).alias("_place"))
     schema = partial.select(key, sums).schema
-    return placed.groupBy(key, "_place").applyInArrow(add, schema).groupBy(key).applyInArrow(add, schema)
+    return placed(partial.select(key, sums)).groupBy(key, "_place").applyInArrow(add, schema).groupBy(key).applyInArrow(add, schema)
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

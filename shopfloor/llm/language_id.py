@@ -6,19 +6,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import slices
+from shopfloor.llm.common import added_up, slices
 from shopfloor.session import load_table
 
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
-#: Partial counts are added up in this many places before the model is built.
-SUMS = 32
 
 
 def gram_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,27 +75,20 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMode
             buckets, rows = gram_buckets(batch.column("_text").to_pylist())
             names, numbers = np.unique(np.array(batch.column("_lang").to_pylist(), object), return_inverse=True)
             for i, name in enumerate(names):
-                table = tables.setdefault(name, [0, np.zeros(BUCKETS, np.int64)])
-                table[0] += int((numbers == i).sum())
-                table[1] += np.bincount(buckets[numbers[rows] == i], minlength=BUCKETS)
-        for name, (n, table) in tables.items():
-            yield pa.RecordBatch.from_pydict(
-                {"lang": pa.array([name]), "n": pa.array([n]), "grams": pa.array([table.tobytes()], pa.binary())}
-            )
-
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(table, np.int64) for table in part["grams"])
-        return pd.DataFrame({"lang": part["lang"].iloc[:1], "n": part["n"].sum(), "grams": [total.tobytes()]})
+                # The last number counts the texts.
+                table = tables.setdefault(name, np.zeros(BUCKETS + 1, np.int64))
+                table[:-1] += np.bincount(buckets[numbers[rows] == i], minlength=BUCKETS)
+                table[-1] += (numbers == i).sum()
+        for name, table in tables.items():
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([name]), "grams": pa.array([table.tobytes()], pa.binary())})
 
-    schema = "lang string, n long, grams binary"
     known = docs.where(F.col(lang).isNotNull()).select(F.col(text).alias("_text"), F.col(lang).alias("_lang"))
-    tables = known.mapInArrow(count, schema)
-    partial = tables.groupBy("lang", F.pmod(F.monotonically_increasing_id(), F.lit(SUMS))).applyInPandas(add, schema)
-    rows = sorted(partial.groupBy("lang").applyInPandas(add, schema).collect(), key=lambda row: row["lang"])
+    tables = known.mapInArrow(count, "lang string, grams binary")
+    rows = sorted(added_up(tables, "lang", "grams", np.int64).collect(), key=lambda row: row["lang"])
     if not rows:
         return None
-    grams = np.array([np.frombuffer(row["grams"], np.int64) for row in rows]) + 1.0
-    n = np.array([row["n"] for row in rows], float)
+    counts = np.array([np.frombuffer(row["grams"], np.int64) for row in rows])
+    grams, n = counts[:, :-1] + 1.0, counts[:, -1].astype(float)
     return LanguageModel(
         [row["lang"] for row in rows], np.log(n / n.sum()), np.log(grams / grams.sum(axis=1, keepdims=True))
     )
