@@ -55,10 +55,12 @@ class ImpactGrid:
 
     def opened(self) -> OpenGrid:
         """The grid with pointers to quarters, for searches."""
-        there = (self.quadrants[:, None] >> np.arange(4, dtype=np.uint8)) & 1
-        below = np.cumsum(there, dtype=np.int32).reshape(-1, 4) + 1  # cell 0 stands for nothing, cell 1 is the root
-        pointers = np.concatenate([np.zeros(4, np.int32), (below * there).ravel().astype(np.int32)])
-        return OpenGrid(self.height, pointers, np.concatenate([[0], self.best]))
+        there = ((self.quadrants[:, None] >> np.arange(4, dtype=np.uint8)) & 1).ravel()
+        quarters = np.zeros(4 + len(there), np.int32)  # cell 0 stands for nothing, cell 1 is the root
+        np.cumsum(there, dtype=np.int32, out=quarters[4:])
+        quarters[4:] += 1
+        quarters[4:] *= there
+        return OpenGrid(self.height, quarters, np.concatenate([np.zeros(1, np.int32), self.best]))
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ class OpenGrid:
             _, _, level, start, cells = heapq.heappop(heap)
             side = 4 * cells + 2 * ((terms >> (self.height - 1 - level)[:, None]) & 1)
             cells = np.concatenate([self.quarters[side], self.quarters[side + 1]])
-            bound = self.best[cells] @ weights
+            bound = self.best[cells] @ weights  # in 64 bits
             level, start = np.tile(level + 1, 2), np.concatenate([2 * start, 2 * start + 1])
             single = (level == self.height) & (bound >= least)
             if single.any():

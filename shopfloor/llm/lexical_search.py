@@ -18,7 +18,7 @@ from shopfloor.llm.impact_grid import ImpactGrid
 from shopfloor.session import load_table
 
 #: Text under one grid, in bytes.
-GRID_BYTES = 16_000_000
+GRID_BYTES = 4_000_000
 #: Distinct terms of items, counted for each item, that are searched for in one pass.
 PASS_TERMS = 500_000
 
@@ -26,6 +26,28 @@ _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 _CUT = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in bytes(range(256)).lower())
 
 
+def _count_terms(texts: pa.Array) -> np.ndarray:
+    """The number of terms in each text."""
+    counts = np.zeros(len(texts), np.int64)
+    for i, text in enumerate(texts):
+        if text.is_valid:
+            inside = np.frombuffer(b" " + text.as_buffer().to_pybytes().translate(_CUT), np.uint8) != 0x20
+            counts[i] = np.count_nonzero(inside[1:] & ~inside[:-1])
+    return counts
+
+
+def _totals(texts: DataFrame) -> tuple[int, int]:
+    """How many texts have terms, and how many terms they have."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = _count_terms(batch.column(0))
+            yield pa.RecordBatch.from_pydict({"texts": [np.count_nonzero(counts)], "terms": [counts.sum()]})
+
+    found = texts.mapInArrow(run, "texts long, terms long").agg(F.sum("texts"), F.sum("terms")).first()
+    return found[0] or 0, found[1] or 0
+
+
 def _grid(ids: pa.Array, texts: pa.Array, documents: int, terms: int) -> pa.RecordBatch | None:
     """The grid of some documents, which are numbered by rising id."""
     order = pc.sort_indices(ids, null_placement="at_start")
@@ -60,8 +82,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     in lower case. Its impact on a document grows with its number there and falls
     with the document's length against the mean. Null and empty texts have none.
     """
-    lengths = docs.select(F.regexp_count(text, F.lit(_TERM)).cast("long").alias("n")).where("n > 0")
-    documents, terms = lengths.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    documents, terms = _totals(docs.select(text))
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     schema = rows.select(
         F.lit(0).cast("long").alias("documents"), F.array("id").alias("ids"), F.array(F.lit("")).alias("terms"),
