@@ -20,7 +20,11 @@ Commands:
   more than N hours before the latest commit hold;
 * ``alerts --feed DIR --table DIR --checkpoint DIR [--drain]`` - keep the table
   of window alerts up to date with the sensor files that arrive in ``--feed``;
-  ``--drain`` ends once the files present are done.
+  ``--drain`` ends once the files present are done;
+* ``status --feed DIR --table DIR --checkpoint DIR [--drain]`` - keep what each
+  machine last reported; ``board --table DIR --out DIR`` writes it as it stands;
+* ``upsert --feed DIR --table DIR --checkpoint DIR [--drain]`` - merge the sensor
+  files into the versioned table, one reading per machine and time.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 resources and ``spark.checkpoint.dir`` are whatever the submitter configured.
@@ -37,6 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators.versions import VersionedTable, utc_time
 from shopfloor.plans import batch_job, ingest, reporting, risk, sensor_feed, versioning
+from shopfloor.schema import READING_SCHEMA
 from shopfloor.streaming import sensor_stream
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -95,6 +100,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+STREAMS = {
+    "alerts": "run the window alert stream",
+    "status": "keep what each machine last reported",
+    "upsert": "merge sensor files into a versioned table",
+}
+
+
 def _moment(text: str) -> dt.datetime:
     moment = dt.datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
@@ -117,8 +129,9 @@ def _add_table_commands(sub: argparse._SubParsersAction) -> None:
     command("changes", "write the rows that each version added or removed", "--out")
     command("restore", "make an earlier version the latest again").add_argument("version", type=int)
     command("purge", "erase rows of long replaced versions").add_argument("--hours", type=float, default=168.0)
-    alerts = command("alerts", "run the window alert stream", "--feed", "--checkpoint")
-    alerts.add_argument("--drain", action="store_true")
+    command("board", "write what each machine last reported", "--out")
+    for name, text in STREAMS.items():
+        command(name, text, "--feed", "--checkpoint").add_argument("--drain", action="store_true")
 
 
 def _run_table_command(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,9 +150,20 @@ def _run_table_command(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.command == "purge":
         for version, readable in table.purge(args.hours).orderBy("version").collect():
             print(version, "readable" if readable else "erased", sep="\t")
+    elif args.command == "board":
+        sensor_stream.read_status_board(spark, args.table).write.mode("errorifexists").parquet(args.out)
     else:
-        windows = sensor_stream.window_stream(sensor_stream.read_sensor_stream(spark, args.feed))
-        sensor_stream.start_alerts_to_table(windows, args.table, args.checkpoint, drain=args.drain).awaitTermination()
+        readings = sensor_stream.read_sensor_stream(spark, args.feed)
+        if args.command == "alerts":
+            query = sensor_stream.start_alerts_to_table(
+                sensor_stream.window_stream(readings), args.table, args.checkpoint, drain=args.drain
+            )
+        elif args.command == "status":
+            query = sensor_stream.start_status_board(readings, args.table, args.checkpoint, drain=args.drain)
+        else:
+            target = VersionedTable(spark, args.table, READING_SCHEMA, cluster_by=["timestamp"])
+            query = sensor_stream.start_versioned_upsert(readings, target, args.checkpoint, drain=args.drain)
+        query.awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> int:

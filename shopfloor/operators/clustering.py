@@ -20,7 +20,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,9 +37,13 @@ FIT_THREADS = 10
 POINTS_PER_PARTITION = 100_000
 
 
-def machine_features(readings: DataFrame) -> DataFrame:
+# MLlib wants a largest number of iterations; this one is never reached.
+_UNTIL_SETTLED = 2**31 - 1
+
+
+def machine_features(readings: DataFrame, *more: Column) -> DataFrame:
     """Per non-null machine: mean temperature, pressure, vibration and defect
-    rate, and the sample standard deviation of temperature."""
+    rate, and the sample standard deviation of temperature, then any ``more``."""
     return (
         readings.where(F.col("machine_id").isNotNull())
         .groupBy("machine_id")
@@ -49,6 +53,7 @@ def machine_features(readings: DataFrame) -> DataFrame:
             mean9("vibration").alias("avg_vibration"),
             mean9("defect_rate").alias("avg_defect_rate"),
             stddev9("temperature").alias("temp_variance"),
+            *more,
         )
     )
 
@@ -60,9 +65,12 @@ def clustering_points(features: DataFrame) -> DataFrame:
     )
 
 
-def cluster_pipeline(k: int = 3, seed: int = 42, max_iter: int = 20, tol: float = 1e-4) -> Pipeline:
+def cluster_pipeline(k: int = 3, seed: int = 42, tol: float = 1e-6) -> Pipeline:
     """Assemble the five features, z-score them (sample deviation; a constant
-    feature becomes 0) and run Euclidean k-means with k-means|| seeding."""
+    feature becomes 0) and run Euclidean k-means with k-means|| seeding.
+
+    Centres are refined until none moves further than ``tol``, so they are the means
+    of their members, however many iterations that takes."""
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"),
@@ -72,7 +80,7 @@ def cluster_pipeline(k: int = 3, seed: int = 42, max_iter: int = 20, tol: float
                 predictionCol="prediction",
                 k=k,
                 seed=seed,
-                maxIter=max_iter,
+                maxIter=_UNTIL_SETTLED,
                 tol=tol,
                 # The row solver also handles fewer distinct machines than k,
                 # where the blocked solver fails.
@@ -92,8 +100,7 @@ def fit_clusters(
     features: DataFrame,
     k: int = 3,
     seed: int = 42,
-    max_iter: int = 20,
-    tol: float = 1e-4,
+    tol: float = 1e-6,
     restarts: int = 10,
 ) -> PipelineModel | None:
     """Fit the scaler once, then k-means ``restarts`` times with seeds ``seed``,
@@ -107,7 +114,7 @@ def fit_clusters(
     the same cached data and are submitted from a few threads at once, so the
     cluster is not idle between the small per-iteration jobs.
     """
-    kmeans = cluster_pipeline(k, seed, max_iter, tol).getStages()[-1]
+    kmeans = cluster_pipeline(k, seed, tol).getStages()[-1]
     points = clustering_points(features)
     n_points = points.count()
     if n_points == 0:

@@ -13,12 +13,15 @@ table is three ordinary Parquet datasets under one folder:
     id, the version whose write replaced the whole content (``base_version``)
     and the table schema. It is written last, by the driver, through the file
     system API (write to a hidden file, then rename), so a version exists once
-    its commit file does.
+    its commit file does;
+``_times/<v>_<microseconds>.time``
+    an empty file whose name says when version ``v`` was committed, so that a read
+    by time lists names instead of opening every commit file.
 
 Version ``v`` is the copies written by versions ``base(v)..v`` minus those
 removed by versions ``base(v)+1..v``: a partition-pruned scan and an anti join,
 which Spark broadcasts when the removals are small and shuffles otherwise. An
-update is a removal plus new copies, so it writes only the rows it touches.
+update or merge is a removal plus new copies, so it writes only the rows it touches.
 
 Every write goes to a new attempt folder and the commit names it. Reads list
 the committed attempt folders explicitly, so files of a write that never
@@ -38,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions import multiset
-from shopfloor.session import list_names, read_text, read_texts, write_text_atomically
+from shopfloor.session import file_system, list_names, read_text, read_texts, write_text_atomically
 
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 _MICRO = _dt.timedelta(microseconds=1)
@@ -115,6 +118,10 @@ class VersionedTable:
     def commits_dir(self) -> str:
         return f"{self.path}/_commits"
 
+    @property
+    def times_dir(self) -> str:
+        return f"{self.path}/_times"
+
     @property
     def purges_dir(self) -> str:
         return f"{self.path}/_purges"
@@ -149,6 +156,15 @@ class VersionedTable:
     def committed_change_ids(self) -> set[int]:
         return {int(c["change_id"]) for c in self.commits() if c["change_id"] is not None}
 
+    def delivered(self, batch_id: int) -> bool:
+        """Whether a stream that numbers its batches upwards has committed this one.
+
+        Opens the newest commit files until one has a request id, which is the first
+        in a table that only the stream writes.
+        """
+        ids = (self._commit_row(version)["change_id"] for version in reversed(self.versions()))
+        return next((batch_id <= change_id for change_id in ids if change_id is not None), False)
+
     def _commit(
         self,
         operation: str,
@@ -171,6 +187,9 @@ class VersionedTable:
             "removals_attempt": removals_attempt,
             "schema_json": schema.json(),
         }
+        moment = f"{version:020d}_{micros}.time"
+        if moment not in list_names(self.spark, self.times_dir, moment):  # else left by a write that was stopped here
+            write_text_atomically(self.spark, f"{self.times_dir}/{moment}", "")
         # The commit file is written last: a version exists once it lands.
         write_text_atomically(self.spark, f"{self.commits_dir}/{version:020d}.json", json.dumps(entry))
         entry = dict(entry, timestamp=from_micros(micros))
@@ -246,10 +265,16 @@ class VersionedTable:
 
     def version_at(self, timestamp: _dt.datetime) -> int:
         """The last version committed at or before ``timestamp``."""
-        found = [int(c["version"]) for c in self.commits() if c["commit_micros"] <= to_micros(timestamp)]
-        if not found:
-            raise VersionNotFound(f"no version was committed at or before {timestamp}")
-        return max(found)
+        named: dict[int, set[int]] = {}
+        for name in list_names(self.spark, self.times_dir, ".time"):
+            version, micros = name.removesuffix(".time").split("_")
+            named.setdefault(int(version), set()).add(int(micros))
+        limit = to_micros(timestamp)
+        for version in reversed(self.versions()):
+            # A name may come from a write that never committed, so the commit decides.
+            if min(named.get(version, {limit})) <= limit and self._commit_row(version)["commit_micros"] <= limit:
+                return version
+        raise VersionNotFound(f"no version was committed at or before {timestamp}")
 
     def read(self, version: int | None = None, timestamp: _dt.datetime | None = None) -> DataFrame:
         """The table's content at ``version``, at the last version committed at or
@@ -370,6 +395,40 @@ class VersionedTable:
         removals = self._write_removals(replaced, version)
         return self._commit("UPDATE", committed_at, change_id, self._base(latest), rows, removals, schema)
 
+    def merge(
+        self,
+        frame: DataFrame,
+        keys: list[str],
+        committed_at: _dt.datetime | None = None,
+        change_id: int | None = None,
+    ) -> int:
+        """Add ``frame``'s rows in one commit, each instead of the stored rows with its ``keys``.
+
+        Rows are replaced as a whole, nulls included. A row with a null key replaces
+        none. Rows of ``frame`` that share their keys are all kept, so give each
+        identity once. Only stored rows between the smallest and the largest key of
+        ``frame`` are compared, which skips most files of a table clustered by them.
+        """
+        schema = self._require_schema()
+        latest = self.latest_version()
+        if latest is None:
+            return self.overwrite(frame, committed_at, change_id)
+        version = latest + 1
+        rows = self._write_copies(conform(frame, schema), version)
+        new = self.spark.read.schema(self._row_schema(schema)).parquet(self._rows_path(version, rows)).select(*keys)
+        stored = self._snapshot_with_keys(latest)
+        times = [k for k in keys if schema[k].dataType == T.TimestampType()]
+        whole = [k for k in keys if isinstance(schema[k].dataType, T.IntegralType)]
+        ends = {k: F.unix_micros(k) for k in times} | {k: F.col(k).cast("long") for k in whole}
+        if ends:
+            found = new.agg(*(f(end).alias(f"{f.__name__}_{k}") for k, end in ends.items() for f in (F.min, F.max))).first()
+            for k in ends:
+                low, high = found[f"min_{k}"], found[f"max_{k}"]
+                moment = F.timestamp_micros if k in times else lambda end, k=k: end.cast(schema[k].dataType)
+                stored = stored.where(F.col(k).between(moment(F.lit(low).cast("long")), moment(F.lit(high).cast("long"))))
+        removals = self._write_removals(stored.join(new.distinct(), keys, "left_semi"), version)
+        return self._commit("MERGE", committed_at, change_id, self._base(latest), rows, removals, schema)
+
     def delete(
         self, condition: Column, committed_at: _dt.datetime | None = None, change_id: int | None = None
     ) -> int:
@@ -553,11 +612,13 @@ class VersionedTable:
         expired_by = [int(c["version"]) for c in log if c["commit_micros"] < cutoff]
         horizon = max(expired_by) if expired_by else -1
 
+        # One row for each version that wrote an expired copy: its copies were
+        # held by every version from there to the last removal.
         spans = (
             self.lifetimes()
-            .where(F.col("removed").isNotNull() & (F.col("removed") <= horizon))
-            .select("written", "removed")
-            .distinct()
+            .where(F.col("removed") <= horizon)
+            .groupBy("written")
+            .agg(F.max("removed").alias("removed"))
             .collect()
         )
         unreadable = set(self.unreadable_versions())
@@ -583,27 +644,39 @@ class VersionedTable:
         rows = [(int(c["version"]), int(c["version"]) not in unreadable) for c in log]
         return self.spark.createDataFrame(rows, "version bigint, readable boolean")
 
-    def _keep_unexpired(self, written: list[int], horizon: int) -> dict[int, str]:
-        """Write the copies of each affected version that have not expired to a new
-        folder; returns the new attempt of each version."""
-        schema, kept = self._require_schema(), {}
-        expired = self.lifetimes("_row_id").where(F.col("removed").isNotNull() & (F.col("removed") <= horizon))
-        for w in written:
-            dead = expired.where(F.col("written") == w).select("_row_id")
-            keep = self._copies([w], schema).join(dead, "_row_id", "left_anti")
-            kept[w] = _attempt_id()
-            keep.select(*[f.name for f in schema.fields], "_row_id").write.parquet(self._rows_path(w, kept[w]))
-        return kept
+    def _keep_unexpired(self, written: list[int], horizon: int) -> dict[int, str | None]:
+        """Write the copies of all affected versions that have not expired to new
+        folders, in one job; returns the new attempt of each version, None if no copy is left."""
+        schema, attempt = self._require_schema(), _attempt_id()
+        expired = self.lifetimes("_row_id").where(F.col("removed") <= horizon)
+        keep = self._copies(written, schema).join(
+            expired.select(F.col("written").alias("_version"), "_row_id"), ["_version", "_row_id"], "left_anti"
+        )
+        names = [f.name for f in schema.fields]
+        self._write_folders(keep.select(*names, "_row_id", "_version", F.lit(attempt).alias("_attempt")), "append")
+        folders = {w: file_system(self.spark, self._rows_path(w, attempt)) for w in written}
+        return {w: attempt if fs.exists(path) else None for w, (path, fs) in folders.items()}
+
+    def _write_folders(self, copies: DataFrame, mode: str) -> None:
+        (
+            copies.write.mode(mode)
+            .partitionBy("_version", "_attempt")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.rows_dir)
+        )
 
     def _erase_replaced(self) -> None:
-        """Overwrite the row files that the last purge replaced with empty ones. A
-        purge that was stopped before this is finished by the next."""
+        """Overwrite the row files that the last purge replaced, in one job. Each folder
+        gets a single blank row, which no version reads. A purge that was stopped before
+        this is finished by the next."""
         marks = self._purges()
-        if not marks:
+        erased = marks[-1].get("erased_attempts", []) if marks else []
+        if not erased:
             return
-        empty = self.spark.createDataFrame([], self._row_schema(self._require_schema()))
-        for version, attempt in marks[-1].get("erased_attempts", []):
-            empty.write.mode("overwrite").parquet(self._rows_path(int(version), attempt))
+        schema = self._require_schema()
+        folders = self.spark.createDataFrame([(int(v), a) for v, a in erased], "_version long, _attempt string")
+        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        self._write_folders(folders.select(*blank, F.lit(-1).cast("long").alias("_row_id"), "_version", "_attempt"), "overwrite")
 
 
 def _attempt_id() -> str:

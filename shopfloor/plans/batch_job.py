@@ -69,7 +69,9 @@ def run_batch_job(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[st
     keep("graph_vertices", summary.graph_vertices(spark, per_key))
     keep("graph_edges", summary.graph_edges(per_key))
 
-    table = versioning.build_table(spark, tables_dir, f"{out_dir}/versioned/table")
+    table = versioning.build_table(
+        spark, tables_dir, f"{out_dir}/versioned/table", csv_rows=results["validated_readings"]
+    )
     results["versioned_table"] = table.read()
     results["version_history"] = table.history()
 

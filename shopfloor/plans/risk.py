@@ -1,8 +1,8 @@
 """Machine risk clustering jobs.
 
 The feature table has one row per machine, so it is small next to the readings
-it summarises; it is computed once per job and kept in memory while the scaler
-and k-means fit and while predictions are joined back.
+it summarises; it is computed once per job and written, for the scaler and k-means
+to fit on and for predictions to be joined back to.
 """
 
 from __future__ import annotations
@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators import alerts, clustering
 from shopfloor.plans.reporting import readings
-from shopfloor.session import load_table
+from shopfloor.session import load_table, stored
 from shopfloor.sources.json_lines import parse_sensor_json
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clustering.machine_features(readings(spark, tables_dir)).persist()
+    return stored(clustering.machine_features(readings(spark, tables_dir)), "machine-features")
 
 
 def fitted(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, PipelineModel]:
-    """Machine features (cached) and the pipeline fitted on them."""
+    """Machine features (stored) and the pipeline fitted on them."""
     features = _features(spark, tables_dir)
     return features, clustering.fit_clusters(features)
 
@@ -86,10 +86,6 @@ def stream_cluster_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     means and deviations, nearest centre."""
     features, model = fitted(spark, tables_dir)
     lines = load_table(spark, tables_dir, "sensor_json_lines")
-    parsed = parse_sensor_json(lines, keep=["file_name", "line_no"])
-    stream_features = clustering.machine_features(parsed)
-    counts = parsed.where(F.col("machine_id").isNotNull()).groupBy("machine_id").agg(
-        F.count(F.lit(1)).alias("stream_readings")
-    )
-    scored = clustering.score_machines(model, stream_features)
-    return scored.join(counts, "machine_id").select("machine_id", "stream_readings", "avg_defect_rate", "prediction")
+    stream_features = clustering.machine_features(parse_sensor_json(lines), F.count("*").alias("stream_readings"))
+    scored = clustering.score_machines(model, stored(stream_features, "feed-features"))
+    return scored.select("machine_id", "stream_readings", "avg_defect_rate", "prediction")

@@ -24,11 +24,6 @@ def withdrawn_stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrival.withdrawn_alerts(parsed_feed(spark, tables_dir))
 
 
-def watermarked_alerts_replay(spark: SparkSession, tables_dir: str, delay: str = "10 minutes") -> DataFrame:
-    """The final alerts of the watermarked stream, computed in batch."""
-    return arrival.watermarked_alerts(parsed_feed(spark, tables_dir), delay)
-
-
 def stream_alert_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detection latency of every alert the unwatermarked stream raised."""
     return arrival.alert_latency(parsed_feed(spark, tables_dir))

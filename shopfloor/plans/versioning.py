@@ -180,36 +180,31 @@ def planned_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     )
 
 
-def stage_sources(
-    spark: SparkSession, tables_dir: str, run_dir: str, files: list[str] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Validate the CSV source files once; returns (rows as a typed Parquet
-    table, accepted file names).
-
-    ``files`` limits the work to the files that requests name; the list goes
-    into the scan as an ``IN`` filter, so other files are not even read.
-    """
-    lines = csv_line_table(spark, tables_dir)
-    if files is not None:
-        lines = lines.where(F.col("file_name").isin(files))
-    rows = ingest_csv(spark, lines, f"{run_dir}/csv_rows")
-    accepted = file_headers(lines).where(F.col("accepted")).select("file_name")
-    return rows, accepted
-
-
 def build_table(
-    spark: SparkSession, tables_dir: str, table_path: str | None = None, max_requests: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    table_path: str | None = None,
+    max_requests: int | None = None,
+    csv_rows: DataFrame | None = None,
 ) -> VersionedTable:
     """Apply the folder's change requests to the table at ``table_path`` (a new
-    folder under the shared root when not given). The validated source rows are
-    staged in a new folder of this run."""
+    folder under the shared root when not given).
+
+    ``csv_rows`` are the valid rows of all CSV files, if they are there already.
+    Otherwise the files that requests name are validated once and staged in a new
+    folder of this run; the names go into the scan as an ``IN`` filter, so other
+    files are not even read.
+    """
     run_dir = fresh_dir(spark, "versioned")
     table_path = table_path or f"{run_dir}/table"
     changes = load_table(spark, tables_dir, "table_changes")
     named = [r[0] for r in changes.where(F.col("source_file").isNotNull()).select("source_file").distinct().collect()]
-    rows, accepted = stage_sources(spark, tables_dir, run_dir, named)
+    lines = csv_line_table(spark, tables_dir).where(F.col("file_name").isin(named))
+    if csv_rows is None:
+        csv_rows = ingest_csv(spark, lines, f"{run_dir}/csv_rows")
+    accepted = file_headers(lines).where(F.col("accepted")).select("file_name")
     table = VersionedTable(spark, table_path, READING_SCHEMA, cluster_by=["machine_id", "shift"])
-    apply_changes(table, changes, rows, accepted, max_requests)
+    apply_changes(table, changes, csv_rows, accepted, max_requests)
     return table
 
 

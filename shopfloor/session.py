@@ -34,6 +34,14 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/shopfloor/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame to a new folder under the shared root and read it back, so that
+    what follows neither computes it again nor keeps it in memory."""
+    path = fresh_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared root if it is not yet set."""
     sc = spark.sparkContext

@@ -4,8 +4,7 @@ The alert stream processes one landed file per micro-batch in arrival order
 (``arrived_at``, then ``file_name``). Questions about such a run can be
 answered from the stored lines alone, without replaying the stream:
 
-* which lines a watermarked run drops as too late (``late_lines``), and which
-  alerts it has emitted after the last file (``watermarked_alerts``);
+* which lines a watermarked run drops as too late (``late_lines``);
 * which alerts an unwatermarked run raised and later withdrew because late
   readings lowered a window's average (``withdrawn_alerts``), and how long
   after its window closed each alert was first raised (``alert_latency``).
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.numeric import round9
 from shopfloor.functions.scan import running_max_before
-from shopfloor.operators.windows import STREAM_WINDOW, WINDOW_ALERT_THRESHOLD, window_metrics
+from shopfloor.operators.windows import STREAM_WINDOW, WINDOW_ALERT_THRESHOLD
 from shopfloor.session import ensure_checkpoint_dir
 
 FILE_ORDER = ["arrived_at", "file_name"]
@@ -56,25 +55,6 @@ def late_lines(parsed: DataFrame, delay: str = "10 minutes", duration: str = STR
     )
 
 
-def watermarked_alerts(
-    parsed: DataFrame,
-    delay: str = "10 minutes",
-    threshold: float = WINDOW_ALERT_THRESHOLD,
-    duration: str = STREAM_WINDOW,
-) -> DataFrame:
-    """Alerts a watermarked append-mode run has emitted after its last file:
-    windows closed by the final watermark, aggregated over the lines that were
-    not dropped as late."""
-    late = late_lines(parsed, delay, duration).select("file_name", "line_no")
-    kept = parsed.join(late, ["file_name", "line_no"], "left_anti")
-    final_mark = parsed.agg((F.max("timestamp") - F.expr(f"INTERVAL {delay}")).alias("w")).first()["w"]
-    metrics = window_metrics(kept, duration)
-    if final_mark is None:
-        return metrics.limit(0)
-    closed = metrics.where(F.col("window_end") <= F.lit(final_mark))
-    return closed.where(F.col("avg_defect_rate") > threshold)
-
-
 def alert_timeline(
     parsed: DataFrame, threshold: float = WINDOW_ALERT_THRESHOLD, duration: str = STREAM_WINDOW
 ) -> DataFrame:

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from shopfloor.plans import batch_job, reporting, versioning
+from shopfloor.sources import csv_lines
 from tests.frames import assert_same_rows, rows
 
 
-def test_batch_job_outputs(spark, sf0001, workdir):
+def test_batch_job_outputs(spark, sf0001, workdir, monkeypatch):
+    validated = []
+    classify = csv_lines.classify_lines
+    monkeypatch.setattr(csv_lines, "classify_lines", lambda lines: validated.append(1) or classify(lines))
     results = batch_job.run_batch_job(spark, sf0001, workdir)
+    assert validated == [1]  # the CSV lines are parsed once
     assert {"validated_readings", "kpi_dashboard", "shift_rating", "cluster_assignment", "graph_edges",
             "versioned_table", "version_history", "warehouse", "quality_alerts"} <= set(results)
     assert_same_rows(rows(results["kpi_dashboard"]), rows(reporting.kpi_dashboard(spark, sf0001)))

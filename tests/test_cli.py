@@ -68,4 +68,11 @@ def test_alert_stream_command(spark, workdir):
         fh.write(json.dumps(reading) + "\n")
     args = ["--feed", f"{workdir}/feed", "--table", f"{workdir}/alerts", "--checkpoint", f"{workdir}/progress"]
     assert cli.main(["alerts", *args, "--drain"]) == 0
+    for name in ("status", "upsert"):
+        places = ["--table", f"{workdir}/{name}", "--checkpoint", f"{workdir}/{name}-progress"]
+        assert cli.main([name, "--feed", f"{workdir}/feed", *places, "--drain"]) == 0
+    assert cli.main(["board", "--table", f"{workdir}/status", "--out", f"{workdir}/board"]) == 0
+    (row,) = spark.read.parquet(f"{workdir}/board").collect()
+    assert (row["machine_id"], row["defect_rate"], row["in_alert"]) == (7, 50.0, True)
+    assert VersionedTable(spark, f"{workdir}/upsert").read().count() == 1
     assert [r["machine_id"] for r in sensor_stream.read_table(spark, f"{workdir}/alerts").collect()] == [7]

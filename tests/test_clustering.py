@@ -152,3 +152,23 @@ def test_work_list_shows_priority_and_risk(spark, sf0001):
     assert want and {w[3] for w in want} - {None}
     found = risk.maintenance_with_risk_level(spark, sf0001)
     assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, want))
+
+
+def test_centres_of_a_large_fleet_are_the_means_of_their_members(spark):
+    """Machines without clear groups, on which k-means takes long to settle."""
+    sensors = {c: F.randn(seed) for seed, c in enumerate(clustering.FEATURE_COLUMNS)}
+    features = spark.range(60_000).select(F.col("id").cast("int").alias("machine_id"), *[v.alias(c) for c, v in sensors.items()])
+    model = clustering.fit_clusters(features, restarts=2)
+    z = clustering.scale_features(model, features).join(clustering.predict_clusters(model, features), "machine_id")
+    means = z.groupBy("prediction").agg(*[F.avg(f"z_{c}").alias(f"c_{c}") for c in clustering.FEATURE_COLUMNS]).collect()
+    centres = {r["prediction"]: r for r in clustering.cluster_centres(spark, model).collect()}
+    assert len(means) == 3
+    for r in means:
+        assert [r[k] for k in r.asDict()] == pytest.approx([centres[r["prediction"]][k] for k in r.asDict()], abs=1e-3)
+
+
+def test_clustering_leaves_nothing_in_memory(spark, sf0001):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    risk.cluster_risk_levels(spark, sf0001).collect()
+    risk.stream_cluster_scoring(spark, sf0001).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before

@@ -15,6 +15,7 @@ from shopfloor.plans import ingest
 from shopfloor.schema import READING_COLUMNS, READING_SCHEMA
 from shopfloor.session import load_table
 from shopfloor.sources import csv_lines, exports, json_lines
+from shopfloor.streaming import sensor_stream
 from tests.frames import assert_same_rows, rows
 
 INT_RE = re.compile(r"[+-]?[0-9]+")
@@ -265,6 +266,24 @@ def test_json_edge_lines(spark):
     assert (per_file["lines"], per_file["corrupt_lines"], per_file["untimed_lines"]) == (5, 1, 2)
 
 
+GOOD = '{"machine_id": 1, "timestamp": "2025-03-03 06:00:00", "defect_rate": 9.0}'
+BROKEN = [GOOD + tail for tail in ("]", "] junk", "],[", ",", " }", "]]", ',{"":""}] x', " " + GOOD)]
+
+
+def test_json_lines_with_a_broken_end_are_refused(spark, workdir):
+    """In batch and in a stream; the lines are broken on purpose."""
+    lines = [GOOD, GOOD + "  ", '{"machine_id": 1, "note": {"a": [1]} }', *BROKEN]
+    frame = spark.createDataFrame([(i, b) for i, b in enumerate(lines)], "n int, body string")
+    parsed = json_lines.parse_sensor_json(frame, keep=["n"]).orderBy("n").collect()
+    assert [(r["corrupt"], r["machine_id"]) for r in parsed] == [(False, 1)] * 3 + [(True, None)] * len(BROKEN)
+    os.makedirs(f"{workdir}/feed")
+    with open(f"{workdir}/feed/a.json", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    windows = sensor_stream.window_stream(sensor_stream.read_sensor_stream(spark, f"{workdir}/feed"))
+    sensor_stream.start_alerts_to_table(windows, f"{workdir}/t", f"{workdir}/progress", drain=True).awaitTermination()
+    assert [r["readings_count"] for r in sensor_stream.read_table(spark, f"{workdir}/t").collect()] == [2]
+
+
 def test_exports_round_trip(spark, sf0001, workdir):
     source = load_table(spark, sf0001, "readings")
     copy = ingest.warehouse_export(spark, sf0001, f"{workdir}/wh")

@@ -28,53 +28,74 @@ def content(table, version=None):
     return Counter(tuple(r) for r in table.read(version).collect())
 
 
-def test_scenario_with_model(spark, workdir):
-    """Write, append, update, delete, restore: every version matches the model."""
+def test_a_month_of_changes(spark, workdir):
+    """A press is recalibrated, a line is scrapped, and the month is rolled back: every
+    version matches a multiset model."""
     table = VersionedTable(spark, f"{workdir}/t")
-    base = [reading(m, d, s, i) for i, (m, d, s) in enumerate(
-        [(101, 2.1, "Morning"), (101, 2.3, "Afternoon"), (102, 1.9, "Morning"), (103, 1.5, "Evening")])]
-    base.append(base[0])  # a repeated row keeps its own identity
-    model = [Counter(base)]
-    table.overwrite(spark.createDataFrame(base, READING_SCHEMA), T0, 1)
-
-    extra = [reading(105, 2.4, "Evening", 60), reading(None, None, None, 61)]
-    table.append(spark.createDataFrame(extra, READING_SCHEMA), T0 + dt.timedelta(days=1), 2)
-    model.append(model[-1] + Counter(extra))
-
-    table.update(F.col("machine_id") == 101, {"defect_rate": F.lit(2.0)}, T0 + dt.timedelta(days=2), 3)
-    updated = Counter()
-    for r, n in model[-1].items():
-        updated[r[:6] + (2.0,) + r[7:] if r[0] == 101 else r] += n
-    model.append(updated)
+    press, oven, robot = 31, 44, 58  # invented machines
+    day = lambda n: T0 + dt.timedelta(days=n)
+    model = [Counter([reading(oven, 0.4, "Evening", 3), reading(press, 6.5, None, 1), reading(press, 6.5, None, 1), reading(None, 1.1)])]
+    table.overwrite(spark.createDataFrame(list(model[0].elements()), READING_SCHEMA), day(0), 70)
+
+    table.delete(F.col("shift") == "Evening", day(1), 71)
+    model.append(Counter({r: n for r, n in model[-1].items() if r[8] != "Evening"}))
 
-    table.delete(F.col("machine_id") == 105, T0 + dt.timedelta(days=3), 4)
-    model.append(Counter({r: n for r, n in model[-1].items() if r[0] != 105}))
+    fresh = [reading(robot, float(i), "Night", i) for i in range(3)]
+    table.append(spark.createDataFrame(fresh, READING_SCHEMA), day(4), 72)
+    model.append(model[-1] + Counter(fresh))
 
-    table.restore(1, T0 + dt.timedelta(days=4), 5)
-    model.append(model[1])
+    table.update(F.col("defect_rate") > 1.5, {"defect_rate": F.col("defect_rate") / 2, "pressure": F.lit(None)}, day(9), 73)
+    halved = Counter()
+    for r, n in model[-1].items():
+        halved[r[:2] + (None,) + r[3:6] + (r[6] / 2,) + r[7:] if r[6] > 1.5 else r] += n
+    model.append(halved)
+
+    table.restore(0, day(20), 74)
+    model.append(model[0])
+    table.delete(F.col("machine_id").isNull(), day(21), 75)
+    model.append(Counter({r: n for r, n in model[-1].items() if r[0] is not None}))
 
     for v, want in enumerate(model):
         assert content(table, v) == want, f"version {v}"
     hist = [(r["version"], r["operation"], r["change_id"]) for r in table.history().collect()]
-    assert hist == [(4, "WRITE", 5), (3, "DELETE", 4), (2, "UPDATE", 3), (1, "WRITE", 2), (0, "WRITE", 1)]
+    assert hist == [(5, "DELETE", 75), (4, "WRITE", 74), (3, "UPDATE", 73), (2, "WRITE", 72), (1, "DELETE", 71), (0, "WRITE", 70)]
     summary = {r["operation"]: r["versions"] for r in table.history_summary().collect()}
-    assert summary == {"WRITE": 3, "UPDATE": 1, "DELETE": 1}
+    assert summary == {"WRITE": 3, "UPDATE": 1, "DELETE": 2}
 
     profile = {r["version"]: (r["row_count"], r["machine_count"]) for r in table.version_profile().collect()}
-    for v, want in enumerate(model):
-        machines = {r[0] for r in want}
-        assert profile[v] == (sum(want.values()), len(machines)), f"profile of version {v}"
+    assert profile == {v: (sum(want.values()), len({r[0] for r in want})) for v, want in enumerate(model)}
 
-    # Multiset difference b - a, both ways.
-    diff = Counter(tuple(r) for r in table.diff(0, 1).collect())
-    assert diff == model[1] - model[0]
-    assert Counter(tuple(r) for r in table.diff(2, 1).collect()) == model[1] - model[2]
+    for a, b in ((0, 2), (2, 0), (3, 2), (4, 5)):
+        assert Counter(tuple(r) for r in table.diff(a, b).collect()) == model[b] - model[a]
 
-    assert table.version_at(T0 + dt.timedelta(days=2, hours=1)) == 2
+    assert [table.version_at(day(n)) for n in (0, 3, 4, 19, 400)] == [0, 1, 2, 3, 5]
     with pytest.raises(VersionNotFound):
-        table.read(timestamp=T0 - dt.timedelta(days=1))
+        table.read(timestamp=day(-1))
     with pytest.raises(VersionNotFound):
-        table.read(99)
+        table.read(6)
+
+
+def test_merge_replaces_by_identity(spark, workdir):
+    """Random merges into random rows, null keys among them, against a dictionary."""
+    rng = random.Random(11)
+    table = VersionedTable(spark, f"{workdir}/t", READING_SCHEMA)
+    known, loose, seen = {}, Counter(), []
+    for step in range(7):
+        batch = {(rng.choice([1, 2, 3]), rng.randrange(6)): rng.choice([None, 1.0, 2.0, float(step)]) for _ in range(rng.randrange(5))}
+        new = [reading(m, d, minute=at) for (m, at), d in batch.items()]
+        keyless = [reading(None, 5.0)] if step in (2, 4) else []
+        table.merge(spark.createDataFrame(new + keyless, READING_SCHEMA), ["machine_id", "timestamp"], change_id=step)
+        known |= {(r[0], r[7]): r for r in new}
+        loose += Counter(keyless)
+        seen.append(Counter(known.values()) + loose)
+        if step == 3:
+            table.delete(F.col("machine_id") == 2)
+            known = {k: r for k, r in known.items() if k[0] != 2}
+            seen.append(Counter(known.values()) + loose)
+    for v, want in enumerate(seen):
+        assert content(table, v) == want, f"version {v}"
+    assert [r["operation"] for r in table.history().collect()][-2:] == ["MERGE", "WRITE"]
+    assert table.delivered(6) and not table.delivered(7)
 
 
 def test_rejects_wrong_schema_without_a_version(spark, workdir):
@@ -160,12 +181,27 @@ def test_purge_erases_expired_rows(spark, workdir):
         table.read(0).collect()
     assert content(table, 1) == Counter([reading(1, 3.0), reading(2, 2.0)])
     assert content(table) == Counter([reading(1, 3.0), reading(2, 2.0), reading(3, 1.0)])
-    # The expired copy is physically gone from the files of version 0, and the
-    # purge left no staged copy behind.
+    # The expired copy is physically gone from the files of version 0.
     files = spark.read.parquet(f"{workdir}/t/rows/_version=0")
     assert files.where("machine_id = 1").count() == 0
-    assert not os.path.exists(f"{workdir}/t/_staging") or not any(
-        f.endswith(".parquet") for _, _, fs in os.walk(f"{workdir}/t/_staging") for f in fs)
+
+
+def test_purge_takes_as_many_jobs_for_many_versions(spark, workdir):
+    def jobs(changes: int) -> int:
+        table = VersionedTable(spark, f"{workdir}/{changes}")
+        table.overwrite(spark.createDataFrame([reading(m, 1.0) for m in range(20)], READING_SCHEMA), T0)
+        for n in range(changes):
+            table.update(F.col("machine_id") >= n, {"defect_rate": F.lit(float(n))}, T0 + dt.timedelta(hours=n + 1))
+        want = content(table)
+        spark.sparkContext.setJobGroup(f"purge {changes}", "")
+        try:
+            readable = [r["readable"] for r in table.purge(1, T0 + dt.timedelta(days=9)).orderBy("version").collect()]
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert readable == [False] * changes + [True] and content(table) == want
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"purge {changes}"))
+
+    assert jobs(12) == jobs(3)
 
 
 def test_build_from_change_requests(spark, sf001):
@@ -314,3 +350,19 @@ def test_latest_version_opens_only_what_it_needs(spark, workdir, monkeypatch):
     monkeypatch.setattr(versions, "read_text", lambda s, path: opened.append(path[-7:]) or read_text(s, path))
     assert VersionedTable(spark, f"{workdir}/t").read().count() == 6
     assert sorted(opened) == ["05.json", "06.json"]
+
+
+def test_times_and_batches_are_found_without_the_whole_log(spark, workdir, monkeypatch):
+    table = VersionedTable(spark, f"{workdir}/t")
+    for n in range(9):
+        table.overwrite(spark.range(n).toDF("n"), T0 + dt.timedelta(hours=n), n)
+    # A write at another time that stopped before its commit.
+    open(f"{table.times_dir}/{5:020d}_0.time", "w").close()
+    opened = []
+    monkeypatch.setattr(versions, "read_text", lambda s, path: opened.append(path[-7:]) or read_text(s, path))
+    assert VersionedTable(spark, f"{workdir}/t").version_at(T0 + dt.timedelta(hours=3, minutes=5)) == 3
+    assert sorted(opened) == ["03.json", "05.json"]
+    opened.clear()
+    again = VersionedTable(spark, f"{workdir}/t")
+    assert again.delivered(8) and not again.delivered(9)
+    assert opened == ["08.json"]
