@@ -29,33 +29,39 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-#: Partial sums are added up in this many places before they meet.
+#: As many partial sums are added up in one place.
 SUMS = 32
 
 
 def placed(partial: DataFrame) -> DataFrame:
-    """``partial`` with ``_place``, one of ``SUMS`` numbers, dealt out evenly by partition."""
-    return partial.withColumn("_place", F.pmod(F.spark_partition_id(), F.lit(SUMS)))
+    """``partial`` with the ``SUMS`` nearest values of ``_place`` brought to one."""
+    return partial.withColumn("_place", F.floor(F.col("_place") / SUMS).cast("int"))
 
 
 def added_up(partial: DataFrame, key: str, sums: str, kind: type) -> DataFrame:
     """``(key, sums)``: the arrays of numbers in ``sums``, as bytes, added up for each key.
 
-    They are added first in groups of partitions, and read one by one, so that no
-    task holds more than a few however many partitions there are.
+    Those of neighbouring partitions are added first, ``SUMS`` at a time, then their
+    sums in the same way, and are read one by one. So no task reads very many, and
+    little is shuffled twice.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = name = None
+        total = first = None
         for batch in batches:
-            name = batch.column(key).slice(0, 1) if name is None else name
+            first = batch.slice(0, 1) if first is None else first
             for value in batch.column(sums):
                 values = np.frombuffer(value.as_buffer(), kind)
                 total = values.copy() if total is None else np.add(total, values, out=total)
-        yield pa.RecordBatch.from_arrays([name, pa.array([total.tobytes()], pa.binary())], [key, sums])
+        yield pa.RecordBatch.from_arrays(
+            [first.column(key), first.column("_place"), pa.array([total.tobytes()], pa.binary())], [key, "_place", sums]
+        )
 
-    schema = partial.select(key, sums).schema
-    return placed(partial.select(key, sums)).groupBy(key, "_place").applyInArrow(add, schema).groupBy(key).applyInArrow(add, schema)
+    found = partial.select(key, F.spark_partition_id().alias("_place"), sums)
+    for _ in range(2):
+        found = placed(found)
+        found = found.groupBy(key, "_place").applyInArrow(add, found.schema)
+    return found.groupBy(key).applyInArrow(add, found.schema).select(key, sums)
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -220,18 +220,20 @@ class Model:
     def log_probabilities(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Natural log-probability of each word after its context, normalised over all words."""
         _, right, _, bias, _, own = self.parts
-        hidden, found = self._hidden(before), np.zeros(len(words))
+        # The last value of a context is a one, which meets the bias.
+        hidden, found = np.insert(self._hidden(before), SIZE, 1, axis=1), np.zeros(len(words))
 
         def add(places: np.ndarray, wanted: np.ndarray, vectors: np.ndarray, bias: np.ndarray) -> None:
-            columns, size = np.ascontiguousarray(vectors.T), max(1, SCORED * CLASSES // len(vectors))
+            columns, size = np.vstack([vectors.T, bias]), max(1, SCORED * CLASSES // len(vectors))
+            longest, ones = np.sqrt((vectors**2).sum(axis=1).max()), np.ones(len(vectors), np.float32)
             for at in range(0, len(places), size):
                 part = places[at : at + size]
-                scores = hidden.take(part, axis=0) @ columns
-                scores += bias
+                context = hidden.take(part, axis=0)
+                scores = context @ columns
+                if longest * np.sqrt((context**2).sum(axis=1).max()) + bias.max() > 40:  # else exp can't overflow
+                    scores -= scores.max(axis=1, keepdims=True)
                 chosen = scores[np.arange(len(part)), wanted[at : at + size]]
-                top = scores.max(axis=1)
-                scores -= top[:, None]
-                found[part] += chosen - top - np.log(np.exp(scores, out=scores).sum(axis=1))
+                found[part] += chosen - np.log(np.exp(scores, out=scores) @ ones)
 
         add(np.arange(len(words)), self.classes[words], right, bias[:, 0])
         for places, members in self._by_class(words):

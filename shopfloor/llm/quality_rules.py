@@ -36,7 +36,7 @@ def text_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(text, F.lit(""))
     trimmed = F.btrim(body, F.lit(_SPACE))
     counted = docs.select(
-        *rest,
+        F.struct(F.lit(None).alias("_"), *rest).alias("_row"),
         F.when(trimmed != "", F.split(trimmed, r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>")).alias("_words"),
         F.length(F.translate(body, _SPACE, "")).cast("long").alias("word_chars"),
         F.regexp_count(body, F.lit(_SYMBOLS)).cast("long").alias("n_symbols"),
@@ -66,7 +66,7 @@ def text_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
         "_starts", F.transform("_starts", lambda i: i + 1), F.transform("_starts", lambda i: i + 2)
     ))
     return starts.select(
-        *rest,
+        *(F.col("_row").getField(c).alias(c) for c in rest),
         "n_words",
         "word_chars",
         "n_symbols",
@@ -83,27 +83,33 @@ def host_verdicts(metrics: DataFrame, host: str, max_rate: float = 0.5) -> DataF
     """Per host: its documents, its shrunk failure rate per rule, and ``host_rejected``.
 
     A host with few documents says little about itself, so each rate is shrunk
-    towards the hosts' common rate: a beta prior with the mean and spread that the
-    observed rates have, plus the host's own counts. A host is rejected if any
-    shrunk rate is above ``max_rate``. Documents without a host are left out.
+    towards the common rate of all documents by a beta prior. Its strength comes from
+    how much more the hosts' rates vary than chance alone explains: if no more, all
+    hosts have the common rate. A host is rejected if any shrunk rate is above
+    ``max_rate``. Documents without a host are left out.
     """
     hosts = written(
         metrics.where(F.col(host).isNotNull())
-        .groupBy(host)
-        .agg(F.count("*").alias("n_docs"), *(F.count_if(_failed(r)).alias(f"{r}_fails") for r in RULES)),
+        .groupBy(F.col(host).alias("host"))
+        .agg(F.count("*").cast("double").alias("n_docs"), *(F.count_if(_failed(r)).alias(f"{r}_fails") for r in RULES)),
         "hosts",
     )
-    rate = {r: F.col(f"{r}_fails") / F.col("n_docs") for r in RULES}
+    squares = [F.sum(F.col(f"{r}_fails") ** 2 / F.col("n_docs")).alias(r) for r in RULES]
     seen = hosts.agg(
-        *(F.avg(rate[r]).alias(f"{r}_mean") for r in RULES), *(F.var_pop(rate[r]).alias(f"{r}_spread") for r in RULES)
+        F.count("*").alias("hosts"), F.sum("n_docs").alias("docs"), F.sum(F.col("n_docs") ** 2).alias("docs_squared"),
+        *squares, *(F.sum(f"{r}_fails").alias(f"{r}_fails") for r in RULES),
     ).first()
     shrunk = []
     for r in RULES:
-        mean, spread = seen[f"{r}_mean"] or 0.0, seen[f"{r}_spread"] or 0.0
-        # Rates that hardly differ make a strong prior, worth at most 1000 documents.
-        weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread > 0 else 1000.0
-        shrunk.append(((F.col(f"{r}_fails") + mean * weight) / (F.col("n_docs") + weight)).alias(f"{r}_rate"))
-    rated = hosts.select(host, "n_docs", *shrunk)
+        docs, others = seen["docs"] or 1.0, seen["hosts"] - 1
+        mean = (seen[f"{r}_fails"] or 0) / docs
+        chance, spare = mean * (1 - mean), docs - (seen["docs_squared"] or 0) / docs - others
+        # The share of the variance that lies between hosts; the prior is worth 1 / alike - 1 documents.
+        alike = ((seen[r] or 0) - docs * mean**2 - chance * others) / (chance * spare) if chance > 0 and spare > 1e-9 else 0.0
+        alike = min(max(alike, 0.0), 1.0)
+        rate = (alike * F.col(f"{r}_fails") + (1 - alike) * mean) / (alike * F.col("n_docs") + 1 - alike)
+        shrunk.append(rate.alias(f"{r}_rate"))
+    rated = hosts.select(F.col("host").alias(host), F.col("n_docs").cast("long").alias("n_docs"), *shrunk)
     return rated.withColumn("host_rejected", F.greatest(F.lit(0.0), *(f"{r}_rate" for r in RULES)) > max_rate)
 
 
@@ -116,11 +122,11 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", max_rate: f
     measured = written(text_metrics(docs, text), "quality").withColumn(
         "base_failed", F.greatest(*(_failed(r) for r in BASE_RULES))
     )
-    verdicts = host_verdicts(measured, host, max_rate).select(F.col(host).alias("_host"), "host_rejected")
-    return (
-        measured.join(verdicts, F.col(host) == F.col("_host"), "left")
-        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("host_rejected", F.lit(False)))
-        .drop("_host", "host_rejected")
+    verdicts = host_verdicts(measured, host, max_rate).select(F.col(host).alias("host"), F.col("host_rejected").alias("rejected"))
+    rows = measured.select(F.struct("*").alias("row"))
+    return rows.join(verdicts, F.col("row")[host] == F.col("host"), "left").select(
+        *(F.col("row").getField(c).alias(c) for c in measured.columns if c != "kept"),
+        (~F.col("row.base_failed") & ~F.coalesce("rejected", F.lit(False))).alias("kept"),
     )
 
 

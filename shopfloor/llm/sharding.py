@@ -65,14 +65,14 @@ def _splitters(records: DataFrame, n_ranges: int) -> list[dict]:
         bounds = sorted(bounds + new, key=order)
 
 
-def assign_shards(records: DataFrame, n_shards: int, keys: list[str], size: str = "size") -> DataFrame:
+def assign_shards(records: DataFrame, n_shards: int, keys: list[str], size: str = "size", together: int = 0) -> DataFrame:
     """``records`` with a ``shard`` from 0 and a ``slot`` that counts from 0 in it.
 
     Records are sorted by ``keys`` (longs or strings, nulls first) and cut where
     the running total of ``size`` (a positive long) passes each equal share, so a
-    shard is off its share by no more than the records at its ends. Records with
-    equal leading keys stay side by side, and a group too large for one shard
-    runs on into the next. The sort is spread over ranges of sampled keys; only
+    shard is off its share by no more than the records at its ends. Records that
+    share their first ``together`` keys stay in one shard, and then a shard can be off
+    by the groups at its ends; only a group larger than a share is cut. The sort is spread over ranges of sampled keys; only
     the totals of the ranges are added up in one place.
     """
     rest = [c for c in records.columns if c not in ("shard", "slot")]
@@ -92,15 +92,22 @@ def assign_shards(records: DataFrame, n_shards: int, keys: list[str], size: str
     )
     inside = Window.partitionBy("_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
     total = held.agg(F.sum("_size")).first()[0] or 1
-    middle = F.col("_bytes_before") + F.col("_bytes_here") - F.col("_size") / 2
-    cut = written(
+    placed = (
         placed.withColumn("_bytes_here", F.sum("_size").over(inside))
         .withColumn("_row_here", F.count("*").over(inside))
         .join(starts, "_range")
-        .withColumn("shard", F.least(F.floor(middle * n_shards / total), F.lit(n_shards - 1)).cast("int"))
-        .select(*rest, "shard", (F.col("_rows_before") + F.col("_row_here")).alias("_place")),
-        "shards",
+        .withColumn("_start", F.col("_bytes_before") + F.col("_bytes_here") - F.col("_size"))
+        .withColumn("_place", F.col("_rows_before") + F.col("_row_here"))
     )
+    middle = F.col("_start") + F.col("_size") / 2
+    if together:
+        placed = written(placed.withColumn("_group", F.struct(*(F.col("_key")[k].alias(k) for k in keys[:together]))), "placed")
+        groups = placed.groupBy("_group").agg(F.min("_start").alias("_group_start"), F.sum("_size").alias("_group_size"))
+        placed = placed.join(groups, "_group")
+        whole = F.col("_group_size") * n_shards <= total
+        middle = F.when(whole, F.col("_group_start") + F.col("_group_size") / 2).otherwise(middle)
+    shard = F.least(F.floor(middle * n_shards / total), F.lit(n_shards - 1)).cast("int")
+    cut = written(placed.select(*rest, shard.alias("shard"), "_place"), "shards")
     first = cut.groupBy("shard").agg(F.min("_place").alias("_first"))
     return cut.join(first, "shard").select(*rest, "shard", (F.col("_place") - F.col("_first")).alias("slot"))
 
@@ -114,7 +121,7 @@ def shard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.crc32(body.cast("binary")).alias("text_crc32"),
         F.xxhash64(body).alias("text_hash"),
     )
-    return assign_shards(records, 24, ["text_hash", "doc_id"]).select(
+    return assign_shards(records, 24, ["text_hash", "doc_id"], together=1).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
