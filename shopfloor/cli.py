@@ -73,6 +73,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "alert_incidents": reporting.alert_incidents,
     "machine_baseline_outliers": reporting.machine_baseline_outliers,
     "defect_rate_forecast": reporting.defect_rate_forecast,
+    "clean_telemetry": ingest.clean_telemetry,
+    "machine_oee": reporting.machine_oee,
+    "machine_energy_use": reporting.machine_energy_use,
+    "defect_level_shifts": reporting.defect_level_shifts,
+    "defect_early_signs": reporting.defect_early_signs,
     "machine_features": risk.machine_features,
     "scaled_machine_features": risk.scaled_machine_features,
     "machine_cluster_model": risk.machine_cluster_model,

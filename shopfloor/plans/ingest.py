@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import alerts
+from shopfloor.operators import alerts, cleaning
 from shopfloor.plans.reporting import readings
 from shopfloor.schema import READING_COLUMNS, READING_SCHEMA
 from shopfloor.session import fresh_dir, load_table, spread
@@ -78,3 +78,14 @@ def quality_alert_export(spark: SparkSession, tables_dir: str, out_path: str | N
     out_path = out_path or fresh_dir(spark, "quality-alerts")
     exports.export_csv(alerts.quality_alerts(readings(spark, tables_dir)), out_path, single_file=True)
     return exports.read_exported_csv(spark, out_path)
+
+
+def clean_telemetry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean readings to ``out_dir/readings`` and those that can't be used, with
+    the reason, to ``out_dir/unusable``; return the clean ones. ``out_dir`` must be new."""
+    out_dir = out_dir or fresh_dir(spark, "clean-telemetry")
+    raw = readings(spark, tables_dir)
+    clean = cleaning.clean_readings(raw, load_table(spark, tables_dir, "shift_hours"))
+    cleaning.unusable_readings(raw).write.mode("errorifexists").parquet(f"{out_dir}/unusable")
+    clean.write.mode("errorifexists").parquet(f"{out_dir}/readings")
+    return spark.read.schema(READING_SCHEMA).parquet(f"{out_dir}/readings")

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import alerts, baselines, forecast, gaps, graph, incidents, quality, reports, windows
+from shopfloor.operators import alerts, baselines, forecast, gaps, graph, incidents, quality, reports, trends, usage, windows
 from shopfloor.schema import READING_COLUMNS
 from shopfloor.session import load_table
 
@@ -180,3 +180,23 @@ def machine_baseline_outliers(spark: SparkSession, tables_dir: str) -> DataFrame
 def defect_rate_forecast(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
     """Each machine's mean defect rate on a day, forecast from its earlier readings."""
     return forecast.defect_forecast(readings(spark, tables_dir), day)
+
+
+def machine_oee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each machine was used in every run of a shift."""
+    return usage.machine_oee(readings(spark, tables_dir), load_table(spark, tables_dir, "shift_hours"))
+
+
+def machine_energy_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each machine's measured hours and kilowatt-hours a day."""
+    return usage.energy_use(readings(spark, tables_dir))
+
+
+def defect_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day from which each machine made more or fewer defects."""
+    return trends.defect_level_shifts(readings(spark, tables_dir))
+
+
+def defect_early_signs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor values that move with later defect rates, by machine and hours ahead."""
+    return trends.defect_early_signs(readings(spark, tables_dir))
