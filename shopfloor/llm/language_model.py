@@ -26,6 +26,8 @@ BATCH = 4096
 ROUND = 8 * BATCH
 #: Contexts scored at once: their scores for all classes stay in a core's cache.
 SCORED = 512
+#: A task learns from this many tokens or more, as its model takes the same room however few there are.
+TASK_TOKENS = 4_000_000
 #: Values of a partial model that are added up together.
 PIECE = 1 << 16
 
@@ -290,7 +292,8 @@ def train(docs: DataFrame, counts: DataFrame, text: str = "text") -> Model:
             values = pa.array([flat[at : at + PIECE].tobytes()], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([piece]), values], ["piece", "sums"])
 
-    trained = docs.select(F.col(text).alias("_text")).mapInArrow(run, "piece long, sums binary")
+    tasks = max(model.n_tokens // TASK_TOKENS, docs.sparkSession.sparkContext.defaultParallelism)
+    trained = docs.select(F.col(text).alias("_text")).coalesce(tasks).mapInArrow(run, "piece long, sums binary")
     rows = sorted(added_up(trained, "piece", "sums", np.float32).collect())
     if rows:
         flat = np.concatenate([np.frombuffer(row["sums"], np.float32) for row in rows])
