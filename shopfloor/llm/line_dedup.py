@@ -10,8 +10,8 @@ from shopfloor.session import load_table
 
 _LINE = ["hash", "check"]
 _PLACE = ["doc_id", "doc", "n"]
-#: Edits for whole corpora: one from 20 characters on, two from 40 on.
-CORPUS_EDITS = {"max_edits": 2, "chars_per_edit": 20}
+#: Edits for whole corpora. Each line has 4 keys with one edit, 12 with two and 26 with three.
+CORPUS_EDITS = {"max_edits": 1}
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -34,9 +34,10 @@ def _segment_keys(line: Column, max_edits: int, chars_per_edit: int, min_chars:
     A line that may have ``k`` edits is indexed by its ``k + 1`` segments: one of them
     stays whole in any line within that many edits. So a line also probes, for each
     length up to ``k`` less than its own, the substrings that such a segment can have
-    become, given how many edits fit before and after it.
+    become, given how many edits fit before and after it. Keys that do not apply are null.
     """
-    length, bands = F.length(line), []
+    length, none = F.length(line), F.array().cast("array<struct<key:bigint,indexed:boolean>>")
+    bands = [none]
     for k in range(1, max_edits + 1):
         low, high = max(k * chars_per_edit, min_chars), (k + 1) * chars_per_edit if k < max_edits else 2**31 - 1
         if low >= high:
@@ -53,8 +54,8 @@ def _segment_keys(line: Column, max_edits: int, chars_per_edit: int, min_chars:
                         F.when((size >= low) & (size < high), F.xxhash64(F.lit(i), size, piece)).alias("key"),
                         F.lit(less == 0 and shift == 0).alias("indexed"),
                     ))
-        bands.append(F.when((length >= low) & (length - k < high), F.array(*keys)))
-    return F.filter(F.flatten(F.array_compact(F.array(*bands))), lambda k: k["key"].isNotNull())
+        bands.append(F.when((length >= low) & (length - k < high), F.array(*keys)).otherwise(none))
+    return F.concat(*bands)
 
 
 def _links(lines: DataFrame, max_edits: int, chars_per_edit: int, min_chars: int) -> DataFrame:
@@ -66,7 +67,7 @@ def _links(lines: DataFrame, max_edits: int, chars_per_edit: int, min_chars: int
     """
     lines = lines.where(F.length("line") >= min_chars)
     segments = _segment_keys(F.col("line"), max_edits, chars_per_edit, min_chars)
-    keys = lines.select(*_LINE, F.inline(segments))
+    keys = lines.select(*_LINE, F.inline(segments)).where("key is not null")
     shared = (
         keys.groupBy("key")
         .agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.bool_or("indexed").alias("indexed"))
@@ -77,7 +78,7 @@ def _links(lines: DataFrame, max_edits: int, chars_per_edit: int, min_chars: int
         lines.join(some, _LINE, "left_semi").groupBy(*_LINE).agg(F.min(F.struct(*_PLACE)).alias("first"), F.min("line").alias("line")),
         "lines",
     )
-    probing = close.select("*", F.inline(segments))
+    probing = close.select("*", F.inline(segments)).where("key is not null")
     a, b = probing.where("indexed").alias("a"), probing.alias("b")
     edits = F.levenshtein("a.line", "b.line", max_edits)
     allowed = _allowed(F.least(F.length("a.line"), F.length("b.line")), max_edits, chars_per_edit)
