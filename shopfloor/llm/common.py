@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.session import fresh_dir
@@ -29,6 +29,11 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def bundled(columns: list[str]) -> Column:
+    """``columns`` as one struct, so that their names can't clash with those of a job's own columns."""
+    return F.struct(*(columns or [F.lit(0).alias("_")]))
+
+
 #: As many partial sums are added up in one place.
 SUMS = 32
 

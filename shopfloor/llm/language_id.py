@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import added_up, slices
+from shopfloor.llm.common import added_up, bundled, slices
 from shopfloor.session import load_table
 
 BUCKETS = 1 << 16
@@ -112,13 +112,13 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
                 names[known] = np.array(sent.value.languages, object)[best][known]
                 scores[known] = odds[known]
             yield pa.RecordBatch.from_arrays(
-                [*batch.select(rest).columns, pa.array(names, pa.string()), pa.array(scores)], [*rest, "lang_pred", "score"]
+                [batch.column("row"), pa.array(names, pa.string()), pa.array(scores)], ["row", "lang_pred", "score"]
             )
 
     letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    kept = docs.select(*rest, F.col(text).alias("_text"), letter.alias("_letter"))
-    schema = kept.select(*rest, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return kept.mapInArrow(run, schema)
+    kept = docs.select(bundled(rest).alias("row"), F.col(text).alias("_text"), letter.alias("_letter"))
+    schema = kept.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    return kept.mapInArrow(run, schema).select(*(F.col("row")[c].alias(c) for c in rest), "lang_pred", "score")
 
 
 def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import LOWER, added_up, slices, split_words, written
+from shopfloor.llm.common import LOWER, added_up, bundled, slices, split_words, written
 from shopfloor.session import load_table
 
 #: Words, most frequent first, that the neural model tells apart and whose counts every task holds.
@@ -312,10 +312,10 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
     Adds ``n_tokens``, ``n_known`` (tokens that ``counts`` has), ``train_tokens``,
     ``base_score`` (every token by its count alone) and ``score`` (by the model; a
     token that is not frequent is one of all such, then its share of them by count).
-    Null texts are one end token. The counts of rare tokens are joined, not sent.
+    Null texts are one end token. Columns of these names are replaced. The counts of rare tokens are joined, not sent.
     """
     added = ["n_tokens", "n_sent", "base", "model"]
-    rest = [c for c in docs.columns if c not in (text, "row", "rare", "n_known", "train_tokens", "base_score", "score", *added)]
+    rest = [c for c in docs.columns if c not in (text, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -332,12 +332,12 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
             ends = np.concatenate([[0], np.cumsum(rare)])[offsets]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[codes[rare]]))
             yield pa.RecordBatch.from_arrays(
-                [*batch.select(rest).columns, pa.array(np.diff(offsets)), *map(pa.array, sums), lists], [*rest, *added, "rare"]
+                [batch.column("document"), pa.array(np.diff(offsets)), *map(pa.array, sums), lists], ["document", *added, "rare"]
             )
 
-    kept = docs.select(*rest, F.col(text).alias("_text"))
+    kept = docs.select(bundled(rest).alias("document"), F.col(text).alias("_text"))
     kinds = ["long", "long", "double", "double"]
-    schema = kept.select(*rest, *(F.lit(0).cast(k).alias(c) for c, k in zip(added, kinds)), F.array().cast("array<long>").alias("rare")).schema
+    schema = kept.select("document", *(F.lit(0).cast(k).alias(c) for c, k in zip(added, kinds)), F.array().cast("array<long>").alias("rare")).schema
     scored = written(kept.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left")
     summed = rare.groupBy("row").agg(
@@ -346,7 +346,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text")
     whole = np.log10(model.n_tokens + 0.5 * (model.n_distinct + 1))
     joined = scored.join(summed, "row", "left").withColumn("rare_weight", F.coalesce("rare_weight", F.lit(0.0)))
     return joined.select(
-        *rest,
+        *(F.col("document")[c].alias(c) for c in rest),
         "n_tokens",
         (F.col("n_sent") + F.coalesce("n_rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.n_tokens).cast("long").alias("train_tokens"),
