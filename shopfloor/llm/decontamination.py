@@ -52,7 +52,7 @@ def positional_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     kept = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
     kind = kept.schema["_id"].dataType.simpleString()
     index = kept.mapInArrow(run, _INDEX.replace("block long", f"ids array<{kind}>"))
-    return written(index.withColumn("block", F.monotonically_increasing_id()), "index")
+    return written(index.withColumn("block", F.monotonically_increasing_id()), "index", large_rows=True)
 
 
 class Phrases:
@@ -174,7 +174,7 @@ def contamination(
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()
         hits = _hits(index, Phrases([r["item"] for r in rows], [r["text"] for r in rows], window), slop)
         found = hits if found is None else found.union(hits)
-    merged = found.groupBy("block", "number").agg(*(
+    merged = written(found, "hits", large_rows=True).groupBy("block", "number").agg(*(
         F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_list(c))))).alias(c) for c in ("phrases", "near", "places")
     ))
     one = index.select("block", F.posexplode(F.arrays_zip("ids", "ends")).alias("number", "doc"), "ends")
