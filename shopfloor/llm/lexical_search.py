@@ -97,7 +97,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                 if grid is not None:
                     yield grid
 
-    return written(rows.mapInArrow(run, schema), "lexical-index")
+    return written(rows.mapInArrow(run, schema), "lexical-index", large_rows=True)
 
 
 def _terms(text: Column) -> Column:
@@ -133,7 +133,7 @@ def search(index: DataFrame, items: DataFrame, text: str = "text", count: int =
         for part in range(passes)
     ]
     order = Window.partitionBy("number").orderBy(F.desc("score"), "doc_id")
-    best = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    best = written(reduce(DataFrame.union, found), "found", large_rows=True).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     return asked.select("number", "item").join(best, "number").select("item.*", "rank", "doc_id", "score")
 
 
