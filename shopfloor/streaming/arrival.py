@@ -20,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.numeric import round9
+from shopfloor.functions.numeric import finite, round9
 from shopfloor.functions.scan import running_max_before
 from shopfloor.operators.windows import STREAM_WINDOW, WINDOW_ALERT_THRESHOLD
+from shopfloor.schema import WINDOW_METRICS_COLUMNS
 from shopfloor.session import ensure_checkpoint_dir
 
 FILE_ORDER = ["arrived_at", "file_name"]
@@ -55,6 +56,53 @@ def late_lines(parsed: DataFrame, delay: str = "10 minutes", duration: str = STR
     )
 
 
+_MEANS = ["defect_rate", "temperature", "vibration"]
+
+
+def fold_windows(
+    parsed: DataFrame, held: DataFrame | None = None, delay: str = "10 minutes", duration: str = STREAM_WINDOW
+) -> DataFrame:
+    """The sums of all windows that were open before the files in ``parsed`` came, or
+    that they opened.
+
+    ``held`` is the result for the files before, if any. Every file has its own
+    watermark, ``delay`` before the greatest time in all earlier files, and its lines
+    whose window ended by then are dropped. So the result is the same however the
+    files are grouped. Windows that were final in ``held`` are not carried on.
+    """
+    marks, window = batch_watermarks(parsed, delay), F.window("timestamp", duration)
+    timed = parsed.where(F.col("timestamp").isNotNull()).join(marks, "file_name")
+    lines = timed.select(
+        window.start.alias("window_start"),
+        window.end.alias("window_end"),
+        "machine_id",
+        "shift",
+        F.col("timestamp").alias("latest"),
+        F.col("machine_id").isNotNull().cast("long").alias("readings_count"),
+        *[finite(c).alias(f"{c}_sum") for c in _MEANS],
+        *[finite(c).isNotNull().cast("long").alias(f"{c}_count") for c in _MEANS],
+        "watermark",
+    )
+    if held is not None:
+        still_open = held.where(F.col("window_end") > F.col("closed_until"))
+        seen = F.timestamp_micros(F.lit(held.agg(F.unix_micros(F.max("closed_until"))).first()[0]).cast("long"))
+        lines = lines.withColumn("watermark", F.greatest("watermark", seen))
+    kept = lines.where(F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark"))).drop("watermark")
+    if held is not None:
+        kept = kept.unionByName(still_open.drop("closed_until"))
+    key = ["window_start", "window_end", "machine_id", "shift"]
+    sums = [c for c in kept.columns if c not in (*key, "latest")]
+    merged = kept.groupBy(*key).agg(F.max("latest").alias("latest"), *[F.sum(c).alias(c) for c in sums])
+    mark = merged.agg((F.max("latest") - F.expr(f"INTERVAL {delay}")).alias("closed_until"))
+    return merged.crossJoin(F.broadcast(mark))
+
+
+def final_windows(held: DataFrame) -> DataFrame:
+    """Metrics of the windows in a result of ``fold_windows`` that no later line can change."""
+    means = [round9(F.try_divide(f"{c}_sum", f"{c}_count")).alias(f"avg_{c}") for c in _MEANS]
+    return held.where(F.col("window_end") <= F.col("closed_until")).select("*", *means).select(*WINDOW_METRICS_COLUMNS)
+
+
 def alert_timeline(
     parsed: DataFrame, threshold: float = WINDOW_ALERT_THRESHOLD, duration: str = STREAM_WINDOW
 ) -> DataFrame:
