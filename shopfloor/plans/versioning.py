@@ -15,8 +15,9 @@ are skipped, and files of a write that never committed are replaced.
 * ``RESTORE``: the content becomes that of the last version committed at or
   before ``as_of``; if there is none it adds no version (``no_version_at_time``).
 
-Requests are control metadata (a handful per day): they are read on the driver
-and each one runs as Spark jobs; the readings themselves never leave Spark.
+Requests are control metadata (a handful per day): they are read on the driver.
+Those that are pending are written together, in a few Spark jobs however many they
+are; the readings themselves never leave Spark.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import types as T
 
 from shopfloor.functions import multiset
 from shopfloor.operators import alerts, reports
+from shopfloor.operators.change_batch import ChangeBatch
 from shopfloor.operators.versions import HISTORY_SCHEMA, VersionedTable, from_micros, to_micros, utc_time
 from shopfloor.plans.ingest import csv_line_table, ingest_csv
 from shopfloor.schema import READING_COLUMNS, READING_SCHEMA
@@ -74,14 +76,9 @@ def _reject(table: VersionedTable, request, reason: str) -> None:
     write_text_atomically(table.spark, path, json.dumps(record))
 
 
-def _match(request):
-    machine = request["machine_id"]
-    if machine is None:
-        return F.lit(False)
-    cond = F.col("machine_id") == F.lit(int(machine))
-    if request["shift"] is not None:
-        cond = cond & (F.col("shift") == F.lit(request["shift"]))
-    return cond
+def _selected(request: dict) -> tuple | None:
+    """Machine and shift (None: any) of the rows that a request changes; None if it names no machine."""
+    return None if request["machine_id"] is None else (int(request["machine_id"]), request["shift"])
 
 
 def _in_order(changes: DataFrame) -> list[dict]:
@@ -133,25 +130,26 @@ def apply_changes(
     accepted = _accepted(pending, accepted_files)
     commit_times = [c["commit_micros"] for c in table.commits()]
 
+    batch = ChangeBatch(table, source_rows, "file_name", ["machine_id", "shift"], "defect_rate")
     for req in pending:
         op, when, cid = req["operation"], req["requested_at"], int(req["change_id"])
         reason = _refusal(req, accepted, commit_times)
         if reason:
             _reject(table, req, reason)
             continue
-        if op in ("OVERWRITE", "APPEND"):
-            rows = source_rows.where(F.col("file_name") == F.lit(req["source_file"])).select(*READING_COLUMNS)
-            if op == "OVERWRITE":
-                table.overwrite(rows, when, cid)
-            else:
-                table.append(rows, when, cid)
+        if op == "OVERWRITE":
+            batch.overwrite(req["source_file"], when, cid)
+        elif op == "APPEND":
+            batch.append(req["source_file"], when, cid)
         elif op == "UPDATE":
-            table.update(_match(req), {"defect_rate": F.lit(req["new_defect_rate"]).cast("double")}, when, cid)
+            batch.update(_selected(req), req["new_defect_rate"], when, cid)
         elif op == "DELETE":
-            table.delete(_match(req), when, cid)
+            batch.delete(_selected(req), when, cid)
         else:
-            table.restore(table.version_at(req["as_of"]), when, cid)
+            as_of = to_micros(req["as_of"])
+            batch.restore(max(v for v, moment in enumerate(commit_times) if moment <= as_of), when, cid)
         commit_times.append(to_micros(when))
+    batch.commit()
     return len(pending)
 
 
