@@ -144,7 +144,7 @@ class ChangeBatch:
         return stored(rows.withColumn("_row_id", F.monotonically_increasing_id()), "changes")
 
     def commit(self) -> None:
-        """Write the copies and removals of all versions, then commit these one by one."""
+        """Write the copies and removals of all versions, then commit these in order."""
         if not self.log:
             return
         table, attempt, names = self.table, _attempt_id(), self.schema.fieldNames()
@@ -182,9 +182,10 @@ class ChangeBatch:
             found, fs = file_system(table.spark, path)
             return attempt if fs.exists(found) else None
 
-        base = table._base(self.first - 1) if self.first else 0
+        base, changes = table._base(self.first - 1) if self.first else 0, []
         for version, (operation, committed_at, change_id, whole) in enumerate(self.log, self.first):
             base = version if whole else base
             rows = written(table._rows_path(version, attempt)) if operation != "DELETE" else None
             removals = written(table._removals_path(version, attempt)) if operation != "WRITE" else None
-            table._commit(operation, committed_at, change_id, base, rows, removals, self.schema)
+            changes.append((operation, committed_at, change_id, base, rows, removals, self.schema))
+        table._commit_all(changes)
