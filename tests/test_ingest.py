@@ -358,3 +358,12 @@ def test_large_csv_file_is_read_by_several_tasks(spark, workdir):
             assert sorted(r["machine_id"] for r in got) == list(range(2000))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_filter_parses_sensor_lines_once(spark, capsys):
+    """A filter on a parsed field doesn't parse the lines for itself."""
+    lines = spark.createDataFrame([('{"machine_id": 1, "timestamp": "2025-03-13 10:00:00"}',), ("{",)], "body string")
+    timed = json_lines.parse_sensor_json(lines).where("timestamp is not null").select("machine_id")
+    timed.explain()
+    assert capsys.readouterr().out.count("from_json(StructField") == 1
+    assert [r["machine_id"] for r in timed.collect()] == [1]
