@@ -134,17 +134,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "names",
         split_csv("line").alias("f"),
     )
-    # Raw field texts as columns of their own, so that each is extracted once.
-    positioned = split.select(
-        "file_name",
-        "line_no",
-        "line",
-        "accepted",
-        F.size("f").alias("n_fields"),
-        *[field_at("f", F.array_position("names", F.lit(name)).cast("int")).alias(f"raw_{name}")
-          for name in READING_COLUMNS],
+    # The raw field texts in the order of the schema. As one expression they keep the
+    # code that Spark generates for a line small enough for the JVM to compile.
+    texts = F.transform(
+        F.array(*[F.lit(name) for name in READING_COLUMNS]),
+        lambda name: field_at("f", F.array_position("names", name).cast("int")),
     )
-    raw = {name: F.col(f"raw_{name}") for name in READING_COLUMNS}
+    positioned = split.select("file_name", "line_no", "line", "accepted", F.size("f").alias("n_fields"), texts.alias("raw"))
+    raw = {name: F.get("raw", F.lit(i)) for i, name in enumerate(READING_COLUMNS)}
     typed = positioned.select("*", *_typed(raw))
     # A non-empty field that failed to parse is a bad value.
     failed = [

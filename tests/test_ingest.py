@@ -367,3 +367,16 @@ def test_filter_parses_sensor_lines_once(spark, capsys):
     timed.explain()
     assert capsys.readouterr().out.count("from_json(StructField") == 1
     assert [r["machine_id"] for r in timed.collect()] == [1]
+
+
+def test_code_for_csv_lines_is_compiled(spark, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    lines = spark.createDataFrame([("a.csv", 1, ",".join(READING_COLUMNS))], "file_name string, line_no int, line string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        csv_lines.classify_lines(lines).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
