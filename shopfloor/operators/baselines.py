@@ -30,12 +30,7 @@ def machine_limits(readings: DataFrame) -> DataFrame:
     measures = F.array(*(F.struct(F.lit(m).alias("measure"), finite(m).alias("value")) for m in MEASURE_COLUMNS))
     values = readings.where(F.col("machine_id").isNotNull()).select("machine_id", F.inline(measures))
     scale = F.signum("value") * F.log1p(F.abs("value"))
-    counted = (
-        values.where(F.col("value").isNotNull())
-        .groupBy(*key, "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("bin", F.floor(scale * BINS))
-    )
+    binned = values.where(F.col("value").isNotNull()).withColumn("bin", F.floor(scale * BINS))
 
     machine = Window.partitionBy(*key)
     first, third = (F.lit(q) * (F.col("total") - 1) for q in (0.25, 0.75))
@@ -46,16 +41,16 @@ def machine_limits(readings: DataFrame) -> DataFrame:
         return F.filter(asks, lambda a: (a["rank"] < F.col(end)) & (a["rank"] >= F.col(end) - F.col(size)))
 
     bins = (
-        counted.groupBy(*key, "bin")
-        .agg(F.sum("n").alias("in_bin"))
+        binned.groupBy(*key, "bin")
+        .agg(F.count(F.lit(1)).alias("in_bin"))
         .withColumns({"total": F.sum("in_bin").over(machine), "bin_end": F.sum("in_bin").over(machine.orderBy("bin"))})
         .withColumn("asks", within(asked, "bin_end", "in_bin"))
         .where(F.size("asks") > 0)
     )
     ordered = Window.partitionBy(*key, "bin").orderBy("value")
+    counted = binned.join(bins, [*key, "bin"]).groupBy(*bins.columns, "value").agg(F.count(F.lit(1)).alias("n"))
     found = (
-        counted.join(bins, [*key, "bin"])
-        .withColumn("end", F.col("bin_end") - F.col("in_bin") + F.sum("n").over(ordered))
+        counted.withColumn("end", F.col("bin_end") - F.col("in_bin") + F.sum("n").over(ordered))
         .select(*key, "total", "value", F.inline(within(F.col("asks"), "end", "n")))
     )
     at = [F.max(F.when(F.col("ask") == i, F.col("value"))).alias(f"v{i}") for i in range(4)]

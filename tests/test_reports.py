@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -279,6 +280,17 @@ def test_incidents_span_midnight_and_silence(spark):
     assert {r["recovered_at"] for r in found.collect()} == {at(630), None}
 
 
+def _plan(frame) -> list[str]:
+    return frame._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def test_limits_tell_few_values_apart(spark, sf0001):
+    """Values are counted one by one only after the join that keeps the bins with a quartile."""
+    plan = _plan(baselines.machine_limits(reporting.readings(spark, sf0001)))
+    counted = [i for i, line in enumerate(plan) if re.search(r"Aggregate\(keys=\[[^\]]*value#", line)]
+    assert counted and all(any("Join" in line for line in plan[i:]) for i in counted)
+
+
 def test_forecast_uses_earlier_days_only(spark, sf001):
     frame = reporting.readings(spark, sf001)
     found = forecast.defect_forecast(frame)
