@@ -117,7 +117,7 @@ def window_alerts_batch(spark: SparkSession, tables_dir: str, duration: str = "3
 
 def daily_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed metrics with one-day (UTC calendar day) windows."""
-    return windows.window_metrics(readings(spark, tables_dir), "1 day")
+    return windows.window_metrics(readings(spark, tables_dir), "1 day", crowded=True)
 
 
 def machine_alert_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -284,6 +284,13 @@ def _plan(frame) -> list[str]:
     return frame._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+@pytest.mark.parametrize("find", [windows.window_metrics], ids=["metrics"])
+def test_short_windows_are_gathered_before_they_are_summed_up(spark, sf0001, find):
+    """No task holds the sums of all windows in its part of the table."""
+    steps = re.findall(r"HashAggregate|Exchange", "\n".join(_plan(find(reporting.readings(spark, sf0001)))))
+    assert steps[-1] == "Exchange" and "HashAggregate" in steps
+
+
 def test_limits_tell_few_values_apart(spark, sf0001):
     """Values are counted one by one only after the join that keeps the bins with a quartile."""
     plan = _plan(baselines.machine_limits(reporting.readings(spark, sf0001)))
