@@ -280,7 +280,7 @@ def test_incidents_span_midnight_and_silence(spark):
     assert {r["recovered_at"] for r in found.collect()} == {at(630), None}
 
 
-@pytest.mark.parametrize("find", [windows.window_metrics], ids=["metrics"])
+@pytest.mark.parametrize("find", [windows.window_metrics, lambda r: windows.window_alerts(windows.window_metrics(r))], ids=["metrics", "alerts"])
 def test_short_windows_are_gathered_before_they_are_summed_up(spark, sf0001, find):
     """No task holds the sums of all windows in its part of the table."""
     plan = find(reporting.readings(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
